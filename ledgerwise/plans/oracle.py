@@ -1,0 +1,3 @@
+"""DuckDB statements stating exactly what some queries return (used as tests)."""
+
+ORACLE_SQL: dict[str, str] = {}
