@@ -31,7 +31,6 @@ CALL_COLUMNS = DELIVERY_COLUMNS + EXPOSURE_FROM_LIMITS + (
     "callRequired", "callReason", "cdName", "calledTimestamp", "custResponse",
 )
 
-YES, NO = F.lit("yes"), F.lit("no")
 NO_CALL = "Call Not Required"
 
 _CREDIT_FILLS = {
@@ -44,6 +43,14 @@ _CREDIT_FILLS = {
 }
 
 
+def _yes() -> Column:
+    return F.lit("yes")
+
+
+def _no() -> Column:
+    return F.lit("no")
+
+
 def _zero(name: str, dtype: str) -> Column:
     return F.coalesce(F.col(name), F.lit(0).cast(dtype)).cast(dtype).alias(name)
 
@@ -79,7 +86,7 @@ def assemble_exposure(
         *[_zero(c, t) for c, t in _CREDIT_FILLS.items() if c not in (
             "creditTransactionLimit", "creditOverallLimit")],
         *CHEQUE_FEATURES,
-        F.when(F.col("active_flag") == "yes", YES).otherwise(NO).alias("creditActive"),
+        F.when(F.col("active_flag") == "yes", _yes()).otherwise(_no()).alias("creditActive"),
     )
 
 
@@ -98,7 +105,7 @@ def delivery_hold(df: DataFrame) -> DataFrame:
     """Any open cheque or credit bounce stops delivery; a whitelist never lifts it."""
     total = (F.col("currBouncedCount") + F.col("currCreditBouncedCount")).cast("bigint")
     return df.withColumn("totalBouncedOutstanding", total).withColumn(
-        "deliver", F.when(F.col("totalBouncedOutstanding") > 0, NO).otherwise(YES)
+        "deliver", F.when(F.col("totalBouncedOutstanding") > 0, _no()).otherwise(_yes())
     )
 
 
@@ -118,12 +125,12 @@ def cheque_eligibility_v0(df: DataFrame, policy: Policy = Policy()) -> DataFrame
     """Live cheque rule: whitelist first, then blacklist, hold and bounce history."""
     p = policy
     rule = (
-        F.when(F.col("exceptions") == p.whitelist, YES)
-        .when(F.col("exceptions") == p.blacklist, NO)
-        .when(_held(), NO)
-        .when(_ever() > p.max_total_bounces, NO)
-        .when(F.col("everBouncedCount") >= p.max_cheque_bounces, NO)
-        .otherwise(YES)
+        F.when(F.col("exceptions") == p.whitelist, _yes())
+        .when(F.col("exceptions") == p.blacklist, _no())
+        .when(_held(), _no())
+        .when(_ever() > p.max_total_bounces, _no())
+        .when(F.col("everBouncedCount") >= p.max_cheque_bounces, _no())
+        .otherwise(_yes())
     )
     return df.withColumn("takeCheque", rule)
 
@@ -132,13 +139,13 @@ def cheque_eligibility_v1(df: DataFrame, policy: Policy = Policy()) -> DataFrame
     """Alternative cheque rule: no cheques alongside active credit or frequent reattempts."""
     p = policy
     rule = (
-        F.when((F.col("exceptions") == p.whitelist) & ~_active(), YES)
-        .when(F.col("exceptions") == p.blacklist, NO)
-        .when(_held(), NO)
-        .when(_ever() > p.max_total_bounces, NO)
-        .when(_active(), NO)
-        .when(F.col("reattempt_pct") > p.max_reattempt_pct, NO)
-        .otherwise(YES)
+        F.when((F.col("exceptions") == p.whitelist) & ~_active(), _yes())
+        .when(F.col("exceptions") == p.blacklist, _no())
+        .when(_held(), _no())
+        .when(_ever() > p.max_total_bounces, _no())
+        .when(_active(), _no())
+        .when(F.col("reattempt_pct") > p.max_reattempt_pct, _no())
+        .otherwise(_yes())
     )
     return df.withColumn("takeCheque", rule)
 
@@ -170,12 +177,12 @@ def credit_eligibility(df: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Credit only for active accounts; whitelist first, then hold, blacklist, bounces."""
     p = policy
     rule = (
-        F.when(~_active(), NO)
-        .when(F.col("exceptions") == p.whitelist, YES)
-        .when(_held(), NO)
-        .when(F.col("exceptions") == p.blacklist, NO)
-        .when(_ever() > p.max_total_bounces, NO)
-        .otherwise(YES)
+        F.when(~_active(), _no())
+        .when(F.col("exceptions") == p.whitelist, _yes())
+        .when(_held(), _no())
+        .when(F.col("exceptions") == p.blacklist, _no())
+        .when(_ever() > p.max_total_bounces, _no())
+        .otherwise(_yes())
     )
     return df.withColumn("takeCredit", rule)
 
