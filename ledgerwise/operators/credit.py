@@ -47,13 +47,12 @@ def _active_rows(accounts: DataFrame) -> DataFrame:
 
 
 def active_credit_customers(accounts: DataFrame) -> DataFrame:
-    """Stores with an ACTIVE account (exact spelling), keyed by businessid."""
-    return (
-        _active_rows(accounts)
-        .select(F.col("businessid").alias("bid"))
-        .distinct()
-        .withColumn("creditActive", F.lit("yes"))
-    )
+    """Stores with an ACTIVE account (exact spelling), keyed by businessid.
+
+    Built from the same per-store account summary as :func:`credit_terms`, so a plan
+    using both shares one scan and one shuffle of the account tracker.
+    """
+    return _term_variants(accounts).select("bid", F.lit("yes").alias("creditActive"))
 
 
 def _term_variants(accounts: DataFrame) -> DataFrame:

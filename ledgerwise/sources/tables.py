@@ -1,14 +1,14 @@
 """Loading inputs with declared schemas.
 
-Every reader selects columns by name and casts them to the declared type, so a
-projection prunes the Parquet scan and a missing column fails fast instead of
-silently turning into NULLs.
+Parquet inputs are read with their declared schema (no schema inference on every
+run); required columns are checked against the stored files once per application,
+so a missing column fails fast instead of silently turning into NULLs. Columns are
+matched by name and a projection prunes the scan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,23 +32,48 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _conform(df: DataFrame, name: str, required: Iterable[str]) -> DataFrame:
-    schema = INPUT_SCHEMAS[name]
-    require_columns(df, required, name)
-    present = set(df.columns)
-    cols = []
-    for f in schema.fields:
-        if f.name in present:
-            cols.append(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name))
+_CHECKED: dict[tuple[str, str, str], frozenset[str]] = {}
+
+
+def _present_columns(spark: SparkSession, path: str, fmt: str) -> frozenset[str]:
+    """Column names stored at ``path``; looked up once per application and path."""
+    key = (spark.sparkContext.applicationId, fmt, path)
+    if key not in _CHECKED:
+        if fmt == "csv":
+            df = spark.read.option("header", True).option("inferSchema", False).csv(path)
         else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+            df = spark.read.format(fmt).load(path)
+        _CHECKED[key] = frozenset(df.columns)
+    return _CHECKED[key]
+
 
+def _load(spark: SparkSession, path: str, name: str, required, fmt: str) -> DataFrame:
+    """Read ``path`` with the declared schema of ``name`` after checking required columns.
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """A warehouse table under ``root`` with its declared schema; all columns required."""
-    df = spark.read.format(fmt).load(table_path(root, name) if fmt == "parquet" else root)
-    return _conform(df, name, INPUT_SCHEMAS[name].fieldNames())
+    Columns are matched by name, so a projection prunes the scan; optional columns
+    absent from the files read as NULL.
+    """
+    present = _present_columns(spark, path, fmt)
+    missing = [c for c in required if c not in present]
+    if missing:
+        raise MissingColumnsError(f"{name}: missing required column(s) {missing}")
+    schema = INPUT_SCHEMAS[name]
+    if fmt == "csv":
+        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        return df.select(
+            *[
+                (F.col(f"`{f.name}`") if f.name in present else F.lit(None))
+                .cast(f.dataType)
+                .alias(f.name)
+                for f in schema.fields
+            ]
+        )
+    return spark.read.schema(schema).format(fmt).load(path)
+
+
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A warehouse table ``<root>/<name>.parquet`` with its declared schema; all columns required."""
+    return _load(spark, table_path(root, name), name, INPUT_SCHEMAS[name].fieldNames(), "parquet")
 
 
 def read_tracker(
@@ -59,42 +84,42 @@ def read_tracker(
     ``fmt='csv'`` reads a folder of headered CSV exports with every cell as text.
     Required columns must be present; optional ones missing from the export are NULL.
     """
-    if fmt == "csv":
-        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    else:
-        df = spark.read.format(fmt).load(path)
-    return _conform(df, name, TRACKER_COLUMNS[name])
+    return _load(spark, path, name, TRACKER_COLUMNS[name], fmt)
+
+
+TABLES = tuple(INPUT_SCHEMAS)
 
 
-@dataclass(frozen=True)
 class Inputs:
-    """All inputs of the daily batch, lazily read."""
-
-    businesses: DataFrame
-    addresses: DataFrame
-    cheque_exceptions: DataFrame
-    buyers: DataFrame
-    listings: DataFrame
-    order_items: DataFrame
-    delivery_attempts: DataFrame
-    reason_codes: DataFrame
-    store_visits: DataFrame
-    cheque_ledger: DataFrame
-    credit_accounts: DataFrame
-    credit_ledger: DataFrame
+    """All inputs of the daily batch, each read lazily on first use.
+
+    ``Inputs(spark, root)`` reads ``<root>/<table>.parquet``; ``replace`` swaps in
+    other DataFrames for some tables (for example a rewound tracker).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, DataFrame] | None = None):
+        self._spark = spark
+        self._root = root
+        self._tables: dict[str, DataFrame] = dict(tables or {})
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in TABLES:
+            raise AttributeError(name)
+        if name not in self._tables:
+            if name in TRACKERS:
+                df = read_tracker(self._spark, table_path(self._root, name), name)
+            else:
+                df = read_table(self._spark, self._root, name)
+            self._tables[name] = df
+        return self._tables[name]
 
     def replace(self, **changes: DataFrame) -> "Inputs":
-        values = {f.name: getattr(self, f.name) for f in fields(self)}
-        values.update(changes)
-        return Inputs(**values)
+        unknown = [n for n in changes if n not in TABLES]
+        if unknown:
+            raise ValueError(f"unknown input table(s) {unknown}")
+        return Inputs(self._spark, self._root, {**self._tables, **changes})
 
 
 def load_inputs(spark: SparkSession, root: str) -> Inputs:
-    """Read every input of the daily batch from Parquet files named after the tables."""
-    values = {}
-    for f in fields(Inputs):
-        if f.name in TRACKERS:
-            values[f.name] = read_tracker(spark, table_path(root, f.name), f.name)
-        else:
-            values[f.name] = read_table(spark, root, f.name)
-    return Inputs(**values)
+    """Inputs of the daily batch from Parquet files named after the tables."""
+    return Inputs(spark, root)
