@@ -113,6 +113,12 @@ class Inputs:
             self._tables[name] = df
         return self._tables[name]
 
+    def check_all(self) -> "Inputs":
+        """Open every input now, so a missing table or column fails before any work."""
+        for name in TABLES:
+            getattr(self, name)
+        return self
+
     def replace(self, **changes: DataFrame) -> "Inputs":
         unknown = [n for n in changes if n not in TABLES]
         if unknown:

@@ -73,7 +73,7 @@ def test_trial_run_leaves_live_reports_alone(spark, small):
     inputs = load_inputs(spark, small)
     daily.daily_refresh(spark, inputs, out, RUN)
     live = _rows(read_partition(spark, f"{out}/call_list", RUN))
-    dump = daily.trial_run(spark, inputs, out, RUN)
+    dump = daily.trial_run(spark, inputs, out, RUN, jobs.DAILY_POLICY)
     assert dump.count() == jobs.refresh_limits(spark, small).count()
     assert {"maxChequeAmountAccepted", "paidPenalty", "as_of"} <= set(dump.columns)
     assert _rows(read_partition(spark, f"{out}/call_list", RUN)) == live
@@ -89,13 +89,18 @@ def test_snapshot_read_of_missing_report_is_empty(spark):
 
 def test_missing_tracker_column_fails(spark):
     folder = tempfile.mkdtemp(prefix="tracker-")
+    source = data_dir("sf0.001")
+    for name in os.listdir(source):
+        if name != "cheque_ledger.parquet":
+            os.symlink(os.path.join(source, name), os.path.join(folder, name))
     path = os.path.join(folder, "cheque_ledger.parquet")
-    table = pq.read_table(os.path.join(data_dir("sf0.001"), "cheque_ledger.parquet"))
+    table = pq.read_table(os.path.join(source, "cheque_ledger.parquet"))
     pq.write_table(table.drop(["amount"]), path)
     with pytest.raises(MissingColumnsError):
         read_tracker(spark, path, "cheque_ledger")
     with pytest.raises(MissingColumnsError):
         jobs.daily_limits_refresh(spark, folder)
+    assert not os.path.exists(jobs.job_folder(spark, "daily_limits_refresh", folder))
 
 
 def test_csv_tracker_export_reads_by_name(spark):
