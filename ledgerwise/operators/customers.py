@@ -49,7 +49,11 @@ def customer_directory(
     blacklist: str = "BL",
     whitelist: str = "WL",
 ) -> DataFrame:
-    """One row per store and distinct shipping locality (NULL when it has none)."""
+    """One row per store and distinct shipping locality (NULL when it has none).
+
+    Repeated business rows are copies and collapse; a store listed as ``BL`` at all is
+    ``BL``, else ``WL`` if whitelisted, else ``NONE``.
+    """
     stores = businesses.select(
         F.col("businessid").alias("bid"),
         F.col("displayname").alias("storename"),
@@ -63,12 +67,12 @@ def customer_directory(
         .distinct()
     )
     status = exception_status(exceptions, blacklist, whitelist)
+    # each side is already unique on its key, so the joined rows are distinct as built
     return (
         stores.join(shipping, "bid", "left")
         .join(status, "bid", "left")
         .withColumn("exceptions", F.coalesce(F.col("listed"), F.lit("NONE")))
         .select(*DIRECTORY_COLUMNS)
-        .distinct()
     )
 
 

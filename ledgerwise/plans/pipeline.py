@@ -38,15 +38,24 @@ def facts(inputs: Inputs) -> DataFrame:
     )
 
 
-def full_profile(inputs: Inputs, policy: Policy = Policy()) -> DataFrame:
-    """Directory joined with order metrics, before test stores are removed."""
-    return customers.customer_profile(directory(inputs, policy), metrics(inputs))
+def full_profile(
+    inputs: Inputs, policy: Policy = Policy(), order_metrics: DataFrame | None = None
+) -> DataFrame:
+    """Directory joined with order metrics, before test stores are removed.
+
+    ``order_metrics`` lets several runs over the same order history share one
+    computation of the metrics (the expensive part).
+    """
+    m = order_metrics if order_metrics is not None else metrics(inputs)
+    return customers.customer_profile(directory(inputs, policy), m)
 
 
-def profile(inputs: Inputs, policy: Policy = Policy()) -> DataFrame:
+def profile(
+    inputs: Inputs, policy: Policy = Policy(), order_metrics: DataFrame | None = None
+) -> DataFrame:
     """Store profile without test stores and excluded ids."""
     return customers.exclude_test_accounts(
-        full_profile(inputs, policy), policy.test_store_names, policy.excluded_bids
+        full_profile(inputs, policy, order_metrics), policy.test_store_names, policy.excluded_bids
     )
 
 

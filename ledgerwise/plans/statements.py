@@ -361,3 +361,175 @@ SUPPORT_VIEW = _with("""SELECT bid, storename, exceptions, deliver, takeCheque,
   currCreditBouncedValue, currCreditOutsCount, currCreditOutsValue, creditTransactionLimit,
   creditOverallLimit, creditEverBouncedCount, creditEverBouncedValue, creditEverUseCount,
   creditEverUseValue FROM limits""")
+
+
+# ---- comparison of the replayed older run (rule v0) with today's run (rule v1) ----------
+
+_LIMIT_NAMES = (
+    "storename", "exceptions", "order_dates", "order_value", "reattempt_pct",
+    "creditTransactionLimit", "creditOverallLimit", "creditProduct", "currCreditBouncedCount",
+    "currCreditBouncedValue", "currCreditOutsCount", "currCreditOutsValue",
+    "creditEverBouncedCount", "creditEverBouncedValue", "creditEverUseCount",
+    "creditEverUseValue", "creditAvgRepayDays", "creditAvgRepayAttempts", "totalChequesEver",
+    "totalChequesValue", "avgRepayTime", "currOutsCount", "currOutsValue", "currBouncedCount",
+    "currBouncedValue", "everBouncedCount", "everBouncedValue", "grandpaMax", "creditActive",
+    "totalBouncedOutstanding", "deliver", "takeCheque", "maxChequeAmountToday", "takeCredit",
+    "credit_limit_today",
+)
+_KNOWN_ON = "2017-10-28"
+_EXPLAIN_COLUMNS = (
+    "exceptions_x, exceptions_y, creditProduct_x, creditProduct_y, currBouncedCount_x, "
+    "currBouncedCount_y, currCreditBouncedCount_x, currCreditBouncedCount_y, creditActive, "
+    "reattempt_pct, totalEverBounced"
+)
+
+
+def _changed(c: str) -> str:
+    return f"{c}_x IS DISTINCT FROM {c}_y"
+
+
+def _status(c: str) -> str:
+    return (
+        f"CASE WHEN {c}_x IS NOT DISTINCT FROM {c}_y THEN 'nochange' "
+        f"WHEN {c}_x = 'yes' THEN 'yes->no' ELSE 'no->yes' END"
+    )
+
+
+COMPARISON_CTES = pipeline_ctes("v1") + f""",
+old AS (SELECT bid, {', '.join(_LIMIT_NAMES)} FROM (WITH {pipeline_ctes('v0', _KNOWN_ON)}
+  SELECT * FROM limits)),
+new AS (SELECT bid, {', '.join(_LIMIT_NAMES)} FROM limits),
+aligned AS (
+  SELECT o.bid, {', '.join(f'o.{c} AS {c}_x' for c in _LIMIT_NAMES)},
+    {', '.join(f'n.{c} AS {c}_y' for c in _LIMIT_NAMES)}
+  FROM old o LEFT JOIN new n ON n.bid = o.bid),
+ctx AS (
+  SELECT a.*, n.creditActive, n.reattempt_pct,
+    n.everBouncedCount + n.creditEverBouncedCount AS totalEverBounced
+  FROM aligned a LEFT JOIN new n ON n.bid = a.bid),
+cheque_v0 AS (
+  SELECT bid, takeChequeStatus, CASE
+      WHEN {_changed('exceptions')} THEN 'changeInBL/WL'
+      WHEN {_changed('currBouncedCount')} THEN 'BouncedChequeOutstanding'
+      WHEN {_changed('currCreditBouncedCount')} THEN 'BouncedCreditOutstanding'
+      WHEN totalEverBounced > 5 THEN '5+BouncesCreditCheque'
+      WHEN totalEverBounced >= 3 THEN 'Too Many Cheque Bounces'
+      ELSE 'Unclear' END AS why_reason, {_EXPLAIN_COLUMNS}
+  FROM (SELECT *, {_status('takeCheque')} AS takeChequeStatus FROM ctx)
+  WHERE takeChequeStatus <> 'nochange'),
+cheque_v1 AS (
+  SELECT bid, takeChequeStatus, CASE
+      WHEN {_changed('exceptions')} THEN 'changeInBL/WL'
+      WHEN creditActive = 'yes' THEN 'HasCreditNoCheque'
+      WHEN {_changed('creditProduct')} THEN 'creditProductChange'
+      WHEN {_changed('currBouncedCount')} THEN 'BouncedChequeOutstanding'
+      WHEN {_changed('currCreditBouncedCount')} THEN 'BouncedCreditOutstanding'
+      WHEN totalEverBounced > 5 THEN '5+BouncesCreditCheque'
+      WHEN reattempt_pct > 0.25 THEN '25pctReattempt'
+      WHEN totalEverBounced IN (4, 5) THEN 'RelaxedAllowedBounces'
+      ELSE 'Unclear' END AS why_reason, {_EXPLAIN_COLUMNS}
+  FROM (SELECT *, {_status('takeCheque')} AS takeChequeStatus FROM ctx)
+  WHERE takeChequeStatus <> 'nochange'),
+credit_all AS (
+  SELECT bid, takeCreditStatus, CASE
+      WHEN {_changed('exceptions')} THEN 'changeInBL/WL'
+      WHEN NOT coalesce(creditActive = 'yes', false) THEN 'Not Activated for Credit'
+      WHEN {_changed('creditProduct')} THEN 'creditProductChange'
+      WHEN {_changed('currBouncedCount')} THEN 'BouncedChequeOutstanding'
+      WHEN {_changed('currCreditBouncedCount')} THEN 'BouncedCreditOutstanding'
+      WHEN totalEverBounced > 5 THEN '5+BouncesCreditCheque'
+      WHEN reattempt_pct > 0.25 THEN '25pctReattempt'
+      ELSE 'Unclear' END AS why_reason, {_EXPLAIN_COLUMNS}, takeCredit_x, takeCredit_y
+  FROM (SELECT *, {_status('takeCredit')} AS takeCreditStatus FROM ctx)
+  WHERE takeCreditStatus <> 'nochange'),
+recent AS (
+  SELECT bid, count(*) AS Amount_count, CAST(sum(amount) AS DECIMAL(18,2)) AS Amount_sum
+  FROM chq
+  WHERE date > DATE '{_KNOWN_ON}'
+    AND bid IN (SELECT bid FROM cheque_v1 WHERE why_reason = 'HasCreditNoCheque')
+  GROUP BY bid),
+dual AS (
+  SELECT r.bid, r.Amount_count, r.Amount_sum, c.net_collection_amount_count,
+    c.net_collection_amount_sum
+  FROM recent r LEFT JOIN (
+    SELECT bid, count(net_collection_amount) AS net_collection_amount_count,
+      CAST(sum(net_collection_amount) AS DECIMAL(18,2)) AS net_collection_amount_sum
+    FROM crd_clean WHERE collected_date > DATE '{_KNOWN_ON}' GROUP BY bid) c ON c.bid = r.bid)"""
+
+POLICY_VERSION_SNAPSHOTS = _with(
+    "SELECT 'old' AS version, * FROM old UNION ALL SELECT 'new' AS version, * FROM new",
+    COMPARISON_CTES,
+)
+COLUMN_MISMATCH_COUNTS = _with(
+    "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {_changed(c)}) AS mismatches FROM aligned"
+        for c in _LIMIT_NAMES
+    ),
+    COMPARISON_CTES,
+)
+RUN_COMPARISON_REVIEW = COLUMN_MISMATCH_COUNTS
+COLUMN_MISMATCH_ROWS = _with(
+    "SELECT bid, takeCheque_x AS old_value, takeCheque_y AS new_value FROM aligned "
+    f"WHERE {_changed('takeCheque')}",
+    COMPARISON_CTES,
+)
+CUSTOMER_SIDE_BY_SIDE = _with(
+    """SELECT 'old' AS version, * FROM old WHERE bid IN (SELECT bid FROM aligned
+       WHERE takeCredit_y IS NOT NULL AND takeCredit_x IS DISTINCT FROM takeCredit_y)
+UNION ALL
+SELECT 'new' AS version, * FROM new WHERE bid IN (SELECT bid FROM aligned
+       WHERE takeCredit_y IS NOT NULL AND takeCredit_x IS DISTINCT FROM takeCredit_y)""",
+    COMPARISON_CTES,
+)
+WHITELIST_AUDIT = _with(
+    "SELECT bid, storename, deliver, takeCheque, maxChequeAmountToday, takeCredit, "
+    "credit_limit_today FROM new WHERE exceptions = 'WL'",
+    COMPARISON_CTES,
+)
+EXPLAIN_CHEQUE_CHANGES_V0 = _with("SELECT * FROM cheque_v0", COMPARISON_CTES)
+EXPLAIN_CHEQUE_CHANGES_V1 = _with("SELECT * FROM cheque_v1", COMPARISON_CTES)
+EXPLAIN_CREDIT_CHANGES = _with(
+    "SELECT * FROM credit_all WHERE why_reason <> 'Not Activated for Credit'", COMPARISON_CTES
+)
+CHANGE_REASON_COUNTS = _with(
+    "SELECT why_reason, count(*) AS count FROM credit_all GROUP BY why_reason", COMPARISON_CTES
+)
+LOSING_CHEQUE_RECENT_USE = _with("SELECT * FROM recent", COMPARISON_CTES)
+DUAL_PRODUCT_USE = _with("SELECT * FROM dual", COMPARISON_CTES)
+IMPACT_DETAILS = _with(
+    "SELECT n.*, d.Amount_count, d.Amount_sum, d.net_collection_amount_count, "
+    "d.net_collection_amount_sum FROM new n JOIN dual d ON d.bid = n.bid",
+    COMPARISON_CTES,
+)
+
+# ---- published reports -----------------------------------------------------------------
+
+SUPPLY_CHAIN_VIEW = _with("""SELECT bid AS BusinessId, storename AS "Business Name",
+  '' AS chequeProfileId, '' AS creditProfileId,
+  CASE takeCheque WHEN 'yes' THEN 'TRUE' WHEN 'no' THEN 'FALSE' END AS eligibleForCheque,
+  maxChequeAmountToday AS currentChequeLimit, maxChequeAmountToday AS maxChequeLimit,
+  currOutsCount AS outstandingBouncedCheques, currOutsValue AS outstandingBouncedChequesAmount,
+  everBouncedCount AS totalBouncedCheques,
+  CASE takeCredit WHEN 'yes' THEN 'TRUE' WHEN 'no' THEN 'FALSE' END AS eligibleForCredit,
+  coalesce(upper(replace(creditProduct, '-', '_')), '') AS creditProvider,
+  credit_limit_today AS currentCreditLimit, creditOverallLimit AS totalCreditLimit,
+  creditTransactionLimit, currCreditBouncedCount AS bouncedPDC,
+  currCreditOutsCount AS outstandingPDC, currCreditOutsValue AS outstandingPDCAmount,
+  '' AS cheque_createdTime, '' AS cheque_lastUpdatedTime, '' AS cheque_lastUpdatedBy,
+  '' AS credit_createdTime, '' AS credit_lastUpdatedTime, '' AS credit_lastUpdatedBy
+FROM limits""")
+DAILY_LIMITS_REFRESH = _with("SELECT *, DATE '2017-11-27' AS as_of FROM limits")
+DAILY_TRIAL_RUN = _with(
+    "SELECT *, maxChequeAmountToday AS maxChequeAmountAccepted, 'NoPenaltyData' AS paidPenalty, "
+    "DATE '2017-11-27' AS as_of FROM limits"
+)
+SNAPSHOT_READ = f"SELECT *, DATE '2017-11-27' AS as_of FROM ({SUPPORT_VIEW})"
+PUBLISH_REPORTS = _with(
+    """SELECT 'call_list' AS report, DATE '2017-11-27' AS as_of, (SELECT count(*) FROM calls) AS row_count
+UNION ALL SELECT 'support_view', DATE '2017-11-27', (SELECT count(*) FROM limits)
+UNION ALL SELECT 'supply_chain_view', DATE '2017-11-27', (SELECT count(*) FROM limits)""",
+    pipeline_ctes() + DELIVERY_CTES,
+)
+STREAMING_DELIVERIES_DUE = DELIVERIES_DUE
+STREAMING_CALL_LIST = CALL_LIST
+STREAMING_CHEQUE_FEATURES = CHEQUE_FEATURES

@@ -53,6 +53,27 @@ PAIRS = {
     "call_reason_counts": statements.CALL_REASON_COUNTS,
     "delivery_stop_list": statements.DELIVERY_STOP_LIST,
     "support_view": statements.SUPPORT_VIEW,
+    "policy_version_snapshots": statements.POLICY_VERSION_SNAPSHOTS,
+    "column_mismatch_counts": statements.COLUMN_MISMATCH_COUNTS,
+    "run_comparison_review": statements.RUN_COMPARISON_REVIEW,
+    "column_mismatch_rows": statements.COLUMN_MISMATCH_ROWS,
+    "customer_side_by_side": statements.CUSTOMER_SIDE_BY_SIDE,
+    "whitelist_audit": statements.WHITELIST_AUDIT,
+    "explain_cheque_changes_v0": statements.EXPLAIN_CHEQUE_CHANGES_V0,
+    "explain_cheque_changes_v1": statements.EXPLAIN_CHEQUE_CHANGES_V1,
+    "explain_credit_changes": statements.EXPLAIN_CREDIT_CHANGES,
+    "change_reason_counts": statements.CHANGE_REASON_COUNTS,
+    "losing_cheque_recent_use": statements.LOSING_CHEQUE_RECENT_USE,
+    "dual_product_use": statements.DUAL_PRODUCT_USE,
+    "impact_details": statements.IMPACT_DETAILS,
+    "supply_chain_view": statements.SUPPLY_CHAIN_VIEW,
+    "daily_limits_refresh": statements.DAILY_LIMITS_REFRESH,
+    "daily_trial_run": statements.DAILY_TRIAL_RUN,
+    "snapshot_read": statements.SNAPSHOT_READ,
+    "publish_reports": statements.PUBLISH_REPORTS,
+    "streaming_deliveries_due": statements.STREAMING_DELIVERIES_DUE,
+    "streaming_call_list": statements.STREAMING_CALL_LIST,
+    "streaming_cheque_features": statements.STREAMING_CHEQUE_FEATURES,
 }
 
 
