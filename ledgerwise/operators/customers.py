@@ -13,6 +13,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwise.operators.joins import broadcast_if_small
+
 DIRECTORY_COLUMNS = (
     "bid", "storename", "exceptions", "onboard_date", "businesstype", "businesssubtype",
     "addresslocality",
@@ -24,6 +26,8 @@ METRIC_COLUMNS = (
 SHIPPING = "SHIPPING"
 # Relative standard deviation of the approximate distinct counts.
 APPROX_RSD = 0.01
+# Largest reason-code table that is broadcast to the attempt scan.
+REASON_CODES_BROADCAST_ROWS = 100_000
 
 
 def exception_status(exceptions: DataFrame, blacklist: str = "BL", whitelist: str = "WL") -> DataFrame:
@@ -113,9 +117,11 @@ def qualifying_lines(
 
 
 def _attempts_with_reasons(attempts: DataFrame, reason_codes: DataFrame) -> DataFrame:
+    # the code table is a small fixed list; a most-used code would skew a shuffled join
+    codes = broadcast_if_small(reason_codes.select("reason_code", "isfillrate"), REASON_CODES_BROADCAST_ROWS)
     return attempts.select(
         "orderitem_id", "reattempt_quantity", "return_quantity", "reason_code"
-    ).join(reason_codes.select("reason_code", "isfillrate"), "reason_code", "left")
+    ).join(codes, "reason_code", "left")
 
 
 def order_item_facts(
@@ -163,7 +169,9 @@ def order_metrics(
     and net value of distributed goods.
 
     Same numbers as aggregating :func:`order_item_facts` (a line with k attempt rows
-    counts k times in the values), computed without materialising that fan-out. With
+    counts k times in the values), computed without materialising that fan-out and
+    combining rows at each step before the next join key (line, then buyer-day-listing,
+    then buyer-day), so no hot buyer or listing concentrates in one join task. With
     ``approximate`` the active order days use a HyperLogLog++ sketch (about 1%
     relative error) instead of an exact distinct count.
     """
@@ -173,26 +181,30 @@ def order_metrics(
     ).select("listing_id", "distributed")
     net = _net_units()
     per_line = attempts_per_line(attempts, reason_codes)
-    lines = (
-        order_items.select(
-            "order_item_id", "buyer_id", "listing_id",
-            F.to_date("src_created_time").alias("order_date"),
-            net.alias("net_units"),
-            _per_unit_value(net).alias("net_value"),
-        )
-        .join(catalog, "listing_id")
-        .join(per_line, F.col("order_item_id") == F.col("orderitem_id"), "left")
-    )
+    lines = order_items.select(
+        "order_item_id", "buyer_id", "listing_id",
+        F.to_date("src_created_time").alias("order_date"),
+        net.alias("net_units"),
+        _per_unit_value(net).alias("net_value"),
+    ).join(per_line, F.col("order_item_id") == F.col("orderitem_id"), "left")
     weight = F.coalesce(F.col("attempt_rows"), F.lit(1))
-    weighted = F.col("net_value") * weight
-    by_buyer_day = lines.groupBy("buyer_id", "order_date").agg(
+    # lines of one buyer, day and listing are combined before the catalog lookup, so a
+    # listing carrying a large share of all lines reaches that join as few rows
+    by_listing = lines.groupBy("buyer_id", "order_date", "listing_id").agg(
         F.max(F.col("net_units") > 0).alias("active"),
-        F.sum(weighted).alias("value"),
-        F.sum(F.when(F.col("distributed") == F.lit(True), weighted)).alias("fmcg"),
+        F.sum(F.col("net_value") * weight).alias("value"),
         F.sum("reattempt_rows").alias("reattempts"),
         F.sum("return_rows").alias("returns"),
         F.count("attempt_rows").alias("attempted"),
     )
+    by_buyer_day = by_listing.join(catalog, "listing_id").groupBy("buyer_id", "order_date").agg(
+        F.max("active").alias("active"),
+        F.sum("value").alias("value"),
+        F.sum(F.when(F.col("distributed") == F.lit(True), F.col("value"))).alias("fmcg"),
+        F.sum("reattempts").alias("reattempts"),
+        F.sum("returns").alias("returns"),
+        F.sum("attempted").alias("attempted"),
+    )
     buyer = buyers.select(F.col("customerid").alias("buyer_id"), "businessid").join(
         known, "businessid", "left_semi"
     )
@@ -289,7 +301,8 @@ def promised_on(order_items: DataFrame, as_of: date) -> DataFrame:
 def delivery_lines(
     order_items: DataFrame, buyers: DataFrame, businesses: DataFrame, excluded_buyers: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Lines of real (non-test) buyers with store, name, phone and value after cancellations."""
+    """Lines (or per-buyer sums carrying ``line_value``) of real, non-test buyers, with
+    store, store name, phone and value after cancellations."""
     lines = order_items
     if excluded_buyers:
         lines = lines.where(~F.col("buyer_id").isin(*excluded_buyers))
@@ -299,12 +312,10 @@ def delivery_lines(
     names = businesses.select(
         F.col("businessid").alias("bid"), F.col("displayname").alias("storename")
     ).distinct()
-    value = _per_unit_value(F.col("quantity") - F.col("cancelled_units"))
-    return (
-        lines.select("buyer_id", value.alias("line_value"), "updated_promise_time")
-        .join(buyer, "buyer_id")
-        .join(names, "bid", "left")
-    )
+    if "line_value" not in lines.columns:
+        value = _per_unit_value(F.col("quantity") - F.col("cancelled_units"))
+        lines = lines.select("buyer_id", value.alias("line_value"))
+    return lines.select("buyer_id", "line_value").join(buyer, "buyer_id").join(names, "bid", "left")
 
 
 def deliveries_due(
@@ -314,9 +325,19 @@ def deliveries_due(
     as_of: date,
     excluded_buyers: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Value promised for ``as_of`` per (store, store name, phone); returns not subtracted."""
+    """Value promised for ``as_of`` per (store, store name, phone); returns not subtracted.
+
+    The day's lines are summed per buyer before the buyer lookup (a buyer belongs to
+    one store and phone), so a buyer holding most of the day's lines never skews the
+    join; the per-buyer sums are then added up per store and phone.
+    """
+    lines = promised_on(order_items, as_of)
+    if excluded_buyers:
+        lines = lines.where(~F.col("buyer_id").isin(*excluded_buyers))
+    value = _per_unit_value(F.col("quantity") - F.col("cancelled_units"))
+    per_buyer = lines.groupBy("buyer_id").agg(F.sum(value).alias("line_value"))
     return (
-        delivery_lines(promised_on(order_items, as_of), buyers, businesses, excluded_buyers)
+        delivery_lines(per_buyer, buyers, businesses)
         .groupBy("bid", "storename", "phonenumber")
         .agg(F.sum("line_value").alias("order_value"))
     )
