@@ -57,18 +57,9 @@ def _load(spark: SparkSession, path: str, name: str, required, fmt: str) -> Data
     missing = [c for c in required if c not in present]
     if missing:
         raise MissingColumnsError(f"{name}: missing required column(s) {missing}")
-    schema = INPUT_SCHEMAS[name]
     if fmt == "csv":
-        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-        return df.select(
-            *[
-                (F.col(f"`{f.name}`") if f.name in present else F.lit(None))
-                .cast(f.dataType)
-                .alias(f.name)
-                for f in schema.fields
-            ]
-        )
-    return spark.read.schema(schema).format(fmt).load(path)
+        return conform(spark.read.option("header", True).option("inferSchema", False).csv(path), name)
+    return spark.read.schema(INPUT_SCHEMAS[name]).format(fmt).load(path)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -87,6 +78,53 @@ def read_tracker(
     return _load(spark, path, name, TRACKER_COLUMNS[name], fmt)
 
 
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Select the declared columns of input ``name`` by name, cast to their declared types.
+
+    Every declared column must be present (trackers: their required ones; optional
+    tracker columns absent from ``df`` become NULL).
+    """
+    required = TRACKER_COLUMNS[name] if name in TRACKERS else INPUT_SCHEMAS[name].fieldNames()
+    require_columns(df, required, name)
+    present = set(df.columns)
+    return df.select(
+        *[
+            (F.col(f"`{f.name}`") if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in INPUT_SCHEMAS[name].fields
+        ]
+    )
+
+
+def read_warehouse(
+    spark: SparkSession,
+    name: str,
+    table: str | None = None,
+    jdbc_url: str | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Input ``name`` from a catalog table or, with ``jdbc_url``, a database table or query.
+
+    A JDBC read given a numeric ``partition_column`` with bounds runs as
+    ``num_partitions`` parallel range queries instead of one connection. The result
+    carries the declared schema of ``name``.
+    """
+    source = table or name
+    if jdbc_url is None:
+        return conform(spark.table(source), name)
+    if partition_column is not None:
+        df = spark.read.jdbc(
+            jdbc_url, source, column=partition_column, lowerBound=lower_bound,
+            upperBound=upper_bound, numPartitions=num_partitions, properties=properties or {},
+        )
+    else:
+        df = spark.read.jdbc(jdbc_url, source, properties=properties or {})
+    return conform(df, name)
+
+
 TABLES = tuple(INPUT_SCHEMAS)
 
 

@@ -112,3 +112,16 @@ def test_csv_tracker_export_reads_by_name(spark):
     assert df.columns[:3] == ["sl_no", "cheque_date", "businessid"]
     assert df.where(F.col("sl_no").isNotNull()).count() == 0
     assert df.count() == src.count()
+
+
+def test_catalog_tables_feed_the_pipeline(spark, small):
+    from ledgerwise.sources.tables import Inputs, read_warehouse
+
+    spark.read.parquet(f"{small}/businesses.parquet").createOrReplaceTempView("store_snapshot")
+    businesses = read_warehouse(spark, "businesses", table="store_snapshot")
+    assert businesses.schema == load_inputs(spark, small).businesses.schema
+    inputs = Inputs(spark, small, {"businesses": businesses})
+    assert pipeline.spine(inputs, jobs.DAILY_POLICY).count() == jobs.customer_spine(spark, small).count()
+    spark.createDataFrame([("x",)], "businessid string").createOrReplaceTempView("thin_snapshot")
+    with pytest.raises(MissingColumnsError):
+        read_warehouse(spark, "businesses", table="thin_snapshot")
