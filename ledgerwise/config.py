@@ -54,6 +54,14 @@ class Policy:
     # a store that handed over cheques on more distinct days than this is a cheque customer
     cheque_customer_min_days: int = 5
     penalty_placeholder: str = "NoPenaltyData"
+    # credit tracker amounts: ``digits`` reads every digit as one whole number (so
+    # ``1,234.50`` is 123450, the live behaviour); ``decimal`` reads a signed decimal
+    credit_amounts: str = "digits"
+    # a credit limit below zero (outstanding above the overall limit) becomes 0 when set
+    floor_credit_limit: bool = False
+    # supply-chain export "outstanding bounced" columns: ``collected`` carries the
+    # collected-not-cleared cheques (the live export), ``bounced`` the open bounces
+    export_bounced: str = "collected"
 
     def with_rule(self, rule: str) -> "Policy":
         return replace(self, cheque_rule=rule)

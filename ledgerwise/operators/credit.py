@@ -97,19 +97,25 @@ def credit_conflicts(accounts: DataFrame) -> DataFrame:
     )
 
 
-def type_credit_ledger(raw: DataFrame) -> DataFrame:
+def type_credit_ledger(raw: DataFrame, amounts: str = "digits") -> DataFrame:
     """Every tracker row typed, with an ``outcome`` and a ``reject_reason``.
 
     Blank store ids are dropped; a digit run too long for a bigint rejects the row.
+    With ``amounts='decimal'`` the cumulative amount is read as a signed decimal
+    instead of as its digits (a non-number amount then rejects the row).
     """
+    if amounts not in ("digits", "decimal"):
+        raise ValueError(f"unknown amount reading {amounts!r}")
     cust = blank_to_empty(F.col("cust_id"))
-    overflow = [
-        F.when(digits_overflow(F.col(src)), F.lit(f"{src} digits overflow bigint"))
-        for src, _ in _DIGIT_CELLS
-    ]
+    checks = [(src, digits_overflow(F.col(src)), f"{src} digits overflow bigint") for src, _ in _DIGIT_CELLS]
+    if amounts == "decimal":
+        amount_text = blank_to_empty(F.col("cumulative_amount"))
+        bad_amount = (F.trim(amount_text) != "") & decimal_text(F.col("cumulative_amount")).isNull()
+        checks[0] = ("cumulative_amount", bad_amount, "cumulative_amount is not a number")
+    overflow = [F.when(cond, F.lit(text)) for _, cond, text in checks]
     any_overflow = F.lit(False)
-    for src, _ in _DIGIT_CELLS:
-        any_overflow = any_overflow | digits_overflow(F.col(src))
+    for _, cond, _ in checks:
+        any_overflow = any_overflow | cond
     outcome = (
         F.when(cust == "", F.lit(DROPPED))
         .when(any_overflow, F.lit(REJECTED))
@@ -118,7 +124,11 @@ def type_credit_ledger(raw: DataFrame) -> DataFrame:
     return raw.select(
         *raw.columns,
         F.col("cust_id").alias("bid"),
-        *[digits_number(F.col(src)).alias(dst) for src, dst in _DIGIT_CELLS],
+        *[
+            (F.coalesce(decimal_text(F.col(src)), F.lit(0).cast(MONEY))
+             if amounts == "decimal" and dst == "amount" else digits_number(F.col(src))).alias(dst)
+            for src, dst in _DIGIT_CELLS
+        ],
         F.col("confirmed_cleared").alias("status"),
         F.col("ever_bounced").alias("ever_bounced_flag"),
         parse_date_text(F.col("cheque_collected_date"), CREDIT_DATE_FORMATS).alias(
@@ -130,18 +140,18 @@ def type_credit_ledger(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_credit_ledger(raw: DataFrame) -> DataFrame:
+def clean_credit_ledger(raw: DataFrame, amounts: str = "digits") -> DataFrame:
     """Typed credit rows: bid, amount, status, ever_bounced, repayDays, repayAttempts."""
-    typed = type_credit_ledger(raw)
+    typed = type_credit_ledger(raw, amounts)
     return typed.where(F.col("outcome") == KEPT).select(
         "bid", "amount", "status", F.col("ever_bounced_flag").alias("ever_bounced"),
         "repayDays", "repayAttempts",
     )
 
 
-def credit_ledger_typed(raw: DataFrame) -> DataFrame:
+def credit_ledger_typed(raw: DataFrame, amounts: str = "digits") -> DataFrame:
     """Kept rows with the collection date and net collected amount as well."""
-    typed = type_credit_ledger(raw)
+    typed = type_credit_ledger(raw, amounts)
     return typed.where(F.col("outcome") == KEPT).select(
         "bid", "amount", "status", F.col("ever_bounced_flag").alias("ever_bounced"),
         "repayDays", "repayAttempts", "collected_date",
@@ -149,9 +159,9 @@ def credit_ledger_typed(raw: DataFrame) -> DataFrame:
     )
 
 
-def credit_rejects(raw: DataFrame) -> DataFrame:
+def credit_rejects(raw: DataFrame, amounts: str = "digits") -> DataFrame:
     """Rejected tracker rows with their raw cells and the reason."""
-    typed = type_credit_ledger(raw)
+    typed = type_credit_ledger(raw, amounts)
     return typed.where(F.col("outcome") == REJECTED).select(*raw.columns, "reject_reason")
 
 

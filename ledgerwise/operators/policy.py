@@ -187,12 +187,17 @@ def credit_eligibility(df: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return df.withColumn("takeCredit", rule)
 
 
-def credit_limit(df: DataFrame) -> DataFrame:
-    """Unused overall limit capped by the transaction limit; may be negative."""
+def credit_limit(df: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """Unused overall limit capped by the transaction limit.
+
+    It is negative when outstanding credit exceeds the overall limit, unless the
+    policy floors it at zero.
+    """
     unused = F.col("creditOverallLimit") - F.col("currCreditOutsValue")
-    limit = F.when(F.col("takeCredit") == "no", F.lit(0).cast(MONEY)).otherwise(
-        F.least(unused.cast(MONEY), F.col("creditTransactionLimit"))
-    )
+    capped = F.least(unused.cast(MONEY), F.col("creditTransactionLimit"))
+    if policy.floor_credit_limit:
+        capped = F.greatest(capped, F.lit(0).cast(MONEY))
+    limit = F.when(F.col("takeCredit") == "no", F.lit(0).cast(MONEY)).otherwise(capped)
     return df.withColumn("credit_limit_today", limit.cast(MONEY))
 
 
@@ -204,7 +209,7 @@ def apply_policy(exposure: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .transform(cheque_eligibility, policy)
         .transform(cheque_limit, policy)
         .transform(credit_eligibility, policy)
-        .transform(credit_limit)
+        .transform(credit_limit, policy)
         .select(*LIMIT_COLUMNS)
     )
 

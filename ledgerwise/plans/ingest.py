@@ -21,8 +21,24 @@ def _base(out_root: str) -> str:
     return out_root.rstrip("/")
 
 
-def ingest_cheque_tracker(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFrame:
-    """Typed, classified cheque ledger at ``<out>/cheque_ledger``; rejects beside it."""
+class RejectedRowsError(ValueError):
+    """A strict ingest found malformed tracker rows."""
+
+
+def _fail_if_rejected(rejects_path: str, spark: SparkSession, table: str) -> None:
+    n = spark.read.parquet(rejects_path).count()
+    if n:
+        raise RejectedRowsError(f"{table}: {n} malformed row(s), listed at {rejects_path}")
+
+
+def ingest_cheque_tracker(
+    spark: SparkSession, raw: DataFrame, out_root: str, strict: bool = False
+) -> DataFrame:
+    """Typed, classified cheque ledger at ``<out>/cheque_ledger``; rejects beside it.
+
+    With ``strict`` the job fails when any row was rejected (after writing the
+    rejects, so they can be inspected).
+    """
     require_columns(raw, TRACKER_COLUMNS["cheque_ledger"], "cheque_ledger")
     typed = cheques.type_cheque_ledger(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -38,13 +54,20 @@ def ingest_cheque_tracker(spark: SparkSession, raw: DataFrame, out_root: str) ->
         write_table(rejects, f"{_base(out_root)}/cheque_ledger_rejects")
     finally:
         typed.unpersist()
+    if strict:
+        _fail_if_rejected(f"{_base(out_root)}/cheque_ledger_rejects", spark, "cheque_ledger")
     return spark.read.parquet(f"{_base(out_root)}/cheque_ledger")
 
 
-def ingest_credit_tracker(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFrame:
-    """Typed credit ledger (with collection date and net amount) and its rejects."""
+def ingest_credit_tracker(
+    spark: SparkSession, raw: DataFrame, out_root: str, strict: bool = False, amounts: str = "digits"
+) -> DataFrame:
+    """Typed credit ledger (with collection date and net amount) and its rejects.
+
+    With ``strict`` the job fails when any row was rejected.
+    """
     require_columns(raw, TRACKER_COLUMNS["credit_ledger"], "credit_ledger")
-    typed = credit.type_credit_ledger(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = credit.type_credit_ledger(raw, amounts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         kept = typed.where(F.col("outcome") == credit.KEPT).select(
             "bid", "amount", "status", F.col("ever_bounced_flag").alias("ever_bounced"),
@@ -58,6 +81,8 @@ def ingest_credit_tracker(spark: SparkSession, raw: DataFrame, out_root: str) ->
         write_table(rejects, f"{_base(out_root)}/credit_ledger_rejects")
     finally:
         typed.unpersist()
+    if strict:
+        _fail_if_rejected(f"{_base(out_root)}/credit_ledger_rejects", spark, "credit_ledger")
     return spark.read.parquet(f"{_base(out_root)}/credit_ledger")
 
 

@@ -111,7 +111,7 @@ def credit_terms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_credit_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return pipeline.credit_ledger(_inputs(spark, root))
+    return pipeline.credit_ledger(_inputs(spark, root), DAILY_POLICY)
 
 
 def credit_bounced_open(spark: SparkSession, root: str) -> DataFrame:
@@ -221,7 +221,7 @@ def credit_eligibility(spark: SparkSession, root: str) -> DataFrame:
 
 
 def credit_limit(spark: SparkSession, root: str) -> DataFrame:
-    return rules.credit_limit(credit_eligibility(spark, root))
+    return rules.credit_limit(credit_eligibility(spark, root), DAILY_POLICY)
 
 
 def refresh_limits(spark: SparkSession, root: str) -> DataFrame:
@@ -260,7 +260,7 @@ def support_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def supply_chain_view(spark: SparkSession, root: str) -> DataFrame:
-    return reports.supply_chain_view(refresh_limits(spark, root))
+    return reports.supply_chain_view(refresh_limits(spark, root), DAILY_POLICY)
 
 
 def _publish(spark: SparkSession, root: str, out: str, as_of: date) -> DataFrame:
@@ -345,19 +345,19 @@ def change_reason_counts(spark: SparkSession, root: str) -> DataFrame:
 def losing_cheque_recent_use(spark: SparkSession, root: str) -> DataFrame:
     i = _inputs(spark, root)
     pair = review.policy_version_runs(i, EARLIER_RUN_DATE, DAILY_POLICY)
-    return review.impact(pair, i, EARLIER_RUN_DATE)[0]
+    return review.impact(pair, i, EARLIER_RUN_DATE, DAILY_POLICY)[0]
 
 
 def dual_product_use(spark: SparkSession, root: str) -> DataFrame:
     i = _inputs(spark, root)
     pair = review.policy_version_runs(i, EARLIER_RUN_DATE, DAILY_POLICY)
-    return review.impact(pair, i, EARLIER_RUN_DATE)[1]
+    return review.impact(pair, i, EARLIER_RUN_DATE, DAILY_POLICY)[1]
 
 
 def impact_details(spark: SparkSession, root: str) -> DataFrame:
     i = _inputs(spark, root)
     pair = review.policy_version_runs(i, EARLIER_RUN_DATE, DAILY_POLICY)
-    return review.impact(pair, i, EARLIER_RUN_DATE)[2]
+    return review.impact(pair, i, EARLIER_RUN_DATE, DAILY_POLICY)[2]
 
 
 def run_comparison_review(spark: SparkSession, root: str) -> DataFrame:

@@ -68,8 +68,8 @@ def cheque_ledger(inputs: Inputs) -> DataFrame:
     return cheques.prepare_cheque_ledger(inputs.cheque_ledger)
 
 
-def credit_ledger(inputs: Inputs) -> DataFrame:
-    return credit.clean_credit_ledger(inputs.credit_ledger)
+def credit_ledger(inputs: Inputs, policy: Policy = Policy()) -> DataFrame:
+    return credit.clean_credit_ledger(inputs.credit_ledger, policy.credit_amounts)
 
 
 def cheque_features(inputs: Inputs, policy: Policy = Policy()) -> DataFrame:
@@ -80,7 +80,7 @@ def cheque_features(inputs: Inputs, policy: Policy = Policy()) -> DataFrame:
 
 def credit_features(inputs: Inputs, policy: Policy = Policy()) -> DataFrame:
     return credit.credit_features(
-        spine(inputs, policy), credit.credit_terms(inputs.credit_accounts), credit_ledger(inputs)
+        spine(inputs, policy), credit.credit_terms(inputs.credit_accounts), credit_ledger(inputs, policy)
     )
 
 
@@ -89,7 +89,7 @@ def exposure(inputs: Inputs, policy: Policy = Policy(), store_profile: DataFrame
     prof = store_profile if store_profile is not None else profile(inputs, policy)
     cheque = cheques.cheque_aggregates(cheque_ledger(inputs), policy.grandfather_cutoff)
     credit_side = credit.credit_terms(inputs.credit_accounts).join(
-        credit.credit_aggregates(credit_ledger(inputs)), "bid", "full"
+        credit.credit_aggregates(credit_ledger(inputs, policy)), "bid", "full"
     )
     active = credit.active_credit_customers(inputs.credit_accounts)
     return rules.assemble_exposure(prof, cheque, credit_side, active)
