@@ -55,7 +55,7 @@ def active_credit_customers(accounts: DataFrame) -> DataFrame:
     return _term_variants(accounts).select("bid", F.lit("yes").alias("creditActive"))
 
 
-def _term_variants(accounts: DataFrame) -> DataFrame:
+def _parsed_terms(rows: DataFrame) -> DataFrame:
     product = F.col("product")
     terms = F.struct(
         decimal_text(F.col("transactional_limit")).alias("creditTransactionLimit"),
@@ -64,10 +64,13 @@ def _term_variants(accounts: DataFrame) -> DataFrame:
         .otherwise(product)
         .alias("creditProduct"),
     )
+    return rows.select(F.col("businessid").alias("bid"), terms.alias("terms"))
+
+
+def _term_variants(accounts: DataFrame) -> DataFrame:
     # min and max of the parsed terms agree exactly when all ACTIVE rows agree
     return (
-        _active_rows(accounts)
-        .select(F.col("businessid").alias("bid"), terms.alias("terms"))
+        _parsed_terms(_active_rows(accounts))
         .groupBy("bid")
         .agg(
             F.min("terms").alias("lo"),
@@ -86,14 +89,22 @@ def credit_terms(accounts: DataFrame) -> DataFrame:
 
 
 def credit_conflicts(accounts: DataFrame) -> DataFrame:
-    """Stores whose ACTIVE rows disagree on limits or product, with two disagreeing terms."""
-    v = _term_variants(accounts)
-    return v.where(~F.col("lo").eqNullSafe(F.col("hi"))).select(
+    """Stores whose ACTIVE rows disagree on limits or product.
+
+    ``variants`` counts the distinct (limits, product) terms among the store's ACTIVE
+    rows; ``terms_a`` and ``terms_b`` show the smallest and largest of them.
+    """
+    terms = _parsed_terms(_active_rows(accounts))
+    counted = terms.groupBy("bid").agg(
+        F.count_distinct("terms").alias("variants"),
+        F.min("terms").alias("lo"),
+        F.max("terms").alias("hi"),
+    )
+    return counted.where(F.col("variants") > 1).select(
         "bid",
-        "active_rows",
+        "variants",
         F.to_json("lo").alias("terms_a"),
         F.to_json("hi").alias("terms_b"),
-        F.lit("ACTIVE rows disagree on limits or product").alias("reason"),
     )
 
 

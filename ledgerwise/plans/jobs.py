@@ -91,6 +91,11 @@ def first_cheque_bounced(spark: SparkSession, root: str) -> DataFrame:
     return cheques.first_cheque_bounced(flag_customer_fault(spark, root))
 
 
+def cheque_tracker_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Malformed cheque-tracker rows with their raw cells and the reason."""
+    return cheques.cheque_rejects(_inputs(spark, root).cheque_ledger)
+
+
 def bounce_reason_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return cheques.bounce_reason_breakdown(flag_customer_fault(spark, root))
 
@@ -110,6 +115,11 @@ def credit_terms(spark: SparkSession, root: str) -> DataFrame:
     return credit.credit_terms(_inputs(spark, root).credit_accounts)
 
 
+def credit_account_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Stores whose ACTIVE credit-account rows disagree, with how many term variants."""
+    return credit.credit_conflicts(_inputs(spark, root).credit_accounts).select("bid", "variants")
+
+
 def clean_credit_ledger(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.credit_ledger(_inputs(spark, root), DAILY_POLICY)
 

@@ -533,3 +533,17 @@ UNION ALL SELECT 'supply_chain_view', DATE '2017-11-27', (SELECT count(*) FROM l
 STREAMING_DELIVERIES_DUE = DELIVERIES_DUE
 STREAMING_CALL_LIST = CALL_LIST
 STREAMING_CHEQUE_FEATURES = CHEQUE_FEATURES
+
+# ---- tracker side outputs --------------------------------------------------------------
+
+CHEQUE_TRACKER_REJECTS = f"""SELECT cheque_date, businessid, amount, final_status, bounce_reason,
+  replacement_days, concat_ws('; ',
+    CASE WHEN TRY_CAST(amt AS DECIMAL(18,2)) IS NULL THEN 'amount is not a number' END,
+    CASE WHEN dt <> '' AND d IS NULL THEN 'cheque_date in no known format' END) AS reject_reason
+FROM (SELECT *, trim(replace(coalesce(amount, ''), ',', '')) AS amt, coalesce(cheque_date, '') AS dt,
+        {_date('coalesce(cheque_date, \'\')', CHEQUE_FORMATS)} AS d FROM cheque_ledger)
+WHERE amt <> '' AND (TRY_CAST(amt AS DECIMAL(18,2)) IS NULL OR (dt <> '' AND d IS NULL))"""
+
+CREDIT_ACCOUNT_CONFLICTS = _with(
+    "SELECT bid, count(*) AS variants FROM term_rows GROUP BY bid HAVING count(*) > 1"
+)

@@ -53,6 +53,8 @@ PAIRS = {
     "call_reason_counts": statements.CALL_REASON_COUNTS,
     "delivery_stop_list": statements.DELIVERY_STOP_LIST,
     "support_view": statements.SUPPORT_VIEW,
+    "cheque_tracker_rejects": statements.CHEQUE_TRACKER_REJECTS,
+    "credit_account_conflicts": statements.CREDIT_ACCOUNT_CONFLICTS,
     "policy_version_snapshots": statements.POLICY_VERSION_SNAPSHOTS,
     "column_mismatch_counts": statements.COLUMN_MISMATCH_COUNTS,
     "run_comparison_review": statements.RUN_COMPARISON_REVIEW,
