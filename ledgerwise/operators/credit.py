@@ -88,6 +88,24 @@ def credit_terms(accounts: DataFrame) -> DataFrame:
     )
 
 
+def account_summary(accounts: DataFrame) -> DataFrame:
+    """One row per store with an ACTIVE account: ``creditActive`` and its terms.
+
+    Terms are NULL for a store whose ACTIVE rows disagree. Active flag and terms come
+    from one aggregate, so the account tracker is read once.
+    """
+    v = _term_variants(accounts)
+    consistent = F.col("lo").eqNullSafe(F.col("hi"))
+    return v.select(
+        "bid",
+        F.lit("yes").alias("creditActive"),
+        *[
+            F.when(consistent, F.col(f"lo.{c}")).alias(c)
+            for c in ("creditTransactionLimit", "creditOverallLimit", "creditProduct")
+        ],
+    )
+
+
 def credit_conflicts(accounts: DataFrame) -> DataFrame:
     """Stores whose ACTIVE rows disagree on limits or product.
 

@@ -164,6 +164,7 @@ def order_metrics(
     attempts: DataFrame,
     reason_codes: DataFrame,
     approximate: bool = False,
+    known_only: bool = True,
 ) -> DataFrame:
     """Per store: active order days, net value, reattempted, returned and attempted lines,
     and net value of distributed goods.
@@ -173,7 +174,9 @@ def order_metrics(
     combining rows at each step before the next join key (line, then buyer-day-listing,
     then buyer-day), so no hot buyer or listing concentrates in one join task. With
     ``approximate`` the active order days use a HyperLogLog++ sketch (about 1%
-    relative error) instead of an exact distinct count.
+    relative error) instead of an exact distinct count. ``known_only=False`` keeps
+    buyers of stores missing from ``businesses`` (for callers that join the result to
+    the store directory, which drops them anyway) and saves a scan of ``businesses``.
     """
     known = businesses.select("businessid").distinct()
     catalog = listings.where(
@@ -205,9 +208,9 @@ def order_metrics(
         F.sum("returns").alias("returns"),
         F.sum("attempted").alias("attempted"),
     )
-    buyer = buyers.select(F.col("customerid").alias("buyer_id"), "businessid").join(
-        known, "businessid", "left_semi"
-    )
+    buyer = buyers.select(F.col("customerid").alias("buyer_id"), "businessid")
+    if known_only:
+        buyer = buyer.join(known, "businessid", "left_semi")
     active_day = F.when(F.col("active"), F.col("order_date"))
     if approximate:
         days = F.approx_count_distinct(active_day, APPROX_RSD)

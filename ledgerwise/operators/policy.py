@@ -59,19 +59,27 @@ def assemble_exposure(
     profile: DataFrame,
     cheque: DataFrame,
     credit: DataFrame,
-    active: DataFrame,
+    active: DataFrame | None = None,
 ) -> DataFrame:
     """One row per profile store with cheque and credit features and the active flag.
 
     ``cheque`` and ``credit`` are per-store feature tables (stores missing from them
-    get zeros). Every NULL number becomes 0; store name and product stay NULL.
+    get zeros). The active flag comes from ``active`` or, when it is not given, from
+    a ``creditActive`` column of ``credit``. Every NULL number becomes 0; store name
+    and product stay NULL.
     """
     base = profile.select(*PROFILE_FIELDS).distinct()
-    joined = (
-        base.join(credit.select("bid", *CREDIT_FEATURES), "bid", "left")
-        .join(cheque.select("bid", *CHEQUE_FEATURES), "bid", "left")
-        .join(active.select("bid", F.col("creditActive").alias("active_flag")), "bid", "left")
+    if active is None:
+        credit_cols = [*CREDIT_FEATURES, F.col("creditActive").alias("active_flag")]
+    else:
+        credit_cols = list(CREDIT_FEATURES)
+    joined = base.join(credit.select("bid", *credit_cols), "bid", "left").join(
+        cheque.select("bid", *CHEQUE_FEATURES), "bid", "left"
     )
+    if active is not None:
+        joined = joined.join(
+            active.select("bid", F.col("creditActive").alias("active_flag")), "bid", "left"
+        )
     joined = zero_fill_cheque_features(joined)
     return joined.select(
         "bid",

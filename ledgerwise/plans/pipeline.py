@@ -24,10 +24,12 @@ def directory(inputs: Inputs, policy: Policy = Policy()) -> DataFrame:
     )
 
 
-def metrics(inputs: Inputs) -> DataFrame:
+def metrics(inputs: Inputs, known_only: bool = True) -> DataFrame:
+    """Order metrics; ``known_only=False`` skips the known-store filter for callers that
+    join the result to the store directory anyway."""
     return customers.order_metrics(
         inputs.order_items, inputs.buyers, inputs.businesses, inputs.listings,
-        inputs.delivery_attempts, inputs.reason_codes,
+        inputs.delivery_attempts, inputs.reason_codes, known_only=known_only,
     )
 
 
@@ -46,7 +48,7 @@ def full_profile(
     ``order_metrics`` lets several runs over the same order history share one
     computation of the metrics (the expensive part).
     """
-    m = order_metrics if order_metrics is not None else metrics(inputs)
+    m = order_metrics if order_metrics is not None else metrics(inputs, known_only=False)
     return customers.customer_profile(directory(inputs, policy), m)
 
 
@@ -88,11 +90,10 @@ def exposure(inputs: Inputs, policy: Policy = Policy(), store_profile: DataFrame
     """Assembled exposure table: one row per store, zero-filled."""
     prof = store_profile if store_profile is not None else profile(inputs, policy)
     cheque = cheques.cheque_aggregates(cheque_ledger(inputs), policy.grandfather_cutoff)
-    credit_side = credit.credit_terms(inputs.credit_accounts).join(
+    credit_side = credit.account_summary(inputs.credit_accounts).join(
         credit.credit_aggregates(credit_ledger(inputs, policy)), "bid", "full"
     )
-    active = credit.active_credit_customers(inputs.credit_accounts)
-    return rules.assemble_exposure(prof, cheque, credit_side, active)
+    return rules.assemble_exposure(prof, cheque, credit_side)
 
 
 def limits(inputs: Inputs, policy: Policy = Policy(), store_profile: DataFrame | None = None) -> DataFrame:
