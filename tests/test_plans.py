@@ -19,11 +19,14 @@ def _scans(plan: str, table: str) -> int:
     return sum(1 for line in plan.splitlines() if line.startswith("Location:") and f"/{table}.parquet" in line)
 
 
-def test_limits_plan_is_native_and_scans_each_tracker_once(spark, sf001):
+def test_limits_plan_is_native_and_scans_each_input_once(spark, sf001):
     plan = _plan(jobs.refresh_limits(spark, sf001))
     assert "PythonUDF" not in plan and "EvalPython" not in plan and "ArrowEvalPython" not in plan
-    for tracker in ("cheque_ledger", "credit_ledger"):
-        assert _scans(plan, tracker) == 1, tracker
+    for table in (
+        "businesses", "addresses", "cheque_exceptions", "buyers", "listings", "order_items",
+        "delivery_attempts", "reason_codes", "cheque_ledger", "credit_accounts", "credit_ledger",
+    ):
+        assert _scans(plan, table) == 1, table
 
 
 def test_feature_plans_scan_their_ledger_once(spark, sf001):
