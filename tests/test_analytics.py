@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerwise.operators import analytics
 from ledgerwise.plans import jobs
+from tests.conftest import data_dir
 
+SCALES = pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 
-def test_approx_order_metrics_close_to_exact(spark, sf001):
+
+@SCALES
+def test_approx_order_metrics_close_to_exact(spark, scale):
+    sf001 = data_dir(scale)
     exact = {r["businessid"]: r for r in jobs.order_metrics(spark, sf001).collect()}
     approx = {r["businessid"]: r for r in jobs.approx_order_metrics(spark, sf001).collect()}
     assert exact.keys() == approx.keys()
@@ -29,7 +35,9 @@ def test_approx_order_metrics_close_to_exact(spark, sf001):
     assert within5 >= 0.95 * sum(1 for e in exact.values() if e["order_dates"])
 
 
-def test_quantiles_follow_rank_rule(spark, sf001):
+@SCALES
+def test_quantiles_follow_rank_rule(spark, scale):
+    sf001 = data_dir(scale)
     profile = jobs.exclude_test_accounts(spark, sf001)
     q = {r["businesstype"]: r for r in analytics.order_value_quantiles(profile).collect()}
     stores = (
@@ -51,7 +59,9 @@ def test_quantiles_follow_rank_rule(spark, sf001):
             assert min(abs(r - p * n) for r in ranks) <= max(0.01 * n, 1)
 
 
-def test_trust_score_bounds(spark, sf001):
+@SCALES
+def test_trust_score_bounds(spark, scale):
+    sf001 = data_dir(scale)
     scores = jobs.store_trust_score(spark, sf001)
     spine = jobs.customer_spine(spark, sf001)
     assert scores.count() == spine.count() == scores.select("bid").distinct().count()
