@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ledgerwise.config import MONEY, Policy
 from ledgerwise.operators.cheques import CHEQUE_FEATURES, zero_fill_cheque_features
@@ -43,6 +44,11 @@ _CREDIT_FILLS = {
 }
 
 
+_CREDIT_VALUES = (
+    "currCreditBouncedValue", "currCreditOutsValue", "creditEverBouncedValue", "creditEverUseValue",
+)
+
+
 def _yes() -> Column:
     return F.lit("yes")
 
@@ -81,6 +87,11 @@ def assemble_exposure(
             active.select("bid", F.col("creditActive").alias("active_flag")), "bid", "left"
         )
     joined = zero_fill_cheque_features(joined)
+    fills = dict(_CREDIT_FILLS)
+    for name in _CREDIT_VALUES:
+        # credit amounts read as decimals keep their cents
+        if isinstance(joined.schema[name].dataType, DecimalType):
+            fills[name] = MONEY
     return joined.select(
         "bid",
         "storename",
@@ -91,7 +102,7 @@ def assemble_exposure(
         _zero("creditTransactionLimit", MONEY),
         _zero("creditOverallLimit", MONEY),
         "creditProduct",
-        *[_zero(c, t) for c, t in _CREDIT_FILLS.items() if c not in (
+        *[_zero(c, t) for c, t in fills.items() if c not in (
             "creditTransactionLimit", "creditOverallLimit")],
         *CHEQUE_FEATURES,
         F.when(F.col("active_flag") == "yes", _yes()).otherwise(_no()).alias("creditActive"),

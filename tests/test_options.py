@@ -58,3 +58,5 @@ def test_decimal_amounts_flow_through_limits(spark, sf001):
     policy = replace(jobs.DAILY_POLICY, credit_amounts="decimal")
     limits = pipeline.limits(load_inputs(spark, sf001), policy)
     assert limits.count() == jobs.refresh_limits(spark, sf001).count()
+    assert dict(limits.dtypes)["creditEverUseValue"] == "decimal(18,2)"
+    assert dict(jobs.refresh_limits(spark, sf001).dtypes)["creditEverUseValue"] == "bigint"
