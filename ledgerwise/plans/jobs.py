@@ -305,7 +305,8 @@ def daily_trial_run(spark: SparkSession, root: str) -> DataFrame:
 # ---- comparison of two runs -----------------------------------------------------------
 
 def _pair(spark: SparkSession, root: str) -> review.RunPair:
-    return review.policy_version_runs(_inputs(spark, root), EARLIER_RUN_DATE, DAILY_POLICY)
+    work_root(spark)
+    return review.policy_version_runs(_inputs(spark, root), EARLIER_RUN_DATE, DAILY_POLICY, checkpoint=True)
 
 
 def policy_version_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -354,19 +355,22 @@ def change_reason_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def losing_cheque_recent_use(spark: SparkSession, root: str) -> DataFrame:
     i = _inputs(spark, root)
-    pair = review.policy_version_runs(i, EARLIER_RUN_DATE, DAILY_POLICY)
+    work_root(spark)
+    pair = review.policy_version_runs(i, EARLIER_RUN_DATE, DAILY_POLICY, checkpoint=True)
     return review.impact(pair, i, EARLIER_RUN_DATE, DAILY_POLICY)[0]
 
 
 def dual_product_use(spark: SparkSession, root: str) -> DataFrame:
     i = _inputs(spark, root)
-    pair = review.policy_version_runs(i, EARLIER_RUN_DATE, DAILY_POLICY)
+    work_root(spark)
+    pair = review.policy_version_runs(i, EARLIER_RUN_DATE, DAILY_POLICY, checkpoint=True)
     return review.impact(pair, i, EARLIER_RUN_DATE, DAILY_POLICY)[1]
 
 
 def impact_details(spark: SparkSession, root: str) -> DataFrame:
     i = _inputs(spark, root)
-    pair = review.policy_version_runs(i, EARLIER_RUN_DATE, DAILY_POLICY)
+    work_root(spark)
+    pair = review.policy_version_runs(i, EARLIER_RUN_DATE, DAILY_POLICY, checkpoint=True)
     return review.impact(pair, i, EARLIER_RUN_DATE, DAILY_POLICY)[2]
 
 
