@@ -37,6 +37,9 @@ EARLIER_RUN_DATE = date(2017, 10, 28)
 # The live daily policy: rule thresholds plus the invalid store and the internal buyer
 # account that are excluded from every run.
 DAILY_POLICY = Policy(excluded_bids=("ST-1000000007",), excluded_buyers=("CU-2000000011",))
+# Layout of the streaming jobs' state; a new value starts fresh checkpoints, since a stream
+# cannot resume from state written by a different aggregation.
+STREAM_STATE_LAYOUT = 1
 
 
 def _inputs(spark: SparkSession, root: str) -> Inputs:
@@ -384,15 +387,15 @@ def run_comparison_review(spark: SparkSession, root: str) -> DataFrame:
 # ---- streaming ------------------------------------------------------------------------
 
 def streaming_deliveries_due(spark: SparkSession, root: str) -> DataFrame:
-    out = job_folder(spark, "streaming_deliveries_due", root)
+    out = job_folder(spark, f"streaming_deliveries_due/state-{STREAM_STATE_LAYOUT}", root)
     return streams.streaming_deliveries_due(spark, _inputs(spark, root), root, out, RUN_DATE, DAILY_POLICY)
 
 
 def streaming_call_list(spark: SparkSession, root: str) -> DataFrame:
-    out = job_folder(spark, "streaming_call_list", root)
+    out = job_folder(spark, f"streaming_call_list/state-{STREAM_STATE_LAYOUT}", root)
     return streams.streaming_call_list(spark, _inputs(spark, root), root, out, RUN_DATE, DAILY_POLICY)
 
 
 def streaming_cheque_features(spark: SparkSession, root: str) -> DataFrame:
-    out = job_folder(spark, "streaming_cheque_features", root)
+    out = job_folder(spark, f"streaming_cheque_features/state-{STREAM_STATE_LAYOUT}", root)
     return streams.streaming_cheque_features(spark, _inputs(spark, root), root, out, DAILY_POLICY)
