@@ -34,8 +34,8 @@ CALL_COLUMNS = DELIVERY_COLUMNS + EXPOSURE_FROM_LIMITS + (
 
 NO_CALL = "Call Not Required"
 
+# zero-fill types of the ledger-based credit features, in output order
 _CREDIT_FILLS = {
-    "creditTransactionLimit": MONEY, "creditOverallLimit": MONEY,
     "currCreditBouncedCount": "bigint", "currCreditBouncedValue": "bigint",
     "currCreditOutsCount": "bigint", "currCreditOutsValue": "bigint",
     "creditEverBouncedCount": "bigint", "creditEverBouncedValue": "bigint",
@@ -102,8 +102,7 @@ def assemble_exposure(
         _zero("creditTransactionLimit", MONEY),
         _zero("creditOverallLimit", MONEY),
         "creditProduct",
-        *[_zero(c, t) for c, t in fills.items() if c not in (
-            "creditTransactionLimit", "creditOverallLimit")],
+        *[_zero(c, t) for c, t in fills.items()],
         *CHEQUE_FEATURES,
         F.when(F.col("active_flag") == "yes", _yes()).otherwise(_no()).alias("creditActive"),
     )
