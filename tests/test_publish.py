@@ -125,3 +125,17 @@ def test_catalog_tables_feed_the_pipeline(spark, small):
     spark.createDataFrame([("x",)], "businessid string").createOrReplaceTempView("thin_snapshot")
     with pytest.raises(MissingColumnsError):
         read_warehouse(spark, "businesses", table="thin_snapshot")
+
+
+def test_restart_after_a_stop_gives_the_same_reports(spark, small):
+    inputs = load_inputs(spark, small)
+    clean = tempfile.mkdtemp(prefix="clean-")
+    daily.daily_refresh(spark, inputs, clean, RUN, jobs.DAILY_POLICY)
+    stopped = tempfile.mkdtemp(prefix="stopped-")
+    # a run that stopped right after writing the limits snapshot
+    daily.publish_limits(spark, inputs, stopped, RUN, jobs.DAILY_POLICY)
+    daily.daily_refresh(spark, inputs, stopped, RUN, jobs.DAILY_POLICY)
+    for name in ("limits", "cheque_rejects") + daily.REPORTS:
+        assert _rows(read_partition(spark, f"{stopped}/{name}", RUN)) == _rows(
+            read_partition(spark, f"{clean}/{name}", RUN)
+        ), name
