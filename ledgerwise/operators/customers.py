@@ -28,6 +28,9 @@ SHIPPING = "SHIPPING"
 APPROX_RSD = 0.01
 # Largest reason-code table that is broadcast to the attempt scan.
 REASON_CODES_BROADCAST_ROWS = 100_000
+# Largest buyer-to-store map broadcast to line-level joins (two short strings a row,
+# well under 100 MB); above it the join shuffles and AQE splits a hot buyer's partition.
+BUYER_MAP_BROADCAST_ROWS = 1_000_000
 
 
 def exception_status(exceptions: DataFrame, blacklist: str = "BL", whitelist: str = "WL") -> DataFrame:
@@ -100,6 +103,8 @@ def qualifying_lines(
     buyer = buyers.select(F.col("customerid").alias("buyer_id"), "businessid").join(
         known, "businessid", "left_semi"
     )
+    # a line-level join on the buyer key: one buyer may hold a large share of all lines
+    buyer = broadcast_if_small(buyer, BUYER_MAP_BROADCAST_ROWS)
     catalog = listings.where(
         F.col("sp_id").isNotNull() & F.col("pin").isNotNull() & F.col("pvid").isNotNull()
     ).select("listing_id", "distributed")
