@@ -269,15 +269,25 @@ def customer_profile(directory: DataFrame, metrics: DataFrame) -> DataFrame:
 
 
 def exclude_test_accounts(
-    profile: DataFrame, names: tuple[str, ...] = ("Test", "Testing"), bids: tuple[str, ...] = ()
+    profile: DataFrame,
+    names: tuple[str, ...] = ("Test", "Testing"),
+    bids: tuple[str, ...] = (),
+    bid_table: DataFrame | None = None,
 ) -> DataFrame:
-    """Drop stores named exactly like a test store and listed invalid ids; NULL names stay."""
+    """Drop stores named exactly like a test store and listed invalid ids; NULL names stay.
+
+    Short id lists come as ``bids``; a long list kept as a table (column ``bid``) is
+    removed with an anti join instead.
+    """
     drop = F.lit(False)
     if names:
         drop = drop | F.coalesce(F.col("storename").isin(*names), F.lit(False))
     if bids:
         drop = drop | F.col("bid").isin(*bids)
-    return profile.where(~drop)
+    kept = profile.where(~drop)
+    if bid_table is not None:
+        kept = kept.join(bid_table.select("bid").distinct(), "bid", "left_anti")
+    return kept
 
 
 def customer_spine(profile: DataFrame) -> DataFrame:

@@ -131,3 +131,18 @@ def test_credit_terms_collapse_repeats_and_set_aside_conflicts(spark):
     assert [r["bid"] for r in credit.credit_conflicts(acc).collect()] == ["ST-3"]
     active = sorted(r["bid"] for r in credit.active_credit_customers(acc).collect())
     assert active == ["ST-1", "ST-2", "ST-3"]
+
+
+def test_store_exclusion(spark):
+    from ledgerwise.operators.customers import exclude_test_accounts
+
+    profile = spark.createDataFrame(
+        [("A", "Test"), ("B", "test"), ("C", " Test"), ("D", None), ("E", "Testing"),
+         ("F", "TEST STORE"), ("G", "Good"), ("H", "Testing ")],
+        "bid string, storename string",
+    )
+    kept = {r["bid"] for r in exclude_test_accounts(profile, bids=("G",)).collect()}
+    assert kept == {"B", "C", "D", "F", "H"}
+    ids = spark.createDataFrame([("B",), ("B",), ("Z",)], "bid string")
+    kept = {r["bid"] for r in exclude_test_accounts(profile, bid_table=ids).collect()}
+    assert kept == {"C", "D", "F", "G", "H"}
