@@ -34,10 +34,9 @@ def order_value_quantiles(profile: DataFrame, accuracy: int = PERCENTILE_ACCURAC
 
 
 def _share(num: str, den: str) -> F.Column:
-    return F.coalesce(
-        F.least(F.try_divide(F.col(num).cast("double"), F.col(den).cast("double")), F.lit(1.0)),
-        F.lit(0.0),
-    )
+    """num / den capped at 1; 0 when there is nothing to divide by."""
+    ratio = F.try_divide(F.col(num).cast("double"), F.col(den).cast("double"))
+    return F.least(F.coalesce(ratio, F.lit(0.0)), F.lit(1.0))
 
 
 def _scaled(c: str, full: float) -> F.Column:

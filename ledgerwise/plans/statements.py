@@ -547,3 +547,22 @@ WHERE amt <> '' AND (TRY_CAST(amt AS DECIMAL(18,2)) IS NULL OR (dt <> '' AND d I
 CREDIT_ACCOUNT_CONFLICTS = _with(
     "SELECT bid, count(*) AS variants FROM term_rows GROUP BY bid HAVING count(*) > 1"
 )
+
+# ---- store trust score -----------------------------------------------------------------
+
+STORE_TRUST_SCORE = _with("""SELECT *, CASE WHEN trust_score >= 80 THEN 'high'
+    WHEN trust_score >= 50 THEN 'medium' ELSE 'low' END AS trust_band
+FROM (SELECT *, round(100.0 - (reattempt_signal * 20 + return_signal * 10
+    + cheque_bounce_signal * 25 + credit_bounce_signal * 25 + cheque_replacement_signal * 5
+    + credit_repay_signal * 10 + open_bounce_signal * 5), 2) AS trust_score
+  FROM (SELECT l.bid, l.storename,
+      least(coalesce(l.reattempt_pct, 0.0), 1.0) AS reattempt_signal,
+      least(coalesce(p.return_pct, 0.0), 1.0) AS return_signal,
+      least(CASE WHEN l.totalChequesEver = 0 THEN 0.0
+                 ELSE CAST(l.everBouncedCount AS DOUBLE) / l.totalChequesEver END, 1.0) AS cheque_bounce_signal,
+      least(CASE WHEN l.creditEverUseCount = 0 THEN 0.0
+                 ELSE CAST(l.creditEverBouncedCount AS DOUBLE) / l.creditEverUseCount END, 1.0) AS credit_bounce_signal,
+      least(coalesce(l.avgRepayTime, 0.0) / 15.0, 1.0) AS cheque_replacement_signal,
+      least(coalesce(l.creditAvgRepayDays, 0.0) / 30.0, 1.0) AS credit_repay_signal,
+      CASE WHEN l.totalBouncedOutstanding > 0 THEN 1.0 ELSE 0.0 END AS open_bounce_signal
+    FROM limits l LEFT JOIN (SELECT DISTINCT bid, return_pct FROM profile_x) p ON p.bid = l.bid))""")

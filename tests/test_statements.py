@@ -54,6 +54,7 @@ PAIRS = {
     "delivery_stop_list": statements.DELIVERY_STOP_LIST,
     "support_view": statements.SUPPORT_VIEW,
     "cheque_tracker_rejects": statements.CHEQUE_TRACKER_REJECTS,
+    "store_trust_score": statements.STORE_TRUST_SCORE,
     "credit_account_conflicts": statements.CREDIT_ACCOUNT_CONFLICTS,
     "policy_version_snapshots": statements.POLICY_VERSION_SNAPSHOTS,
     "column_mismatch_counts": statements.COLUMN_MISMATCH_COUNTS,
