@@ -139,3 +139,15 @@ def test_restart_after_a_stop_gives_the_same_reports(spark, small):
         assert _rows(read_partition(spark, f"{stopped}/{name}", RUN)) == _rows(
             read_partition(spark, f"{clean}/{name}", RUN)
         ), name
+
+
+def test_command_line_daily_run(spark, small):
+    from ledgerwise.__main__ import main
+
+    out = tempfile.mkdtemp(prefix="cli-")
+    main(["daily", "--inputs", small, "--out", out, "--as-of", "2017-11-27",
+          "--exclude-store", "ST-1000000007", "--exclude-buyer", "CU-2000000011"])
+    assert _rows(read_partition(spark, f"{out}/limits", RUN).drop("as_of")) == _rows(
+        jobs.refresh_limits(spark, small))
+    main(["ingest", "cheque_ledger", "--path", f"{small}/cheque_ledger.parquet", "--out", out])
+    assert spark.read.parquet(f"{out}/cheque_ledger").count() == jobs.clean_cheque_ledger(spark, small).count()
