@@ -1,4 +1,5 @@
-"""Command line: ``spark-submit -m ledgerwise <command> ...`` or ``python -m ledgerwise``.
+"""Command line: ``python -m ledgerwise <command> ...``, or with ``spark-submit`` given this
+file and the package zipped in ``--py-files``.
 
 Commands:
 
