@@ -24,7 +24,7 @@ from ledgerwise.sources.tables import load_inputs, read_tracker
 
 
 def _parser() -> argparse.ArgumentParser:
-    p = argparse.ArgumentParser(prog="ledgerwise", description=__doc__.split("\n")[0])
+    p = argparse.ArgumentParser(prog="ledgerwise", description="Daily trade-credit and cheque-risk jobs.")
     sub = p.add_subparsers(dest="command", required=True)
     for name in ("daily", "trial", "review"):
         c = sub.add_parser(name)
