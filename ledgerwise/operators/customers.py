@@ -52,14 +52,15 @@ def exception_status(exceptions: DataFrame, blacklist: str = "BL", whitelist: st
 def customer_directory(
     businesses: DataFrame,
     exceptions: DataFrame,
-    addresses: DataFrame,
+    addresses: DataFrame | None,
     blacklist: str = "BL",
     whitelist: str = "WL",
 ) -> DataFrame:
     """One row per store and distinct shipping locality (NULL when it has none).
 
     Repeated business rows are copies and collapse; a store listed as ``BL`` at all is
-    ``BL``, else ``WL`` if whitelisted, else ``NONE``.
+    ``BL``, else ``WL`` if whitelisted, else ``NONE``. Without ``addresses`` the result
+    is one row per store with a NULL locality, for store-level uses.
     """
     stores = businesses.select(
         F.col("businessid").alias("bid"),
@@ -68,16 +69,19 @@ def customer_directory(
         "businesstype",
         "businesssubtype",
     ).distinct()
-    shipping = (
-        addresses.where(F.col("addresstype") == SHIPPING)
-        .select(F.col("addressentityid").alias("bid"), "addresslocality")
-        .distinct()
-    )
     status = exception_status(exceptions, blacklist, whitelist)
+    if addresses is None:
+        located = stores.withColumn("addresslocality", F.lit(None).cast("string"))
+    else:
+        shipping = (
+            addresses.where(F.col("addresstype") == SHIPPING)
+            .select(F.col("addressentityid").alias("bid"), "addresslocality")
+            .distinct()
+        )
+        located = stores.join(shipping, "bid", "left")
     # each side is already unique on its key, so the joined rows are distinct as built
     return (
-        stores.join(shipping, "bid", "left")
-        .join(status, "bid", "left")
+        located.join(status, "bid", "left")
         .withColumn("exceptions", F.coalesce(F.col("listed"), F.lit("NONE")))
         .select(*DIRECTORY_COLUMNS)
     )

@@ -262,7 +262,7 @@ def call_reason_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def store_trust_score(spark: SparkSession, root: str) -> DataFrame:
     i = _inputs(spark, root)
-    prof = pipeline.profile(i, DAILY_POLICY)
+    prof = pipeline.store_profile(i, DAILY_POLICY)
     return analytics.store_trust_score(pipeline.limits(i, DAILY_POLICY, prof), prof)
 
 

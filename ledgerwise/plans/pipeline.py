@@ -17,9 +17,10 @@ from ledgerwise.operators import cheques, credit, customers, policy as rules
 from ledgerwise.sources.tables import Inputs
 
 
-def directory(inputs: Inputs, policy: Policy = Policy()) -> DataFrame:
+def directory(inputs: Inputs, policy: Policy = Policy(), with_locality: bool = True) -> DataFrame:
     return customers.customer_directory(
-        inputs.businesses, inputs.cheque_exceptions, inputs.addresses,
+        inputs.businesses, inputs.cheque_exceptions,
+        inputs.addresses if with_locality else None,
         policy.blacklist, policy.whitelist,
     )
 
@@ -41,26 +42,42 @@ def facts(inputs: Inputs) -> DataFrame:
 
 
 def full_profile(
-    inputs: Inputs, policy: Policy = Policy(), order_metrics: DataFrame | None = None
+    inputs: Inputs,
+    policy: Policy = Policy(),
+    order_metrics: DataFrame | None = None,
+    with_locality: bool = True,
 ) -> DataFrame:
     """Directory joined with order metrics, before test stores are removed.
 
     ``order_metrics`` lets several runs over the same order history share one
-    computation of the metrics (the expensive part).
+    computation of the metrics (the expensive part). ``with_locality=False`` gives
+    one row per store (NULL locality), which is all the store-level limits need.
     """
     m = order_metrics if order_metrics is not None else metrics(inputs, known_only=False)
-    return customers.customer_profile(directory(inputs, policy), m)
+    return customers.customer_profile(directory(inputs, policy, with_locality), m)
 
 
 def profile(
-    inputs: Inputs, policy: Policy = Policy(), order_metrics: DataFrame | None = None
+    inputs: Inputs,
+    policy: Policy = Policy(),
+    order_metrics: DataFrame | None = None,
+    with_locality: bool = True,
 ) -> DataFrame:
     """Store profile without test stores and excluded ids."""
     return customers.exclude_test_accounts(
-        full_profile(inputs, policy, order_metrics), policy.test_store_names, policy.excluded_bids
+        full_profile(inputs, policy, order_metrics, with_locality),
+        policy.test_store_names,
+        policy.excluded_bids,
     )
 
 
+def store_profile(
+    inputs: Inputs, policy: Policy = Policy(), order_metrics: DataFrame | None = None
+) -> DataFrame:
+    """One profile row per store (no shipping localities), as the limits use it."""
+    return profile(inputs, policy, order_metrics, with_locality=False)
+
+
 def spine(inputs: Inputs, policy: Policy = Policy()) -> DataFrame:
     return customers.customer_spine(profile(inputs, policy))
 
@@ -86,9 +103,11 @@ def credit_features(inputs: Inputs, policy: Policy = Policy()) -> DataFrame:
     )
 
 
-def exposure(inputs: Inputs, policy: Policy = Policy(), store_profile: DataFrame | None = None) -> DataFrame:
-    """Assembled exposure table: one row per store, zero-filled."""
-    prof = store_profile if store_profile is not None else profile(inputs, policy)
+def exposure(inputs: Inputs, policy: Policy = Policy(), store_level: DataFrame | None = None) -> DataFrame:
+    """Assembled exposure table: one row per store, zero-filled.
+
+    ``store_level`` is a ready store profile (see :func:`store_profile`)."""
+    prof = store_level if store_level is not None else store_profile(inputs, policy)
     cheque = cheques.cheque_aggregates(cheque_ledger(inputs), policy.grandfather_cutoff)
     credit_side = credit.account_summary(inputs.credit_accounts).join(
         credit.credit_aggregates(credit_ledger(inputs, policy)), "bid", "full"
@@ -96,9 +115,9 @@ def exposure(inputs: Inputs, policy: Policy = Policy(), store_profile: DataFrame
     return rules.assemble_exposure(prof, cheque, credit_side)
 
 
-def limits(inputs: Inputs, policy: Policy = Policy(), store_profile: DataFrame | None = None) -> DataFrame:
+def limits(inputs: Inputs, policy: Policy = Policy(), store_level: DataFrame | None = None) -> DataFrame:
     """The daily limits table (36 columns, one row per store)."""
-    return rules.apply_policy(exposure(inputs, policy, store_profile), policy)
+    return rules.apply_policy(exposure(inputs, policy, store_level), policy)
 
 
 def deliveries(inputs: Inputs, as_of: date, policy: Policy = Policy()) -> DataFrame:

@@ -23,10 +23,12 @@ def test_limits_plan_is_native_and_scans_each_input_once(spark, sf001):
     plan = _plan(jobs.refresh_limits(spark, sf001))
     assert "PythonUDF" not in plan and "EvalPython" not in plan and "ArrowEvalPython" not in plan
     for table in (
-        "businesses", "addresses", "cheque_exceptions", "buyers", "listings", "order_items",
+        "businesses", "cheque_exceptions", "buyers", "listings", "order_items",
         "delivery_attempts", "reason_codes", "cheque_ledger", "credit_accounts", "credit_ledger",
     ):
         assert _scans(plan, table) == 1, table
+    # limits are per store; shipping localities are not needed
+    assert _scans(plan, "addresses") == 0
 
 
 def test_feature_plans_scan_their_ledger_once(spark, sf001):
