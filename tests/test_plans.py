@@ -40,3 +40,19 @@ def test_delivery_day_filter_reaches_the_scan(spark, sf001):
     plan = _plan(jobs.deliveries_due(spark, sf001))
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters") and "updated_promise_time" in line]
     assert pushed, plan
+
+
+def test_snapshot_read_prunes_to_one_date(spark):
+    import tempfile
+    from datetime import date
+
+    from ledgerwise.sources.sinks import publish_partition, read_snapshot
+
+    out = tempfile.mkdtemp(prefix="prune-")
+    rows = spark.createDataFrame([("A", 1)], "bid string, n int")
+    for day in (date(2017, 11, 26), date(2017, 11, 27)):
+        publish_partition(rows, f"{out}/support_view", day)
+    df = read_snapshot(spark, out, "support_view", date(2017, 11, 27))
+    plan = _plan(df)
+    assert any(line.startswith("PartitionFilters") and "as_of" in line for line in plan.splitlines())
+    assert df.count() == 1
