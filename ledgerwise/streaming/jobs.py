@@ -59,15 +59,19 @@ def streaming_call_list(
     as_of: date,
     policy: Policy = Policy(),
     max_files_per_trigger: int | None = None,
+    limits: DataFrame | None = None,
 ) -> DataFrame:
     """Call list raised as the day's order lines arrive, against fixed daily limits.
 
-    The limits are computed once and written, then each batch's updated delivery
-    totals are tested against them; the latest reason per delivery wins.
+    ``limits`` is the day's limits table, typically the published snapshot of the
+    daily run; without it the limits are computed from ``inputs`` once and written
+    under ``out``. Each batch's updated delivery totals are tested against them; the
+    latest reason per delivery wins.
     """
-    limits_path = f"{out}/limits"
-    write_table(pipeline.limits(inputs, policy), limits_path)
-    limits = spark.read.parquet(limits_path)
+    if limits is None:
+        limits_path = f"{out}/limits"
+        write_table(pipeline.limits(inputs, policy), limits_path)
+        limits = spark.read.parquet(limits_path)
 
     def reasons(updated: DataFrame) -> DataFrame:
         exposure = rules.delivery_exposure(limits, updated, policy)

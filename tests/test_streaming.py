@@ -67,3 +67,22 @@ def test_cheque_features_stream(spark):
     _same(got, pipeline.cheque_features(inputs, jobs.DAILY_POLICY))
     rejected = spark.read.parquet(f"{out}/rejects").count()
     assert rejected == cheques.cheque_rejects(inputs.cheque_ledger).count()
+
+
+def test_call_stream_uses_published_limits(spark):
+    from ledgerwise.plans import daily
+    from ledgerwise.sources.sinks import read_partition
+
+    root = data_dir("sf0.001")
+    inputs = load_inputs(spark, root)
+    reports = tempfile.mkdtemp(prefix="stream-reports-")
+    snapshot = daily.publish_limits(spark, inputs, reports, jobs.RUN_DATE, jobs.DAILY_POLICY).drop("as_of")
+    source = tempfile.mkdtemp(prefix="stream-src2-")
+    for i, part in enumerate(_split("order_items", 2)):
+        _arrive(source, "order_items", part, i)
+    calls = streams.streaming_call_list(
+        spark, inputs, source, tempfile.mkdtemp(prefix="stream-out2-"), jobs.RUN_DATE,
+        jobs.DAILY_POLICY, limits=snapshot,
+    )
+    _same(calls, jobs.call_list(spark, root))
+    assert read_partition(spark, f"{reports}/limits", jobs.RUN_DATE).count() == snapshot.count()
