@@ -151,3 +151,21 @@ def test_command_line_daily_run(spark, small):
         jobs.refresh_limits(spark, small))
     main(["ingest", "cheque_ledger", "--path", f"{small}/cheque_ledger.parquet", "--out", out])
     assert spark.read.parquet(f"{out}/cheque_ledger").count() == jobs.clean_cheque_ledger(spark, small).count()
+
+
+def test_csv_sink_round_trip(spark, small):
+    from ledgerwise.sources.sinks import write_table
+    from ledgerwise.sources.tables import table_path
+
+    folder = tempfile.mkdtemp(prefix="csv-sink-")
+    ledger = read_tracker(spark, table_path(small, "credit_ledger"), "credit_ledger")
+    write_table(ledger, f"{folder}/credit_ledger", fmt="csv")
+    back = read_tracker(spark, f"{folder}/credit_ledger", "credit_ledger", fmt="csv")
+
+    def cells(df):
+        # CSV keeps no difference between an empty cell and a missing one
+        return sorted(tuple("" if v is None else v for v in r) for r in df.collect())
+
+    assert cells(back) == cells(ledger)
+    write_table(ledger.limit(3), f"{folder}/credit_ledger", fmt="csv")
+    assert read_tracker(spark, f"{folder}/credit_ledger", "credit_ledger", fmt="csv").count() == 3
