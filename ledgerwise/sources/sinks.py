@@ -18,13 +18,15 @@ from pyspark.sql.types import StructType
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Create ``path`` if missing, else replace it.
 
-    CSV output carries a header and keeps cells exactly as they are (Spark's CSV writer
-    would otherwise trim padding, which changes ids that are matched as written).
+    CSV output carries a header, escapes quotes by doubling them as spreadsheets do, and
+    keeps cells exactly as they are (Spark's CSV writer would otherwise trim padding,
+    which changes ids that are matched as written).
     """
     w = df.write.mode("overwrite")
     if fmt == "csv":
         w = (
             w.option("header", True)
+            .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
         )

@@ -35,12 +35,23 @@ def table_path(root: str, name: str) -> str:
 _CHECKED: dict[tuple[str, str, str], frozenset[str]] = {}
 
 
+def _csv_reader(spark: SparkSession):
+    """Headered CSV exports of spreadsheets: every cell text, quotes escaped by doubling,
+    quoted cells may span lines."""
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("escape", '"')
+        .option("multiLine", True)
+    )
+
+
 def _present_columns(spark: SparkSession, path: str, fmt: str) -> frozenset[str]:
     """Column names stored at ``path``; looked up once per application and path."""
     key = (spark.sparkContext.applicationId, fmt, path)
     if key not in _CHECKED:
         if fmt == "csv":
-            df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+            df = _csv_reader(spark).csv(path)
         else:
             df = spark.read.format(fmt).load(path)
         _CHECKED[key] = frozenset(df.columns)
@@ -58,7 +69,7 @@ def _load(spark: SparkSession, path: str, name: str, required, fmt: str) -> Data
     if missing:
         raise MissingColumnsError(f"{name}: missing required column(s) {missing}")
     if fmt == "csv":
-        return conform(spark.read.option("header", True).option("inferSchema", False).csv(path), name)
+        return conform(_csv_reader(spark).csv(path), name)
     return spark.read.schema(INPUT_SCHEMAS[name]).format(fmt).load(path)
 
 

@@ -167,5 +167,12 @@ def test_csv_sink_round_trip(spark, small):
         return sorted(tuple("" if v is None else v for v in r) for r in df.collect())
 
     assert cells(back) == cells(ledger)
+    # awkward cells made up for the test: quotes, a line break, commas and padding
+    odd_rows = spark.createDataFrame(
+        [(' ST-1 ', '1,000', 'said "paid"', 'Yes', 'line one\nline two', '1', '', '')],
+        ledger.schema,
+    )
+    write_table(odd_rows, f"{folder}/odd", fmt="csv")
+    assert cells(read_tracker(spark, f"{folder}/odd", "credit_ledger", fmt="csv")) == cells(odd_rows)
     write_table(ledger.limit(3), f"{folder}/credit_ledger", fmt="csv")
     assert read_tracker(spark, f"{folder}/credit_ledger", "credit_ledger", fmt="csv").count() == 3
