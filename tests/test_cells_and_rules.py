@@ -146,3 +146,19 @@ def test_store_exclusion(spark):
     ids = spark.createDataFrame([("B",), ("B",), ("Z",)], "bid string")
     kept = {r["bid"] for r in exclude_test_accounts(profile, bid_table=ids).collect()}
     assert kept == {"C", "D", "F", "G", "H"}
+
+
+def test_first_cheque_flag_boundaries(spark):
+    from datetime import date as d
+
+    # made-up ledger rows: (store, date, fault flag)
+    rows = [
+        ("tie", d(2017, 1, 1), 0), ("tie", d(2017, 1, 1), 1), ("tie", d(2017, 2, 1), 0),
+        ("later", d(2017, 1, 1), 0), ("later", d(2017, 3, 1), 1),
+        ("undated", None, 1),
+        ("mixed", None, 1), ("mixed", d(2017, 5, 1), 0),
+        ("first", d(2016, 12, 31), 1), ("first", None, 0),
+    ]
+    ledger = spark.createDataFrame(rows, "bid string, date date, custBounce int")
+    got = {r["bid"]: r["bouncedFirstCheque"] for r in cheques.first_cheque_bounced(ledger).collect()}
+    assert got == {"tie": 1, "later": 0, "undated": 0, "mixed": 0, "first": 1}
