@@ -162,3 +162,39 @@ def test_first_cheque_flag_boundaries(spark):
     ledger = spark.createDataFrame(rows, "bid string, date date, custBounce int")
     got = {r["bid"]: r["bouncedFirstCheque"] for r in cheques.first_cheque_bounced(ledger).collect()}
     assert got == {"tie": 1, "later": 0, "undated": 0, "mixed": 0, "first": 1}
+
+
+def test_deliveries_due_edge_lines(spark):
+    from datetime import date, datetime
+
+    from ledgerwise.operators.customers import deliveries_due
+    from ledgerwise.sources.schemas import INPUT_SCHEMAS
+
+    day = datetime(2017, 11, 27, 9, 0)
+    other_day = datetime(2017, 11, 28, 0, 0)
+
+    def line(i, buyer, qty, cancelled, amount, promise):
+        return (f"OI-{i}", i, buyer, "LS-1", qty, cancelled, 0, 0,
+                None if amount is None else Decimal(amount), day, promise)
+
+    # made-up order lines and buyers for the test
+    items = spark.createDataFrame([
+        line(1, "CU-1", 4, 1, "100.00", day),        # 3/4 of 100
+        line(2, "CU-1", 0, 0, "50.00", day),         # zero quantity adds nothing
+        line(3, "CU-2", 2, 0, None, day),            # no amount adds nothing
+        line(4, "CU-3", 1, 0, "10.00", day),         # test buyer
+        line(5, "CU-4", 1, 0, "10.00", day),         # buyer with unknown test flag
+        line(6, "CU-1", 1, 0, "999.00", other_day),  # promised for the next day
+        line(7, "CU-5", 1, 0, "20.00", day),         # excluded buyer
+        line(8, "CU-6", 2, 0, "30.00", day),         # second phone of store ST-1
+    ], INPUT_SCHEMAS["order_items"])
+    buyers = spark.createDataFrame([
+        ("CU-1", "ST-1", "555-1", False), ("CU-2", "ST-2", None, False), ("CU-3", "ST-3", "555-3", True),
+        ("CU-4", "ST-4", "555-4", None), ("CU-5", "ST-5", "555-5", False), ("CU-6", "ST-1", "555-9", False),
+    ], INPUT_SCHEMAS["buyers"])
+    businesses = spark.createDataFrame(
+        [("ST-1", "One", None, None, None), ("ST-1", "One", None, None, None)], INPUT_SCHEMAS["businesses"]
+    )
+    got = {(r["bid"], r["storename"], r["phonenumber"]): r["order_value"]
+           for r in deliveries_due(items, buyers, businesses, date(2017, 11, 27), ("CU-5",)).collect()}
+    assert got == {("ST-1", "One", "555-1"): 75.0, ("ST-1", "One", "555-9"): 30.0, ("ST-2", None, None): None}
