@@ -30,7 +30,9 @@ def _rows(df):
     return sorted(tuple(str(v) for v in r) for r in df.collect())
 
 
-def test_limits_laws(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_limits_laws(spark, scale):
+    sf001 = data_dir(scale)
     limits = jobs.refresh_limits(spark, sf001).cache()
     assert limits.count() == limits.select("bid").distinct().count()
     assert limits.where((F.col("exceptions") == "BL") & (
