@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
+
 from ledgerwise.operators import compare
 from ledgerwise.plans import jobs, review
 from ledgerwise.sources.tables import load_inputs
+from tests.conftest import data_dir
 
 
-def test_run_compared_with_itself_has_no_changes(spark, sf001):
-    new = jobs.refresh_limits(spark, sf001).cache()
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_run_compared_with_itself_has_no_changes(spark, scale):
+    new = jobs.refresh_limits(spark, data_dir(scale)).cache()
     aligned = compare.align_snapshots(new, new)
     counts = compare.column_mismatch_counts(aligned).collect()
     assert len(counts) == 35 and all(r["mismatches"] == 0 for r in counts)
