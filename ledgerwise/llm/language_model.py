@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,9 +26,9 @@ from pyspark.sql import functions as F
 from ledgerwise.llm.common import WordHashes, cut_lineage, row_chunks, words_of
 
 #: Filter bits for each mark, and bits that a mark sets; all lie in one 64-bit cell.
-BITS_A_MARK, BITS_SET = 12, 4
+BITS_A_MARK, BITS_SET = 10, 4
 #: Largest part of the filter that workers hold at a time.
-MOST_BYTES = 192 << 20
+MOST_BYTES = 48 << 20
 #: N-grams that a range holds on average.
 RANGE_NGRAMS = 2_000_000
 #: Most words whose exact counts are broadcast; the counts of the others are joined.
@@ -94,13 +95,12 @@ class CountFilter:
     sizes: np.ndarray
 
     @classmethod
-    def of(cls, slices: list[tuple[int, bytes]], ranges: int) -> CountFilter:
-        starts, sizes = np.zeros(ranges, np.int64), np.zeros(ranges, np.int64)
-        cells, at = np.empty(sum(len(x) for _, x in slices) // 8, np.uint64), 0
+    def of(cls, slices: Iterator[tuple[int, bytes]], sizes: np.ndarray) -> CountFilter:
+        """Lay out slices as they come; ``sizes`` has the cells of each range, 0 for those left out."""
+        starts = np.cumsum(sizes) - sizes
+        cells = np.empty(int(sizes.sum()), np.uint64)
         for n, data in slices:
-            starts[n], sizes[n] = at, len(data) // 8
-            cells[at : at + sizes[n]] = np.frombuffer(data, np.uint64)
-            at += sizes[n]
+            cells[starts[n] : starts[n] + sizes[n]] = np.frombuffer(data, np.uint64)
         return cls(cells, starts, sizes)
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
@@ -189,7 +189,8 @@ def _sections(slices: DataFrame, ranges: int) -> Iterator[tuple[CountFilter, Cou
 
     def load(low: int, high: int, base: int) -> CountFilter:
         chosen = slices.where(F.col("part").between(base + low, base + high - 1))
-        return CountFilter.of([(part - base, bytes(cells)) for part, cells in chosen.toLocalIterator()], ranges)
+        cells = np.array([sizes.get(base + n, 0) // 8 if low <= n < high else 0 for n in range(ranges)])
+        return CountFilter.of(((part - base, cells) for part, cells in chosen.toLocalIterator()), cells)
 
     single, low = load(0, ranges, 0), 0
     while low < ranges:
@@ -259,7 +260,10 @@ def _base_scores(rows: DataFrame, counts: DataFrame, floor: float) -> DataFrame:
 
 
 def _model_scores(rows: DataFrame, section: tuple[CountFilter, CountFilter, int, int], floor: float) -> DataFrame:
-    """``row, part``: what the words whose pairs lie in this section add to each text's log10 probability."""
+    """``row, part``: what the words whose pairs lie in this section add to each text's log10 probability.
+
+    The result is written at once, so that the workers hold one section at a time.
+    """
     sent = rows.sparkSession.sparkContext.broadcast(section)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,7 +282,9 @@ def _model_scores(rows: DataFrame, section: tuple[CountFilter, CountFilter, int,
                 share = np.where((where >= low) & (where < high), np.log10(np.minimum(chance, 1.0)), 0.0)
                 yield pa.RecordBatch.from_arrays([batch["row"].slice(chunk.start, len(chunk)), pa.array(np.add.reduceat(share, starts))], ["row", "part"])
 
-    return rows.select("row", "text").mapInArrow(score, "row long, part double")
+    written = cut_lineage(rows.select("row", "text").mapInArrow(score, "row long, part double"))
+    sent.destroy()
+    return written
 
 
 def score_texts(docs: DataFrame, learn: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -298,9 +304,7 @@ def score_texts(docs: DataFrame, learn: DataFrame, doc_id: str = "doc_id", text:
     ranges = 1 + total // RANGE_NGRAMS
     slices = cut_lineage(filter_slices(learn, ranges))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").cast("binary").alias("text"))
-    parts = None
-    for section in _sections(slices, ranges):
-        part = _model_scores(rows, section, floor)
-        parts = part if parts is None else parts.union(part)
-    model = parts.groupBy("row").agg(F.sum("part").alias("score"))
-    return _base_scores(rows, counts, floor).join(model, "row").select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    base = _base_scores(rows, counts, floor)
+    parts = [_model_scores(rows, section, floor) for section in _sections(slices, ranges)]
+    model = reduce(DataFrame.union, parts).groupBy("row").agg(F.sum("part").alias("score"))
+    return base.join(model, "row").select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
