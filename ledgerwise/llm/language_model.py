@@ -28,7 +28,7 @@ from ledgerwise.llm.common import WordHashes, cut_lineage, row_chunks, words_of
 #: Filter bits for each mark, and bits that a mark sets; all lie in one 64-bit cell.
 BITS_A_MARK, BITS_SET = 10, 4
 #: Largest part of the filter that workers hold at a time.
-MOST_BYTES = 48 << 20
+MOST_BYTES = 64 << 20
 #: N-grams that a range holds on average.
 RANGE_NGRAMS = 2_000_000
 #: Most words whose exact counts are broadcast; the counts of the others are joined.
