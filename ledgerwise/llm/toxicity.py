@@ -29,7 +29,7 @@ BITS = 18
 #: Neutral subwords that every text has besides its own.
 NEUTRAL = 300
 #: Labelled texts of each class that the model learns from, at most.
-MOST_OF_A_CLASS = 3000
+MOST_OF_A_CLASS = 2000
 #: Subwords that get an embedding: those whose use differs most between the classes.
 VOCABULARY = 8000
 
@@ -77,18 +77,21 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, size: int
     weights = np.zeros(1 << BITS)
     if toxic.all() or not toxic.any():
         return ToxicityModel(weights, float(np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 0.5))))
-    used, share = np.concatenate([b[0] for b in bags]), np.concatenate([b[1] for b in bags])
-    row = np.repeat(np.arange(len(bags)), [len(b[0]) for b in bags])
     balance = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
-    texts = np.bincount(used, minlength=1 << BITS)
-    usual = np.sqrt(np.bincount(used, share * share, 1 << BITS) / np.maximum(texts, 1)).clip(1e-6)
-    apart = np.abs(np.bincount(used, (balance * np.where(toxic, 1, -1))[row] * share, 1 << BITS)) / usual
-    apart[texts < max(3, len(bags) // 400)] = 0
+    texts, square, lean = (np.zeros(1 << BITS) for _ in range(3))
+    for (used, share), weight in zip(bags, np.where(toxic, balance, -balance)):
+        texts[used] += 1
+        square[used] += share * share
+        lean[used] += weight * share
+    usual = np.sqrt(square / np.maximum(texts, 1)).clip(1e-6)
+    apart = np.where(texts < max(3, len(bags) // 400), 0, np.abs(lean) / usual)
     top = np.argsort(-apart, kind="stable")[:VOCABULARY]
-    number = np.full(1 << BITS, -1)
+    number = np.full(1 << BITS, -1, np.int32)
     number[top] = np.arange(len(top))
-    known = number[used] >= 0
-    used, share, row, usual = number[used[known]], share[known], row[known], usual[top]
+    kept = [number[used] >= 0 for used, _ in bags]
+    row = np.repeat(np.arange(len(bags), dtype=np.int32), [k.sum() for k in kept])
+    share = np.concatenate([b[1][k] for b, k in zip(bags, kept)])
+    used, usual = np.concatenate([number[b[0][k]] for b, k in zip(bags, kept)]), usual[top]
 
     embeddings, push, offset, drift = np.zeros((len(top), size)), np.zeros((len(top), size)), 0.0, 0.0
     layer = np.random.default_rng(1).normal(size=size)  # toxic minus clean: all that a softmax of two classes uses
