@@ -29,7 +29,7 @@ BITS = 18
 #: Neutral subwords that every text has besides its own.
 NEUTRAL = 300
 #: Labelled texts of each class that the model learns from, at most.
-MOST_OF_A_CLASS = 2000
+MOST_OF_A_CLASS = 1000
 #: Subwords that get an embedding: those whose use differs most between the classes.
 VOCABULARY = 8000
 
