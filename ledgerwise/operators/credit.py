@@ -206,12 +206,18 @@ def _ever() -> Column:
     return F.col("ever_bounced") == "Yes"
 
 
+def _total(amount: Column) -> Column:
+    """Sum of amounts. One beyond a bigint stays at the largest, so that a mistyped cell never
+    makes a store look free of debt."""
+    return F.coalesce(F.try_sum(amount), F.when(F.count(amount) > 0, F.lit(2**63 - 1)))
+
+
 def _count_sum(cond: Column | None, count_name: str, sum_name: str) -> list[Column]:
     if cond is None:
-        return [F.count(F.lit(1)).alias(count_name), F.sum("amount").alias(sum_name)]
+        return [F.count(F.lit(1)).alias(count_name), _total(F.col("amount")).alias(sum_name)]
     return [
         F.count_if(cond).alias(count_name),
-        F.sum(F.when(cond, F.col("amount"))).alias(sum_name),
+        _total(F.when(cond, F.col("amount"))).alias(sum_name),
     ]
 
 
@@ -258,13 +264,13 @@ def credit_aggregates(ledger: DataFrame) -> DataFrame:
 
     return ledger.groupBy("bid").agg(
         nz_count(_bounced(), "currCreditBouncedCount"),
-        F.sum(F.when(_bounced(), F.col("amount"))).alias("currCreditBouncedValue"),
+        _total(F.when(_bounced(), F.col("amount"))).alias("currCreditBouncedValue"),
         nz_count(_outstanding(), "currCreditOutsCount"),
-        F.sum(F.when(_outstanding(), F.col("amount"))).alias("currCreditOutsValue"),
+        _total(F.when(_outstanding(), F.col("amount"))).alias("currCreditOutsValue"),
         nz_count(_ever(), "creditEverBouncedCount"),
-        F.sum(F.when(_ever(), F.col("amount"))).alias("creditEverBouncedValue"),
+        _total(F.when(_ever(), F.col("amount"))).alias("creditEverBouncedValue"),
         F.count(F.lit(1)).alias("creditEverUseCount"),
-        F.sum("amount").alias("creditEverUseValue"),
+        _total(F.col("amount")).alias("creditEverUseValue"),
         F.avg("repayDays").alias("creditAvgRepayDays"),
         F.avg("repayAttempts").alias("creditAvgRepayAttempts"),
     )

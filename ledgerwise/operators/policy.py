@@ -209,14 +209,15 @@ def credit_limit(df: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Unused overall limit capped by the transaction limit.
 
     It is negative when outstanding credit exceeds the overall limit, unless the
-    policy floors it at zero.
+    policy floors it at zero. A limit too far below zero for a money amount is NULL.
     """
-    unused = F.col("creditOverallLimit") - F.col("currCreditOutsValue")
-    capped = F.least(unused.cast(MONEY), F.col("creditTransactionLimit"))
+    wide = "decimal(38,2)"
+    unused = F.col("creditOverallLimit").cast(wide) - F.col("currCreditOutsValue").cast(wide)
+    capped = F.least(unused, F.col("creditTransactionLimit"))
     if policy.floor_credit_limit:
         capped = F.greatest(capped, F.lit(0).cast(MONEY))
     limit = F.when(F.col("takeCredit") == "no", F.lit(0).cast(MONEY)).otherwise(capped)
-    return df.withColumn("credit_limit_today", limit.cast(MONEY))
+    return df.withColumn("credit_limit_today", limit.try_cast(MONEY))
 
 
 def apply_policy(exposure: DataFrame, policy: Policy = Policy()) -> DataFrame:

@@ -39,7 +39,7 @@ EARLIER_RUN_DATE = date(2017, 10, 28)
 DAILY_POLICY = Policy(excluded_bids=("ST-1000000007",), excluded_buyers=("CU-2000000011",))
 # Layout of the streaming jobs' state; a new value starts fresh checkpoints, since a stream
 # cannot resume from state written by a different aggregation.
-STREAM_STATE_LAYOUT = 1
+STREAM_STATE_LAYOUT = 2
 
 
 def _inputs(spark: SparkSession, root: str) -> Inputs:

@@ -1,8 +1,8 @@
 """Writing tables and dated report partitions, and reading them back.
 
-Reports are Parquet tables partitioned by ``as_of``. Publishing a date uses dynamic
-partition overwrite, so re-running (or restarting) a date replaces exactly that
-date's folder and never touches other dates. A failed write raises.
+Reports are Parquet tables partitioned by ``as_of``. Publishing a date overwrites exactly
+that date's folder, also when the new result has no rows, and never touches other dates.
+A failed write raises.
 """
 
 from __future__ import annotations
@@ -35,13 +35,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 def publish_partition(df: DataFrame, path: str, as_of: date) -> None:
     """Write ``df`` as the ``as_of`` partition of the table at ``path``, replacing only it."""
-    (
-        df.withColumn("as_of", F.lit(as_of))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("as_of")
-        .parquet(path)
-    )
+    df.drop("as_of").write.mode("overwrite").parquet(f"{path.rstrip('/')}/as_of={as_of.isoformat()}")
 
 
 def read_partition(spark: SparkSession, path: str, as_of: date) -> DataFrame:

@@ -1,7 +1,7 @@
 """Loading inputs with declared schemas.
 
 Parquet inputs are read with their declared schema (no schema inference on every
-run); required columns are checked against the stored files once per application,
+run); required columns are checked against the stored files on every read,
 so a missing column fails fast instead of silently turning into NULLs. Columns are
 matched by name and a projection prunes the scan.
 """
@@ -32,30 +32,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-_CHECKED: dict[tuple[str, str, str], frozenset[str]] = {}
-
-
 def _csv_reader(spark: SparkSession):
     """Headered CSV exports of spreadsheets: every cell text, quotes escaped by doubling,
-    quoted cells may span lines."""
+    quoted cells may span lines. Files whose header differs from the first one's are refused."""
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("enforceSchema", False)
     )
 
 
 def _present_columns(spark: SparkSession, path: str, fmt: str) -> frozenset[str]:
-    """Column names stored at ``path``; looked up once per application and path."""
-    key = (spark.sparkContext.applicationId, fmt, path)
-    if key not in _CHECKED:
-        if fmt == "csv":
-            df = _csv_reader(spark).csv(path)
-        else:
-            df = spark.read.format(fmt).load(path)
-        _CHECKED[key] = frozenset(df.columns)
-    return _CHECKED[key]
+    """Column names stored at ``path`` now."""
+    df = _csv_reader(spark).csv(path) if fmt == "csv" else spark.read.format(fmt).load(path)
+    return frozenset(df.columns)
 
 
 def _load(spark: SparkSession, path: str, name: str, required, fmt: str) -> DataFrame:
@@ -162,9 +154,9 @@ class Inputs:
             self._tables[name] = df
         return self._tables[name]
 
-    def check_all(self) -> "Inputs":
-        """Open every input now, so a missing table or column fails before any work."""
-        for name in TABLES:
+    def check(self, names: Iterable[str] = TABLES) -> "Inputs":
+        """Open these inputs now, so a missing table or column fails before any work."""
+        for name in names:
             getattr(self, name)
         return self
 

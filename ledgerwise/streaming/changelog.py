@@ -23,15 +23,14 @@ def stream_table(
 ) -> DataFrame:
     """Stream the Parquet files of input ``name`` arriving in ``folder``.
 
-    ``file_glob`` restricts which files of the folder belong to the table (by default
-    ``<name>.parquet`` plus any ``<name>-*.parquet`` parts).
+    ``file_glob`` says which entries of the folder belong to the table (by default
+    ``<name>.parquet`` plus any ``<name>-*.parquet``). Each may be one file or, as Spark
+    writes large tables, a folder of part files.
     """
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option(
-        "pathGlobFilter", file_glob or f"{name}{{.parquet,-*.parquet}}"
-    )
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/" + (file_glob or f"{name}{{.parquet,-*.parquet}}"))
 
 
 def changelog_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,8 +40,10 @@ def streaming_deliveries_due(
     """Promised value per (store, name, phone) for ``as_of`` as order lines arrive.
 
     Lines count by promise date, never by arrival, so late lines are kept. The state
-    holds one running sum per store and phone of the day.
+    holds one running sum per store and phone of the day. Every date has its own state
+    under ``out``.
     """
+    out = f"{out}/as_of={as_of.isoformat()}"
     agg = _deliveries_stream(spark, inputs, source, as_of, policy, max_files_per_trigger)
     log = f"{out}/changelog"
     run_available(
@@ -51,6 +54,17 @@ def streaming_deliveries_due(
     return latest(spark, log, DELIVERY_KEYS, schema)
 
 
+def _limits_of_the_day(spark: SparkSession, inputs: Inputs, path: str, policy: Policy) -> DataFrame:
+    """The limits at ``path``, computed and written if there are none yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+    write_table(pipeline.limits(inputs, policy), path)
+    return spark.read.parquet(path)
+
+
 def streaming_call_list(
     spark: SparkSession,
     inputs: Inputs,
@@ -64,14 +78,13 @@ def streaming_call_list(
     """Call list raised as the day's order lines arrive, against fixed daily limits.
 
     ``limits`` is the day's limits table, typically the published snapshot of the
-    daily run; without it the limits are computed from ``inputs`` once and written
-    under ``out``. Each batch's updated delivery totals are tested against them; the
-    latest reason per delivery wins.
+    daily run; without it the limits are computed from ``inputs`` once a date and written
+    under ``out``, where later runs for the date find them. Each batch's updated delivery
+    totals are tested against them; the latest reason per delivery wins.
     """
+    out = f"{out}/as_of={as_of.isoformat()}"
     if limits is None:
-        limits_path = f"{out}/limits"
-        write_table(pipeline.limits(inputs, policy), limits_path)
-        limits = spark.read.parquet(limits_path)
+        limits = _limits_of_the_day(spark, inputs, f"{out}/limits", policy)
 
     def reasons(updated: DataFrame) -> DataFrame:
         exposure = rules.delivery_exposure(limits, updated, policy)
@@ -133,7 +146,7 @@ def streaming_cheque_features(
         F.count("date").alias("totalChequesEver"),
         F.sum(amount).alias("value"),
         F.sum("repldays").alias("repl_sum"),
-        F.count(F.lit(1)).alias("rows"),
+        F.count("repldays").alias("repl_rows"),
         F.count_if(collected).alias("currOutsCount"),
         F.sum(F.when(collected, amount)).alias("outs_value"),
         F.count_if(open_bounce).alias("currBouncedCount"),
@@ -152,7 +165,7 @@ def streaming_cheque_features(
         "bid",
         "totalChequesEver",
         F.col("value").cast(MONEY).alias("totalChequesValue"),
-        (F.col("repl_sum") / F.col("rows")).alias("avgRepayTime"),
+        F.try_divide("repl_sum", "repl_rows").alias("avgRepayTime"),
         "currOutsCount",
         F.col("outs_value").cast(MONEY).alias("currOutsValue"),
         "currBouncedCount",
