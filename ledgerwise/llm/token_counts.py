@@ -61,7 +61,7 @@ class CountTree:
 
     def __init__(self, chars: np.ndarray, tokens: np.ndarray):
         self.leaves = 1 << max(0, len(chars) - 1).bit_length()
-        self.used = len(chars)
+        self.used = max(1, len(chars))
         self.chars, self.tokens = [0] * (2 * self.leaves), [0] * (2 * self.leaves)
         self.chars[self.leaves : self.leaves + len(chars)] = map(int, chars)
         self.tokens[self.leaves : self.leaves + len(tokens)] = map(int, tokens)
