@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 from dataclasses import dataclass, replace
 from datetime import date
@@ -67,26 +66,30 @@ class Policy:
         return replace(self, cheque_rule=rule)
 
 
+def ensure_checkpoints(spark: SparkSession, root: str) -> None:
+    """Let lineage cuts go to ``root`` if the session names no checkpoint folder."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{root.rstrip('/')}/checkpoints")
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for written tables, stream checkpoints and lineage cuts.
 
     Uses ``ledgerwise.output.root`` when set, else a folder under the session's
-    ``spark.checkpoint.dir``. Only a local-mode session without either gets a fresh
-    local folder, and it records it as the checkpoint dir so later calls agree.
+    ``spark.checkpoint.dir``. Only a session in local mode without either gets a fresh
+    local folder, which later calls find in ``ledgerwise.output.root``.
     """
     conf = spark.conf
     root = conf.get("ledgerwise.output.root", None)
-    if root:
-        return root.rstrip("/")
-    ckpt = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if ckpt:
-        return ckpt.rstrip("/") + "/ledgerwise"
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or ledgerwise.output.root) to a shared folder"
-        )
-    local = tempfile.mkdtemp(prefix="ledgerwise-")
-    spark.sparkContext.setCheckpointDir(os.path.join(local, "checkpoints"))
-    conf.set("ledgerwise.output.root", local)
-    return local
+    if not root:
+        named = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        if named:
+            root = named.rstrip("/") + "/ledgerwise"
+        elif spark.sparkContext.master.split("[")[0] == "local":
+            root = tempfile.mkdtemp(prefix="ledgerwise-")
+            conf.set("ledgerwise.output.root", root)
+        else:
+            raise RuntimeError("set spark.checkpoint.dir (or ledgerwise.output.root) to a shared folder")
+    ensure_checkpoints(spark, root)
+    return root.rstrip("/")

@@ -51,9 +51,11 @@ def money_text(c: Column) -> Column:
 
 
 def decimal_text(c: Column, dtype: str = MONEY) -> Column:
-    """Cell read as a signed decimal after removing commas; NULL if blank or unreadable."""
+    """Cell read as a signed decimal after removing commas; NULL if blank or unreadable.
+
+    An exponent, as in ``5E3``, makes a cell unreadable: trackers hold such text by mistake."""
     t = money_text(c)
-    return F.when(t == "", F.lit(None).cast(dtype)).otherwise(t.try_cast(dtype))
+    return F.when(t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"), t.try_cast(dtype))
 
 
 def parse_date_text(c: Column, formats: Sequence[str] = CHEQUE_DATE_FORMATS) -> Column:

@@ -33,66 +33,51 @@ def order_value_quantiles(profile: DataFrame, accuracy: int = PERCENTILE_ACCURAC
     )
 
 
-def _share(num: str, den: str) -> F.Column:
-    """num / den capped at 1; 0 when there is nothing to divide by."""
-    ratio = F.try_divide(F.col(num).cast("double"), F.col(den).cast("double"))
-    return F.least(F.coalesce(ratio, F.lit(0.0)), F.lit(1.0))
-
-
-def _scaled(c: str, full: float) -> F.Column:
-    return F.least(F.coalesce(F.col(c).cast("double"), F.lit(0.0)) / F.lit(full), F.lit(1.0))
-
-
-# Weights (points out of 100) of each risk signal in the trust score.
-TRUST_WEIGHTS = {
-    "reattempt": 20.0,
-    "returns": 10.0,
-    "cheque_bounces": 25.0,
-    "credit_bounces": 25.0,
-    "cheque_replacement": 5.0,
-    "credit_repay": 10.0,
-    "open_bounces": 5.0,
+# Risk signals of the trust score: the value from which each counts in full, and its points of 100.
+TRUST_SIGNALS = {
+    "reattempt_signal": (0.25, 10),
+    "return_signal": (0.25, 10),
+    "cheque_bounce_signal": (0.25, 25),
+    "credit_bounce_signal": (0.25, 20),
+    "cheque_replacement_signal": (15, 5),
+    "credit_repay_signal": (30, 10),
+    "open_bounce_signal": (1, 20),
 }
-# Days of replacement or repayment at which the slowness signal is full.
-SLOW_CHEQUE_DAYS = 15.0
-SLOW_CREDIT_DAYS = 30.0
 
 
 def store_trust_score(limits: DataFrame, profile: DataFrame) -> DataFrame:
     """A 0-100 trust score per store from delivery, repayment and bounce behaviour.
 
-    Each signal is a share in [0, 1] (capped) times its weight in ``TRUST_WEIGHTS``:
-    reattempted and returned shares of attempted lines, customer-fault cheque bounces
-    per cheque, bounced credit repayments per credit use, slowness of cheque
-    replacement and credit repayment, and any open bounce. The score is 100 minus
-    the penalties; ``trust_band`` is ``high`` (>= 80), ``medium`` (>= 50) or ``low``.
+    The signals are the reattempted and returned shares of attempted lines, the share of cheques
+    and of credit uses that bounced, the days to replace a bounced cheque and to repay credit,
+    and any open bounce. Each grows evenly to 1 at its value in ``TRUST_SIGNALS`` and costs its
+    points. ``trust_band`` is ``high`` (>= 80), ``medium`` (>= 50) or ``low``; a store
+    without orders, cheques or credit use has no score and is ``new``.
     """
     returns = profile.select("bid", "return_pct").distinct()
-    w = TRUST_WEIGHTS
-    signals = limits.join(returns, "bid", "left").select(
-        "bid",
-        "storename",
-        F.least(F.coalesce(F.col("reattempt_pct"), F.lit(0.0)), F.lit(1.0)).alias("reattempt_signal"),
-        F.least(F.coalesce(F.col("return_pct"), F.lit(0.0)), F.lit(1.0)).alias("return_signal"),
-        _share("everBouncedCount", "totalChequesEver").alias("cheque_bounce_signal"),
-        _share("creditEverBouncedCount", "creditEverUseCount").alias("credit_bounce_signal"),
-        _scaled("avgRepayTime", SLOW_CHEQUE_DAYS).alias("cheque_replacement_signal"),
-        _scaled("creditAvgRepayDays", SLOW_CREDIT_DAYS).alias("credit_repay_signal"),
-        (F.col("totalBouncedOutstanding") > 0).cast("double").alias("open_bounce_signal"),
-    )
-    penalty = (
-        F.col("reattempt_signal") * w["reattempt"]
-        + F.col("return_signal") * w["returns"]
-        + F.col("cheque_bounce_signal") * w["cheque_bounces"]
-        + F.col("credit_bounce_signal") * w["credit_bounces"]
-        + F.col("cheque_replacement_signal") * w["cheque_replacement"]
-        + F.col("credit_repay_signal") * w["credit_repay"]
-        + F.col("open_bounce_signal") * w["open_bounces"]
-    )
-    scored = signals.withColumn("trust_score", F.round(F.lit(100.0) - penalty, 2))
-    return scored.withColumn(
-        "trust_band",
-        F.when(F.col("trust_score") >= 80, F.lit("high"))
-        .when(F.col("trust_score") >= 50, F.lit("medium"))
-        .otherwise(F.lit("low")),
+    per = lambda total, count: F.try_divide(F.col(total).cast("double"), F.col(count).cast("double"))
+    measured = {
+        "reattempt_signal": F.col("reattempt_pct"),
+        "return_signal": F.col("return_pct"),
+        "cheque_bounce_signal": per("everBouncedCount", "totalChequesEver"),
+        "credit_bounce_signal": per("creditEverBouncedCount", "creditEverUseCount"),
+        # the average covers all cheques, those that never bounced with 0 days
+        "cheque_replacement_signal": F.col("avgRepayTime") * per("totalChequesEver", "everBouncedCount"),
+        "credit_repay_signal": F.col("creditAvgRepayDays"),
+        "open_bounce_signal": (F.col("totalBouncedOutstanding") > 0).cast("double"),
+    }
+    scaled = [
+        F.greatest(F.least(F.coalesce(value / F.lit(float(TRUST_SIGNALS[name][0])), F.lit(0.0)), F.lit(1.0)), F.lit(0.0)).alias(name)
+        for name, value in measured.items()
+    ]
+    history = F.col("order_dates") + F.col("totalChequesEver") + F.col("creditEverUseCount") > 0
+    signals = limits.join(returns, "bid", "left").select("bid", "storename", *scaled, history.alias("history"))
+    score = F.lit(100.0)
+    for name, (_, points) in TRUST_SIGNALS.items():
+        score = score - F.col(name) * F.lit(float(points))
+    scored = signals.withColumn("trust_score", F.when(F.col("history"), F.round(score, 2)))
+    band = (
+        F.when(~F.col("history"), "new").when(F.col("trust_score") >= 80, "high")
+        .when(F.col("trust_score") >= 50, "medium").otherwise("low")
     )
+    return scored.withColumn("trust_band", band).drop("history")

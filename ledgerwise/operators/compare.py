@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwise.config import Policy
 from ledgerwise.functions.rules import differs
 from ledgerwise.operators.cheques import recent_cheque_use
 from ledgerwise.operators.credit import recent_credit_collection
@@ -75,15 +76,14 @@ def whitelist_audit(snapshot: DataFrame, whitelist: str = "WL") -> DataFrame:
     )
 
 
-def add_risk_context(aligned: DataFrame, limits: DataFrame) -> DataFrame:
-    """Adds creditActive, reattempt_pct and total ever-bounced count from a full limits run."""
-    ctx = limits.select(
-        KEY,
-        "creditActive",
-        "reattempt_pct",
-        (F.col("everBouncedCount") + F.col("creditEverBouncedCount")).alias("totalEverBounced"),
+def add_risk_context(aligned: DataFrame) -> DataFrame:
+    """Adds the new run's creditActive, reattempt_pct and total ever-bounced count under plain names."""
+    return aligned.select(
+        "*",
+        F.col("creditActive_y").alias("creditActive"),
+        F.col("reattempt_pct_y").alias("reattempt_pct"),
+        (F.col("everBouncedCount_y") + F.col("creditEverBouncedCount_y")).alias("totalEverBounced"),
     )
-    return aligned.join(ctx, KEY, "left")
 
 
 def normalize_legacy_snapshot(legacy: DataFrame) -> DataFrame:
@@ -127,10 +127,6 @@ def _active() -> Column:
     return F.col("creditActive") == "yes"
 
 
-def _reattempt() -> Column:
-    return F.col("reattempt_pct") > 0.25
-
-
 def _explain(ctx: DataFrame, column: str, status: str, causes, extra=()) -> DataFrame:
     why = None
     for cond, label in causes:
@@ -144,19 +140,23 @@ def _explain(ctx: DataFrame, column: str, status: str, causes, extra=()) -> Data
     )
 
 
-def explain_cheque_changes_v0(ctx: DataFrame) -> DataFrame:
-    """Direction and first matching cause of each changed cheque decision (live rule)."""
+def _live_cheque_changes(ctx: DataFrame, policy: Policy, extra: tuple[str, ...] = ()) -> DataFrame:
     causes = (
         (_changed("exceptions"), "changeInBL/WL"),
         (_changed("currBouncedCount"), "BouncedChequeOutstanding"),
         (_changed("currCreditBouncedCount"), "BouncedCreditOutstanding"),
-        (_ever() > 5, "5+BouncesCreditCheque"),
-        (_ever() >= 3, "Too Many Cheque Bounces"),
+        (_ever() > policy.max_total_bounces, "5+BouncesCreditCheque"),
+        (_ever() >= policy.max_cheque_bounces, "Too Many Cheque Bounces"),
     )
-    return _explain(ctx, "takeCheque", "takeChequeStatus", causes)
+    return _explain(ctx, "takeCheque", "takeChequeStatus", causes, extra)
+
+
+def explain_cheque_changes_v0(ctx: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """Direction and first matching cause of each changed cheque decision (live rule)."""
+    return _live_cheque_changes(ctx, policy)
 
 
-def explain_cheque_changes_v1(ctx: DataFrame) -> DataFrame:
+def explain_cheque_changes_v1(ctx: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Direction and first matching cause of each changed cheque decision (rule v1)."""
     causes = (
         (_changed("exceptions"), "changeInBL/WL"),
@@ -164,14 +164,14 @@ def explain_cheque_changes_v1(ctx: DataFrame) -> DataFrame:
         (_changed("creditProduct"), "creditProductChange"),
         (_changed("currBouncedCount"), "BouncedChequeOutstanding"),
         (_changed("currCreditBouncedCount"), "BouncedCreditOutstanding"),
-        (_ever() > 5, "5+BouncesCreditCheque"),
-        (_reattempt(), "25pctReattempt"),
-        (_ever().isin(4, 5), "RelaxedAllowedBounces"),
+        (_ever() > policy.max_total_bounces, "5+BouncesCreditCheque"),
+        (F.col("reattempt_pct") > policy.max_reattempt_pct, "25pctReattempt"),
+        (_ever().between(policy.max_cheque_bounces + 1, policy.max_total_bounces), "RelaxedAllowedBounces"),
     )
     return _explain(ctx, "takeCheque", "takeChequeStatus", causes)
 
 
-def explain_credit_changes_all(ctx: DataFrame) -> DataFrame:
+def explain_credit_changes_all(ctx: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Changed credit decisions with their cause, inactive stores included."""
     causes = (
         (_changed("exceptions"), "changeInBL/WL"),
@@ -179,18 +179,15 @@ def explain_credit_changes_all(ctx: DataFrame) -> DataFrame:
         (_changed("creditProduct"), "creditProductChange"),
         (_changed("currBouncedCount"), "BouncedChequeOutstanding"),
         (_changed("currCreditBouncedCount"), "BouncedCreditOutstanding"),
-        (_ever() > 5, "5+BouncesCreditCheque"),
-        (_reattempt(), "25pctReattempt"),
+        (_ever() > policy.max_total_bounces, "5+BouncesCreditCheque"),
+        (F.col("reattempt_pct") > policy.max_reattempt_pct, "25pctReattempt"),
     )
     return _explain(ctx, "takeCredit", "takeCreditStatus", causes, ("takeCredit_x", "takeCredit_y"))
 
 
-def explain_credit_changes(ctx: DataFrame, include_inactive: bool = False) -> DataFrame:
+def explain_credit_changes(ctx: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Changed credit decisions with their cause, leaving out never-activated stores."""
-    all_changes = explain_credit_changes_all(ctx)
-    if include_inactive:
-        return all_changes
-    return all_changes.where(F.col("why_reason") != NOT_ACTIVATED)
+    return explain_credit_changes_all(ctx, policy).where(F.col("why_reason") != NOT_ACTIVATED)
 
 
 def change_reason_counts(changes: DataFrame) -> DataFrame:
@@ -202,6 +199,19 @@ def change_reason_counts(changes: DataFrame) -> DataFrame:
     )
 
 
+def decision_changes(ctx: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """One row per store and changed cheque or credit decision: old value, new value and cause."""
+    cheque = _live_cheque_changes(ctx, policy, ("takeCheque_x", "takeCheque_y"))
+    rows = [
+        changes.select(
+            KEY, F.lit(name).alias("decision"), F.col(f"{name}_x").alias("old_value"),
+            F.col(f"{name}_y").alias("new_value"), "why_reason",
+        )
+        for name, changes in (("takeCheque", cheque), ("takeCredit", explain_credit_changes(ctx, policy)))
+    ]
+    return rows[0].union(rows[1])
+
+
 def stores_with_reason(changes: DataFrame, reason: str) -> DataFrame:
     return changes.where(F.col("why_reason") == reason).select(KEY).distinct()
 

@@ -13,8 +13,6 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.operators.joins import broadcast_if_small
-
 DIRECTORY_COLUMNS = (
     "bid", "storename", "exceptions", "onboard_date", "businesstype", "businesssubtype",
     "addresslocality",
@@ -24,13 +22,6 @@ METRIC_COLUMNS = (
     "return_orderitems", "attempted_orderitems", "fmcg_sales",
 )
 SHIPPING = "SHIPPING"
-# Relative standard deviation of the approximate distinct counts.
-APPROX_RSD = 0.01
-# Largest reason-code table that is broadcast to the attempt scan.
-REASON_CODES_BROADCAST_ROWS = 100_000
-# Largest buyer-to-store map broadcast to line-level joins (two short strings a row,
-# well under 100 MB); above it the join shuffles and AQE splits a hot buyer's partition.
-BUYER_MAP_BROADCAST_ROWS = 1_000_000
 
 
 def exception_status(exceptions: DataFrame, blacklist: str = "BL", whitelist: str = "WL") -> DataFrame:
@@ -107,8 +98,6 @@ def qualifying_lines(
     buyer = buyers.select(F.col("customerid").alias("buyer_id"), "businessid").join(
         known, "businessid", "left_semi"
     )
-    # a line-level join on the buyer key: one buyer may hold a large share of all lines
-    buyer = broadcast_if_small(buyer, BUYER_MAP_BROADCAST_ROWS)
     catalog = listings.where(
         F.col("sp_id").isNotNull() & F.col("pin").isNotNull() & F.col("pvid").isNotNull()
     ).select("listing_id", "distributed")
@@ -126,8 +115,7 @@ def qualifying_lines(
 
 
 def _attempts_with_reasons(attempts: DataFrame, reason_codes: DataFrame) -> DataFrame:
-    # the code table is a small fixed list; a most-used code would skew a shuffled join
-    codes = broadcast_if_small(reason_codes.select("reason_code", "isfillrate"), REASON_CODES_BROADCAST_ROWS)
+    codes = reason_codes.select("reason_code", "isfillrate")
     return attempts.select(
         "orderitem_id", "reattempt_quantity", "return_quantity", "reason_code"
     ).join(codes, "reason_code", "left")
@@ -179,11 +167,11 @@ def order_metrics(
     and net value of distributed goods.
 
     Same numbers as aggregating :func:`order_item_facts` (a line with k attempt rows
-    counts k times in the values), computed without materialising that fan-out and
-    combining rows at each step before the next join key (line, then buyer-day-listing,
-    then buyer-day), so no hot buyer or listing concentrates in one join task. With
-    ``approximate`` the active order days use a HyperLogLog++ sketch (about 1%
-    relative error) instead of an exact distinct count. ``known_only=False`` keeps
+    counts k times in the values), computed without materialising that fan-out: the
+    catalog is looked up line by line, and lines are combined per buyer and day before
+    the buyer lookup, so a hot buyer reaches that join as few rows. With
+    ``approximate`` the active order days come from a HyperLogLog sketch instead of an
+    exact distinct count. ``known_only=False`` keeps
     buyers of stores missing from ``businesses`` (for callers that join the result to
     the store directory, which drops them anyway) and saves a scan of ``businesses``.
     """
@@ -200,29 +188,21 @@ def order_metrics(
         _per_unit_value(net).alias("net_value"),
     ).join(per_line, F.col("order_item_id") == F.col("orderitem_id"), "left")
     weight = F.coalesce(F.col("attempt_rows"), F.lit(1))
-    # lines of one buyer, day and listing are combined before the catalog lookup, so a
-    # listing carrying a large share of all lines reaches that join as few rows
-    by_listing = lines.groupBy("buyer_id", "order_date", "listing_id").agg(
+    value = F.col("net_value") * weight
+    by_buyer_day = lines.join(catalog, "listing_id").groupBy("buyer_id", "order_date").agg(
         F.max(F.col("net_units") > 0).alias("active"),
-        F.sum(F.col("net_value") * weight).alias("value"),
+        F.sum(value).alias("value"),
+        F.sum(F.when(F.col("distributed") == F.lit(True), value)).alias("fmcg"),
         F.sum("reattempt_rows").alias("reattempts"),
         F.sum("return_rows").alias("returns"),
         F.count("attempt_rows").alias("attempted"),
     )
-    by_buyer_day = by_listing.join(catalog, "listing_id").groupBy("buyer_id", "order_date").agg(
-        F.max("active").alias("active"),
-        F.sum("value").alias("value"),
-        F.sum(F.when(F.col("distributed") == F.lit(True), F.col("value"))).alias("fmcg"),
-        F.sum("reattempts").alias("reattempts"),
-        F.sum("returns").alias("returns"),
-        F.sum("attempted").alias("attempted"),
-    )
     buyer = buyers.select(F.col("customerid").alias("buyer_id"), "businessid")
     if known_only:
         buyer = buyer.join(known, "businessid", "left_semi")
     active_day = F.when(F.col("active"), F.col("order_date"))
     if approximate:
-        days = F.approx_count_distinct(active_day, APPROX_RSD)
+        days = F.hll_sketch_estimate(F.hll_sketch_agg(F.unix_date(active_day)))
     else:
         days = F.count_distinct(active_day)
     return (
@@ -320,24 +300,38 @@ def promised_on(order_items: DataFrame, as_of: date) -> DataFrame:
     return order_items.where((t >= start) & (t < end))
 
 
-def delivery_lines(
-    order_items: DataFrame, buyers: DataFrame, businesses: DataFrame, excluded_buyers: tuple[str, ...] = ()
+def value_per_buyer(
+    lines: DataFrame, excluded_buyers: tuple[str, ...] = (), by: tuple[str, ...] = ("buyer_id",), **more: Column
 ) -> DataFrame:
-    """Lines (or per-buyer sums carrying ``line_value``) of real, non-test buyers, with
-    store, store name, phone and value after cancellations."""
-    lines = order_items
+    """Value of the lines after cancellations per buyer, and the aggregates in ``more``."""
     if excluded_buyers:
         lines = lines.where(~F.col("buyer_id").isin(*excluded_buyers))
-    buyer = buyers.where(F.col("istestcustomer") == F.lit(False)).select(
+    value = _per_unit_value(F.col("quantity") - F.col("cancelled_units"))
+    return lines.groupBy(*by).agg(F.sum(value).alias("order_value"), *[c.alias(name) for name, c in more.items()])
+
+
+def real_buyers(buyers: DataFrame) -> DataFrame:
+    """Store and phone of each real, non-test buyer."""
+    return buyers.where(F.col("istestcustomer") == F.lit(False)).select(
         F.col("customerid").alias("buyer_id"), F.col("businessid").alias("bid"), "phonenumber"
     )
+
+
+def buyer_stores(buyers: DataFrame, businesses: DataFrame) -> DataFrame:
+    """:func:`real_buyers` with the store's name."""
     names = businesses.select(
         F.col("businessid").alias("bid"), F.col("displayname").alias("storename")
     ).distinct()
-    if "line_value" not in lines.columns:
-        value = _per_unit_value(F.col("quantity") - F.col("cancelled_units"))
-        lines = lines.select("buyer_id", value.alias("line_value"))
-    return lines.select("buyer_id", "line_value").join(buyer, "buyer_id").join(names, "bid", "left")
+    return real_buyers(buyers).join(names, "bid", "left")
+
+
+def value_per_store(per_buyer: DataFrame, buyers: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Sums per buyer added up per (store, store name, phone)."""
+    return (
+        per_buyer.join(buyer_stores(buyers, businesses), "buyer_id")
+        .groupBy("bid", "storename", "phonenumber")
+        .agg(F.sum("order_value").alias("order_value"))
+    )
 
 
 def deliveries_due(
@@ -353,13 +347,41 @@ def deliveries_due(
     one store and phone), so a buyer holding most of the day's lines never skews the
     join; the per-buyer sums are then added up per store and phone.
     """
-    lines = promised_on(order_items, as_of)
-    if excluded_buyers:
-        lines = lines.where(~F.col("buyer_id").isin(*excluded_buyers))
-    value = _per_unit_value(F.col("quantity") - F.col("cancelled_units"))
-    per_buyer = lines.groupBy("buyer_id").agg(F.sum(value).alias("line_value"))
-    return (
-        delivery_lines(per_buyer, buyers, businesses)
-        .groupBy("bid", "storename", "phonenumber")
-        .agg(F.sum("line_value").alias("order_value"))
+    per_buyer = value_per_buyer(promised_on(order_items, as_of), excluded_buyers)
+    return value_per_store(per_buyer, buyers, businesses)
+
+
+def _promised_before(order_items: DataFrame, before: date) -> DataFrame:
+    """Lines promised for a date before ``before``, with that date as ``as_of``."""
+    time = F.col("updated_promise_time")
+    return order_items.where(time < F.lit(before.isoformat()).cast("timestamp_ntz")).withColumn("as_of", F.to_date(time))
+
+
+def delivered_orders(order_items: DataFrame, buyers: DataFrame, before: date, excluded_buyers: tuple[str, ...] = ()) -> DataFrame:
+    """``as_of, order_id, bid, phonenumber`` of the orders in :func:`past_deliveries`."""
+    lines = _promised_before(order_items, before).where(~F.col("buyer_id").isin(*excluded_buyers))
+    return lines.select("as_of", "order_id", "buyer_id").distinct().join(real_buyers(buyers), "buyer_id").select("as_of", "order_id", "bid", "phonenumber").distinct()
+
+
+def past_deliveries(
+    order_items: DataFrame,
+    buyers: DataFrame,
+    businesses: DataFrame,
+    attempts: DataFrame,
+    before: date,
+    excluded_buyers: tuple[str, ...] = (),
+) -> DataFrame:
+    """:func:`deliveries_due` for every promised date before ``before`` at once, and how it went.
+
+    Adds ``as_of``, ``delivered_value`` (net of cancellations and returns; NULL if no line has
+    one) and ``reattempted_lines``.
+    """
+    again = attempts.where(F.col("reattempt_quantity") > 0).select(F.col("orderitem_id").alias("order_item_id"), F.lit(1).alias("again")).distinct()
+    lines = _promised_before(order_items, before).join(again, "order_item_id", "left")
+    per_buyer = value_per_buyer(
+        lines, excluded_buyers, ("as_of", "buyer_id"),
+        delivered_value=F.sum(_per_unit_value(_net_units())), reattempted_lines=F.count("again"),
+    )
+    return per_buyer.join(buyer_stores(buyers, businesses), "buyer_id").groupBy("as_of", "bid", "storename", "phonenumber").agg(
+        *[F.sum(c).alias(c) for c in ("order_value", "delivered_value", "reattempted_lines")]
     )

@@ -244,14 +244,17 @@ def refresh_limits(
     return apply_policy(assemble_exposure(profile, cheque, credit, active), policy)
 
 
-def delivery_exposure(limits: DataFrame, deliveries: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def delivery_exposure(
+    limits: DataFrame, deliveries: DataFrame, policy: Policy = Policy(), keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Today's deliveries with the store's limits and which limits the value reaches.
 
-    A delivery without a limits row keeps NULL limits and all flags false.
+    A delivery without a limits row keeps NULL limits and all flags false. ``keep`` names
+    further columns of ``deliveries`` to carry along.
     """
     p = policy
     lim = limits.select("bid", *[c for c in EXPOSURE_FROM_LIMITS])
-    joined = deliveries.select(*DELIVERY_COLUMNS).join(lim, "bid", "left")
+    joined = deliveries.select(*DELIVERY_COLUMNS, *keep).join(lim, "bid", "left")
     value = F.col("order_value")
     if p.combined_limit == "credit_twice":
         combined = F.lit(2) * F.col("credit_limit_today")
@@ -266,6 +269,7 @@ def delivery_exposure(limits: DataFrame, deliveries: DataFrame, policy: Policy =
     cheques = F.col("totalChequesEver")
     return joined.select(
         *DELIVERY_COLUMNS,
+        *keep,
         *EXPOSURE_FROM_LIMITS,
         flag(
             (cheques >= p.cheque_user_min_cheques)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwise.config import Policy, work_root
 from ledgerwise.operators import (
     analytics,
+    backtest,
     cheques,
     compare,
     credit,
@@ -25,8 +26,8 @@ from ledgerwise.operators import (
     policy as rules,
     reports,
 )
-from ledgerwise.plans import daily, ingest, pipeline, review
-from ledgerwise.sources.sinks import read_snapshot
+from ledgerwise.plans import daily, history, ingest, pipeline, review
+from ledgerwise.sources.sinks import read_snapshot, write_table
 from ledgerwise.sources.tables import Inputs, load_inputs, read_tracker, table_path
 from ledgerwise.streaming import jobs as streams
 
@@ -34,12 +35,14 @@ from ledgerwise.streaming import jobs as streams
 RUN_DATE = date(2017, 11, 27)
 # Date the older comparison run is replayed at; also the start of the recent-use window.
 EARLIER_RUN_DATE = date(2017, 10, 28)
+# Earlier dates whose limits are published for comparison.
+PAST_DATES = (date(2017, 6, 30), date(2017, 8, 31))
 # The live daily policy: rule thresholds plus the invalid store and the internal buyer
 # account that are excluded from every run.
 DAILY_POLICY = Policy(excluded_bids=("ST-1000000007",), excluded_buyers=("CU-2000000011",))
 # Layout of the streaming jobs' state; a new value starts fresh checkpoints, since a stream
 # cannot resume from state written by a different aggregation.
-STREAM_STATE_LAYOUT = 2
+STREAM_STATE_LAYOUT = 3
 
 
 def _inputs(spark: SparkSession, root: str) -> Inputs:
@@ -276,12 +279,13 @@ def supply_chain_view(spark: SparkSession, root: str) -> DataFrame:
     return reports.supply_chain_view(refresh_limits(spark, root), DAILY_POLICY)
 
 
-def _publish(spark: SparkSession, root: str, out: str, as_of: date) -> DataFrame:
+def _publish(spark: SparkSession, root: str, out: str, *dates: date) -> DataFrame:
+    """Publish today's limits and, for each date, the reports on them; the last date's counts."""
     i = _inputs(spark, root)
-    limits = daily.publish_limits(spark, i, out, as_of, DAILY_POLICY).drop("as_of")
-    return daily.publish_reports(
-        spark, limits, pipeline.deliveries(i, as_of, DAILY_POLICY), out, as_of, DAILY_POLICY
-    )
+    limits = daily.publish_limits(spark, i, out, RUN_DATE, DAILY_POLICY).drop("as_of")
+    for as_of in dates:
+        written = daily.publish_reports(spark, limits, pipeline.deliveries(i, as_of, DAILY_POLICY), out, as_of, DAILY_POLICY)
+    return written
 
 
 def publish_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -290,8 +294,7 @@ def publish_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_read(spark: SparkSession, root: str) -> DataFrame:
     out = f"{job_folder(spark, 'snapshot_read', root)}/{uuid.uuid4().hex}"
-    for as_of in (RUN_DATE, RUN_DATE - timedelta(days=1)):
-        _publish(spark, root, out, as_of)
+    _publish(spark, root, out, RUN_DATE - timedelta(days=1), RUN_DATE)
     return read_snapshot(spark, out, "support_view", RUN_DATE)
 
 
@@ -336,7 +339,8 @@ def customer_side_by_side(spark: SparkSession, root: str) -> DataFrame:
 
 
 def whitelist_audit(spark: SparkSession, root: str) -> DataFrame:
-    return compare.whitelist_audit(_pair(spark, root).new, DAILY_POLICY.whitelist)
+    new = pipeline.limits(_inputs(spark, root), DAILY_POLICY.with_rule("v1"))
+    return compare.whitelist_audit(new, DAILY_POLICY.whitelist)
 
 
 def explain_cheque_changes_v0(spark: SparkSession, root: str) -> DataFrame:
@@ -384,6 +388,57 @@ def run_comparison_review(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# ---- published dates and past records ----------------------------------------------------
+
+def _history(spark: SparkSession, root: str, job: str) -> str:
+    """A new folder with the limits of today and of the earlier dates."""
+    out = f"{job_folder(spark, job, root)}/{uuid.uuid4().hex}"
+    history.publish_history(_inputs(spark, root), out, RUN_DATE, PAST_DATES, DAILY_POLICY)
+    return out
+
+
+def limits_dump_by_date(spark: SparkSession, root: str) -> DataFrame:
+    return history.limits_dump_by_date(spark, _history(spark, root, "limits_dump_by_date"), PAST_DATES[1], DAILY_POLICY)
+
+
+def compare_published_dates(spark: SparkSession, root: str) -> DataFrame:
+    out = _history(spark, root, "compare_published_dates")
+    return history.compare_published_dates(spark, out, PAST_DATES[0], RUN_DATE, f"{out}/comparison", DAILY_POLICY)
+
+
+def portfolio_risk_by_date(spark: SparkSession, root: str) -> DataFrame:
+    return history.portfolio_risk_by_date(spark.read.parquet(f"{_history(spark, root, 'portfolio_risk_by_date')}/limits"))
+
+
+def cheque_rule_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Every store's cheque dates with the rule's decision; writes the totals beside them."""
+    i, out = _inputs(spark, root), job_folder(spark, "cheque_rule_backtest", root)
+    typed = credit.credit_ledger_typed(i.credit_ledger, DAILY_POLICY.credit_amounts)
+    days = backtest.cheque_rule_backtest(pipeline.spine(i, DAILY_POLICY), pipeline.cheque_ledger(i), typed, i.cheque_exceptions, DAILY_POLICY)
+    write_table(days, f"{out}/days")
+    days = spark.read.parquet(f"{out}/days")
+    write_table(backtest.backtest_totals(days), f"{out}/totals")
+    return days
+
+
+def unlinked_payments(spark: SparkSession, root: str) -> DataFrame:
+    i = _inputs(spark, root)
+    return backtest.unlinked_payments(
+        i.businesses, pipeline.cheque_ledger(i), pipeline.credit_ledger(i, DAILY_POLICY), pipeline.limits(i, DAILY_POLICY)
+    )
+
+
+def call_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Past call lists with their outcomes; writes the totals per reason beside them."""
+    i, out = _inputs(spark, root), job_folder(spark, "call_outcomes", root)
+    deliveries, orders = pipeline.past_deliveries(i, RUN_DATE, DAILY_POLICY)
+    calls = backtest.calls_per_delivery(i.call_followups, orders)
+    write_table(backtest.call_outcomes(pipeline.limits(i, DAILY_POLICY), deliveries, calls, DAILY_POLICY), f"{out}/outcomes")
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    write_table(backtest.outcome_totals(outcomes), f"{out}/totals")
+    return outcomes
+
+
 # ---- streaming ------------------------------------------------------------------------
 
 def streaming_deliveries_due(spark: SparkSession, root: str) -> DataFrame:

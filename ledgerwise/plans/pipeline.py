@@ -126,6 +126,13 @@ def deliveries(inputs: Inputs, as_of: date, policy: Policy = Policy()) -> DataFr
     )
 
 
+def past_deliveries(inputs: Inputs, before: date, policy: Policy = Policy()) -> tuple[DataFrame, DataFrame]:
+    """Deliveries of every date before ``before``, and the orders in each."""
+    i = inputs
+    days = customers.past_deliveries(i.order_items, i.buyers, i.businesses, i.delivery_attempts, before, policy.excluded_buyers)
+    return days, customers.delivered_orders(i.order_items, i.buyers, before, policy.excluded_buyers)
+
+
 def calls(limits_df: DataFrame, deliveries_df: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return rules.call_list(rules.delivery_exposure(limits_df, deliveries_df, policy))
 

@@ -550,19 +550,42 @@ CREDIT_ACCOUNT_CONFLICTS = _with(
 
 # ---- store trust score -----------------------------------------------------------------
 
-STORE_TRUST_SCORE = _with("""SELECT *, CASE WHEN trust_score >= 80 THEN 'high'
-    WHEN trust_score >= 50 THEN 'medium' ELSE 'low' END AS trust_band
-FROM (SELECT *, round(100.0 - (reattempt_signal * 20 + return_signal * 10
-    + cheque_bounce_signal * 25 + credit_bounce_signal * 25 + cheque_replacement_signal * 5
-    + credit_repay_signal * 10 + open_bounce_signal * 5), 2) AS trust_score
+STORE_TRUST_SCORE = _with("""SELECT * EXCLUDE (history, score),
+  CASE WHEN history THEN round(score, 2) END AS trust_score,
+  CASE WHEN NOT history THEN 'new' WHEN round(score, 2) >= 80 THEN 'high' WHEN round(score, 2) >= 50 THEN 'medium' ELSE 'low' END AS trust_band
+FROM (SELECT *, 100.0 - reattempt_signal * 10 - return_signal * 10 - cheque_bounce_signal * 25 - credit_bounce_signal * 20
+    - cheque_replacement_signal * 5 - credit_repay_signal * 10 - open_bounce_signal * 20 AS score
   FROM (SELECT l.bid, l.storename,
-      least(coalesce(l.reattempt_pct, 0.0), 1.0) AS reattempt_signal,
-      least(coalesce(p.return_pct, 0.0), 1.0) AS return_signal,
-      least(CASE WHEN l.totalChequesEver = 0 THEN 0.0
-                 ELSE CAST(l.everBouncedCount AS DOUBLE) / l.totalChequesEver END, 1.0) AS cheque_bounce_signal,
-      least(CASE WHEN l.creditEverUseCount = 0 THEN 0.0
-                 ELSE CAST(l.creditEverBouncedCount AS DOUBLE) / l.creditEverUseCount END, 1.0) AS credit_bounce_signal,
-      least(coalesce(l.avgRepayTime, 0.0) / 15.0, 1.0) AS cheque_replacement_signal,
-      least(coalesce(l.creditAvgRepayDays, 0.0) / 30.0, 1.0) AS credit_repay_signal,
-      CASE WHEN l.totalBouncedOutstanding > 0 THEN 1.0 ELSE 0.0 END AS open_bounce_signal
-    FROM limits l LEFT JOIN (SELECT DISTINCT bid, return_pct FROM profile_x) p ON p.bid = l.bid))""")
+      greatest(least(coalesce(l.reattempt_pct / 0.25, 0.0), 1.0), 0.0) AS reattempt_signal,
+      greatest(least(coalesce(p.return_pct / 0.25, 0.0), 1.0), 0.0) AS return_signal,
+      least(coalesce(l.everBouncedCount / nullif(l.totalChequesEver, 0) / 0.25, 0.0), 1.0) AS cheque_bounce_signal,
+      least(coalesce(l.creditEverBouncedCount / nullif(l.creditEverUseCount, 0) / 0.25, 0.0), 1.0) AS credit_bounce_signal,
+      least(coalesce(l.avgRepayTime * (l.totalChequesEver / nullif(l.everBouncedCount, 0)) / 15.0, 0.0), 1.0) AS cheque_replacement_signal,
+      least(coalesce(l.creditAvgRepayDays / 30.0, 0.0), 1.0) AS credit_repay_signal,
+      CASE WHEN l.totalBouncedOutstanding > 0 THEN 1.0 ELSE 0.0 END AS open_bounce_signal,
+      l.order_dates + l.totalChequesEver + l.creditEverUseCount > 0 AS history
+    FROM limits l LEFT JOIN (SELECT DISTINCT bid, return_pct FROM profile_x) p ON p.bid = l.bid)))""")
+UNLINKED_PAYMENTS = _with("""SELECT u.ledger, u.bid, u.payments, u.amount, u.open_bounces, m.suggested_bid, l.deliver,
+  coalesce(u.open_bounces > 0 AND l.deliver = 'yes', FALSE) AS missed_hold
+FROM (SELECT 'cheque' AS ledger, bid, count(*) AS payments, CAST(sum(amount) AS DECIMAL(38,2)) AS amount,
+    count(*) FILTER (finalstatus = 'Bounced' AND custBounce = 1) AS open_bounces FROM chq GROUP BY bid
+  UNION ALL SELECT 'credit', bid, count(*), CAST(sum(amount) AS DECIMAL(38,2)), count(*) FILTER (status = 'Bounced')
+  FROM crd_clean GROUP BY bid) u
+LEFT JOIN (SELECT lower(trim(businessid, ' ')) AS loose, min(businessid) AS suggested_bid
+  FROM businesses GROUP BY 1 HAVING count(DISTINCT businessid) = 1) m ON m.loose = lower(trim(u.bid, ' '))
+LEFT JOIN limits l ON l.bid = m.suggested_bid
+WHERE NOT EXISTS (SELECT 1 FROM businesses b WHERE b.businessid = u.bid)""")
+CHEQUE_RULE_BACKTEST = _with("""SELECT *, CASE WHEN exceptions = 'WL' THEN 'yes'
+    WHEN exceptions = 'BL' OR prior_cheque_bounces >= 3 OR prior_cheque_bounces + prior_credit_bounces > 5 THEN 'no'
+    ELSE 'yes' END AS takeCheque
+FROM (SELECT d.*,
+    (SELECT count(*) FROM chq c WHERE c.bid = d.bid AND c.custBounce = 1 AND c.date < d.date) AS prior_cheque_bounces,
+    (SELECT count(*) FROM credit_ledger c WHERE c.cust_id = d.bid AND c.ever_bounced = 'Yes'
+      AND CAST(coalesce(try_strptime(c.cheque_collected_date, '%Y-%m-%d'), try_strptime(c.cheque_collected_date, '%m/%d/%Y')) AS DATE) < d.date
+    ) AS prior_credit_bounces,
+    coalesce((SELECT min(list_name) FROM cheque_exceptions e WHERE e.businessid = d.bid AND e.list_name IN ('BL', 'WL')
+      AND e.added_at < CAST(d.date AS TIMESTAMP)), 'NONE') AS exceptions
+  FROM (SELECT bid, date, count(*) AS cheques, CAST(sum(amount) AS DECIMAL(38,2)) AS cheque_value,
+      count(*) FILTER (custBounce = 1) AS bounced,
+      CAST(coalesce(sum(amount) FILTER (custBounce = 1), 0) AS DECIMAL(38,2)) AS bounced_value
+    FROM chq WHERE date IS NOT NULL AND bid IN (SELECT bid FROM spine) GROUP BY ALL) d)""")

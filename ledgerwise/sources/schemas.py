@@ -58,6 +58,9 @@ INPUT_SCHEMAS: dict[str, StructType] = {
         ("reattempt_quantity", L), ("return_quantity", L), ("reason_code", S),
     ),
     "reason_codes": _schema(("reason_code", S), ("reason_text", S), ("isfillrate", B)),
+    "call_followups": _schema(
+        ("followup_id", L), ("order_id", L), ("called_at", TS), ("cd_name", S), ("cust_response", S),
+    ),
     "store_visits": _schema(("store_id", S), ("attempt_date", D), ("cheque", M)),
     "cheque_ledger": _strings(
         "sl_no", "cheque_date", "businessid", "store_name", "amount", "cheque_no",

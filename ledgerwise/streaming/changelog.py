@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +33,12 @@ def stream_table(
     return reader.parquet(f"{folder.rstrip('/')}/" + (file_glob or f"{name}{{.parquet,-*.parquet}}"))
 
 
-def changelog_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+def changelog_writer(path: str):
     """foreachBatch function writing each batch's rows as partition ``batch_id=N``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch) if transform else batch
         (
-            rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+            batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH)

@@ -9,25 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise.config import MONEY, Policy
-from ledgerwise.operators import cheques, customers, policy as rules
+from ledgerwise.operators import cheques, customers
 from ledgerwise.plans import pipeline
 from ledgerwise.sources.sinks import write_table
 from ledgerwise.sources.tables import Inputs
 from ledgerwise.streaming.changelog import changelog_writer, latest, run_available, stream_table
 
-DELIVERY_KEYS = ("bid", "storename", "phonenumber")
-
-
-def _deliveries_stream(
-    spark: SparkSession, inputs: Inputs, source: str, as_of: date, policy: Policy,
-    max_files_per_trigger: int | None,
-) -> DataFrame:
-    lines = stream_table(spark, source, "order_items", max_files_per_trigger=max_files_per_trigger)
-    promised = customers.promised_on(lines, as_of)
-    joined = customers.delivery_lines(promised, inputs.buyers, inputs.businesses, policy.excluded_buyers)
-    return joined.groupBy(*DELIVERY_KEYS).agg(F.sum("line_value").alias("order_value"))
-
-
 def streaming_deliveries_due(
     spark: SparkSession,
     inputs: Inputs,
@@ -39,19 +26,20 @@ def streaming_deliveries_due(
 ) -> DataFrame:
     """Promised value per (store, name, phone) for ``as_of`` as order lines arrive.
 
-    Lines count by promise date, never by arrival, so late lines are kept. The state
-    holds one running sum per store and phone of the day. Every date has its own state
-    under ``out``.
+    Lines count by promise date, never by arrival, so late lines are kept. The state holds one
+    running sum per buyer of the day, so a busy buyer's lines are added up where they are read;
+    stores and phones are looked up afterwards. Every date has its own state under ``out``.
     """
     out = f"{out}/as_of={as_of.isoformat()}"
-    agg = _deliveries_stream(spark, inputs, source, as_of, policy, max_files_per_trigger)
+    lines = stream_table(spark, source, "order_items", max_files_per_trigger=max_files_per_trigger)
+    running = customers.value_per_buyer(customers.promised_on(lines, as_of), policy.excluded_buyers)
     log = f"{out}/changelog"
     run_available(
-        agg.writeStream.outputMode("update").foreachBatch(changelog_writer(log)),
+        running.writeStream.outputMode("update").foreachBatch(changelog_writer(log)),
         f"{out}/checkpoint",
     )
-    schema = agg.schema
-    return latest(spark, log, DELIVERY_KEYS, schema)
+    per_buyer = latest(spark, log, ("buyer_id",), running.schema)
+    return customers.value_per_store(per_buyer, inputs.buyers, inputs.businesses)
 
 
 def _limits_of_the_day(spark: SparkSession, inputs: Inputs, path: str, policy: Policy) -> DataFrame:
@@ -79,36 +67,12 @@ def streaming_call_list(
 
     ``limits`` is the day's limits table, typically the published snapshot of the
     daily run; without it the limits are computed from ``inputs`` once a date and written
-    under ``out``, where later runs for the date find them. Each batch's updated delivery
-    totals are tested against them; the latest reason per delivery wins.
+    under ``out``, where later runs for the date find them.
     """
-    out = f"{out}/as_of={as_of.isoformat()}"
     if limits is None:
-        limits = _limits_of_the_day(spark, inputs, f"{out}/limits", policy)
-
-    def reasons(updated: DataFrame) -> DataFrame:
-        exposure = rules.delivery_exposure(limits, updated, policy)
-        return rules.call_reason(exposure).select(
-            *rules.DELIVERY_COLUMNS, *rules.EXPOSURE_FROM_LIMITS, "callReason"
-        )
-
-    agg = _deliveries_stream(spark, inputs, source, as_of, policy, max_files_per_trigger)
-    log = f"{out}/changelog"
-    run_available(
-        agg.writeStream.outputMode("update").foreachBatch(changelog_writer(log, reasons)),
-        f"{out}/checkpoint",
-    )
-    empty = reasons(spark.createDataFrame([], agg.schema))
-    current = latest(spark, log, DELIVERY_KEYS, empty.schema)
-    return current.where(F.col("callReason") != rules.NO_CALL).select(
-        *rules.DELIVERY_COLUMNS,
-        *rules.EXPOSURE_FROM_LIMITS,
-        F.lit("yes").alias("callRequired"),
-        "callReason",
-        F.lit("").alias("cdName"),
-        F.lit("").alias("calledTimestamp"),
-        F.lit("").alias("custResponse"),
-    )
+        limits = _limits_of_the_day(spark, inputs, f"{out}/as_of={as_of.isoformat()}/limits", policy)
+    due = streaming_deliveries_due(spark, inputs, source, out, as_of, policy, max_files_per_trigger)
+    return pipeline.calls(limits, due, policy)
 
 
 def streaming_cheque_features(

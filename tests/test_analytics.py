@@ -70,4 +70,4 @@ def test_trust_score_bounds(spark, scale):
     held = scores.join(jobs.delivery_stop_list(spark, sf001), "bid", "left_semi")
     assert held.where(F.col("trust_score") > 95).count() == 0
     bands = {r["trust_band"] for r in scores.select("trust_band").distinct().collect()}
-    assert bands <= {"high", "medium", "low"}
+    assert bands == {"high", "medium", "low", "new"}

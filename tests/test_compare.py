@@ -18,7 +18,7 @@ def test_run_compared_with_itself_has_no_changes(spark, scale):
     aligned = compare.align_snapshots(new, new)
     counts = compare.column_mismatch_counts(aligned).collect()
     assert len(counts) == 35 and all(r["mismatches"] == 0 for r in counts)
-    ctx = compare.add_risk_context(aligned, new)
+    ctx = compare.add_risk_context(aligned)
     assert compare.explain_cheque_changes_v0(ctx).count() == 0
     assert compare.explain_cheque_changes_v1(ctx).count() == 0
     assert compare.explain_credit_changes_all(ctx).count() == 0

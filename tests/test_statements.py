@@ -74,6 +74,8 @@ PAIRS = {
     "daily_trial_run": statements.DAILY_TRIAL_RUN,
     "snapshot_read": statements.SNAPSHOT_READ,
     "publish_reports": statements.PUBLISH_REPORTS,
+    "unlinked_payments": statements.UNLINKED_PAYMENTS,
+    "cheque_rule_backtest": statements.CHEQUE_RULE_BACKTEST,
     "streaming_deliveries_due": statements.STREAMING_DELIVERIES_DUE,
     "streaming_call_list": statements.STREAMING_CALL_LIST,
     "streaming_cheque_features": statements.STREAMING_CHEQUE_FEATURES,
