@@ -3,7 +3,8 @@
 A text is cut into chunks of lines where a hash rolling over two lines hits a fixed value, so
 that inserting or removing lines elsewhere leaves the cuts inside a passage in place. Chunks
 of two lines or more that occur again anywhere are found by grouping on their bytes; the
-first occurrence stays and the others go. Everything runs as DataFrame expressions.
+first occurrence stays and the others go. So do long lines, which a chunk may hold together
+with lines of its own. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -11,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.llm.common import whole_row
+from ledgerwise.llm.common import WORD_PATTERN, whole_row
 
 #: Lines that a chunk has on average.
 MEAN_LINES = 3
+#: A line of so many words is a passage by itself.
+LONG_LINE_WORDS = 50
 
 
 def _with_chunks(rows: DataFrame, text: Column) -> DataFrame:
@@ -27,22 +30,42 @@ def _with_chunks(rows: DataFrame, text: Column) -> DataFrame:
     return starts.withColumn("chunks", F.transform("starts", chunk)).drop("lines", "hashes", "count", "starts")
 
 
+def _slot(chunk: Column, line: Column | int) -> Column:
+    """Number of a chunk's line; the chunk itself counts as line -1."""
+    return chunk.cast("long") * (1 << 31) + line + 1
+
+
+def _passages(chunk: Column, n: Column) -> Column:
+    """What may go from a text: the chunk if it has several lines, and each of its long lines."""
+    lines = F.transform(F.split(chunk, "\n", -1), lambda line, m: F.struct(_slot(n, m).alias("slot"), line.alias("passage")))
+    # so many words take twice as many characters less one, which is quicker to see
+    long = lambda x: (F.length(x["passage"]) >= 2 * LONG_LINE_WORDS - 1) & (F.regexp_count(x["passage"], F.lit(WORD_PATTERN)) >= LONG_LINE_WORDS)
+    whole = F.array(F.struct(_slot(n, -1).alias("slot"), chunk.alias("passage")))
+    return F.concat(F.filter(whole, lambda x: F.contains(x["passage"], F.lit("\n"))), F.filter(lines, long))
+
+
 def without_repeated_chunks(docs: DataFrame, text: str = "text", removed: str = "removed_chunks") -> DataFrame:
-    """``docs`` with repeated multi-line chunks cut from ``text``, and their number in ``removed``.
+    """``docs`` with repeated passages cut from ``text``, and their number in ``removed``.
 
-    The first occurrence is the one that comes first in the input. All rows stay; a text of
+    A passage is a chunk of several lines, or one line of ``LONG_LINE_WORDS`` words or more. The
+    first occurrence is the one that comes first in the input. All rows stay; a text of
     nothing but repeats becomes empty, and a null text stays null. Repeated rows are repeats
     like any other. A column named as ``removed`` is replaced.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("id"), whole_row(docs))
     chunked = _with_chunks(rows, F.col("row")[text])
-    placed = chunked.select("id", F.posexplode_outer("chunks").alias("n", "chunk")).withColumn("place", F.monotonically_increasing_id()).where(F.contains("chunk", F.lit("\n")))
-    name = lambda: F.struct(F.xxhash64("chunk").alias("a"), F.xxhash64(F.lit(1), "chunk").alias("b"), F.length("chunk").alias("length")).alias("name")
-    repeated = placed.groupBy("chunk").agg(F.count("*").alias("times"), F.min("place").alias("first")).where("times > 1").select(name(), "first")
-    again = placed.select("id", "n", "place", name()).join(repeated, "name").where(F.col("place") > F.col("first"))
-    gone = again.groupBy("id").agg(F.collect_set("n").alias("gone"))
+    exploded = chunked.select("id", F.posexplode("chunks").alias("n", "chunk")).select("id", F.inline(_passages(F.col("chunk"), F.col("n"))))
+    placed = exploded.withColumn("place", F.monotonically_increasing_id())
+    name = lambda: F.struct(F.xxhash64("passage").alias("a"), F.xxhash64(F.lit(1), "passage").alias("b"), F.length("passage").alias("length")).alias("name")
+    repeated = placed.groupBy("passage").agg(F.count("*").alias("times"), F.min("place").alias("first")).where("times > 1").select(name(), "first")
+    again = placed.select("id", "slot", "place", name()).join(repeated, "name").where(F.col("place") > F.col("first"))
+    gone = again.groupBy("id").agg(F.collect_set("slot").alias("gone"))
     joined = chunked.join(gone, "id", "left")
-    kept = F.array_join(F.filter("chunks", lambda chunk, n: ~F.array_contains("gone", n)), "\n")
-    new = {text: F.when(F.col("gone").isNull(), F.col("row")[text]).otherwise(kept), removed: F.coalesce(F.size("gone"), F.lit(0))}
+    is_gone = lambda n, m: F.array_contains("gone", _slot(n, m))
+    left = lambda chunk, n: F.when(is_gone(n, -1), F.array().cast("array<string>")).otherwise(F.filter(F.split(chunk, "\n", -1), lambda line, m: ~is_gone(n, m)))
+    kept = F.array_join(F.flatten(F.transform("chunks", left)), "\n")
+    # a line that goes with its chunk doesn't count again
+    cuts = F.size(F.filter("gone", lambda slot: (F.pmod(slot, F.lit(1 << 31)) == 0) | ~F.array_contains("gone", slot - F.pmod(slot, F.lit(1 << 31)))))
+    new = {text: F.when(F.col("gone").isNull(), F.col("row")[text]).otherwise(kept), removed: F.when(F.col("gone").isNull(), 0).otherwise(cuts)}
     names = [*[c for c in docs.columns if c != removed], removed]
     return joined.select(*[new.get(c, F.col("row")[c] if c != removed else None).alias(c) for c in names])

@@ -158,6 +158,14 @@ def test_repeated_passages_go_once(spark, docs, none):
     assert line_chunks.without_repeated_chunks(none).count() == 0
 
 
+def test_repeated_long_line_goes_from_among_other_lines(spark):
+    long = " ".join(f"word{n}" for n in range(50))
+    texts = [f"a\n\n{long}\nb\n", f"c\n{long}\n\nd", long, f"{long} more\n{long}\n{long}", f"{long[:-7]}\ne", f"{long[:-7]}\nf", ""]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
+    found = [(r.text, r.removed_chunks) for r in line_chunks.without_repeated_chunks(made).orderBy("doc_id").collect()]
+    assert found == [(texts[0], 0), ("c\n\nd", 1), ("", 1), (f"{long} more", 2), (texts[4], 0), (texts[5], 0), ("", 0)]
+
+
 def test_toxicity_knows_unseen_misspellings(spark):
     rng = random.Random(2)  # "grubble" stands for an insult
     text = lambda bad: " ".join(rng.choices(["plain", "words", "of", "every", "day", "talk", "again"], k=40) + (["grubble" + rng.choice(["", "s", "r"])] * 2 if bad else []))
