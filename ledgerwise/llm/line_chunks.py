@@ -61,7 +61,8 @@ def without_repeated_chunks(docs: DataFrame, text: str = "text", removed: str =
     repeated = placed.groupBy("passage").agg(F.count("*").alias("times"), F.min("place").alias("first")).where("times > 1").select(name(), "first")
     again = placed.select("id", "slot", "place", name()).join(repeated, "name").where(F.col("place") > F.col("first"))
     gone = again.groupBy("id").agg(F.collect_set("slot").alias("gone"))
-    joined = chunked.join(gone, "id", "left")
+    # texts are cut into chunks again here, so that they aren't shuffled twice over
+    joined = _with_chunks(rows.join(gone, "id", "left"), F.col("row")[text])
     is_gone = lambda n, m: F.array_contains("gone", _slot(n, m))
     left = lambda chunk, n: F.when(is_gone(n, -1), F.array().cast("array<string>")).otherwise(F.filter(F.split(chunk, "\n", -1), lambda line, m: ~is_gone(n, m)))
     kept = F.array_join(F.flatten(F.transform("chunks", left)), "\n")
