@@ -57,9 +57,9 @@ def without_repeated_chunks(docs: DataFrame, text: str = "text", removed: str =
     # the outer forms keep Spark from testing for empty arrays first, which splits each text again and again
     exploded = chunked.select("id", F.posexplode_outer("chunks").alias("n", "chunk")).select("id", F.inline_outer(_passages(F.col("chunk"), F.col("n"))))
     placed = exploded.withColumn("place", F.monotonically_increasing_id()).where("passage IS NOT NULL")
-    name = lambda: F.struct(F.xxhash64("passage").alias("a"), F.xxhash64(F.lit(1), "passage").alias("b"), F.length("passage").alias("length")).alias("name")
-    repeated = placed.groupBy("passage").agg(F.count("*").alias("times"), F.min("place").alias("first")).where("times > 1").select(name(), "first")
-    again = placed.select("id", "slot", "place", name()).join(repeated, "name").where(F.col("place") > F.col("first"))
+    name = [F.xxhash64("passage").alias("a"), F.xxhash64(F.lit(1), "passage").alias("b")]
+    repeated = placed.groupBy("passage").agg(F.count("*").alias("times"), F.min("place").alias("first")).where("times > 1").select(*name, "first")
+    again = placed.select("id", "slot", "place", *name).join(repeated, ["a", "b"]).where(F.col("place") > F.col("first"))
     gone = again.groupBy("id").agg(F.collect_set("slot").alias("gone"))
     # texts are cut into chunks again here, so that they aren't shuffled twice over
     joined = _with_chunks(rows.join(gone, "id", "left"), F.col("row")[text])
