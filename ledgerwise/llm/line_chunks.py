@@ -1,73 +1,125 @@
-"""Remove passages of several lines that repeat across documents.
+"""Remove passages that repeat across documents, in whole lines.
 
-A text is cut into chunks of lines where a hash rolling over two lines hits a fixed value, so
-that inserting or removing lines elsewhere leaves the cuts inside a passage in place. Chunks
-of two lines or more that occur again anywhere are found by grouping on their bytes; the
-first occurrence stays and the others go. So do long lines, which a chunk may hold together
-with lines of its own. Everything runs as DataFrame expressions.
+Two kinds of line runs are looked for. A text is cut into chunks where a hash rolling over two
+lines hits a fixed value, so that inserting or removing lines elsewhere leaves the cuts inside a
+passage in place. And from each line on, as well as up to each line, the shortest run that holds
+``RUN_WORDS`` words counts, wherever the cuts fall, so that all lines with words of a repeated
+passage of that size are in a run that repeats. Runs are named by their SHA-256 and grouped by
+name; the first occurrence stays and the others go. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.llm.common import WORD_PATTERN, whole_row
+from ledgerwise.llm.common import whole_row
 
 #: Lines that a chunk has on average.
 MEAN_LINES = 3
-#: A line of so many words is a passage by itself.
-LONG_LINE_WORDS = 50
+#: A run of lines with so many words is a passage, be it a single line.
+RUN_WORDS = 50
+#: What parts words.
+GAP_PATTERN = r"[\x20\x09-\x0D]+"
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _run(first: Column, last: Column) -> Column:
+    """A run of lines as one number, which sorts by the first line."""
+    return first.cast("long") * (1 << 32) + last
+
+
+def _first(run: Column) -> Column:
+    return F.shiftright(run, 32).cast("int")
+
+
+def _last(run: Column) -> Column:
+    return run.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+
+
+def _chunks(lines: Column) -> Column:
+    """The text's chunks of two lines or more."""
+    def between(hashes: Column) -> Column:
+        cut = lambda n: (n == 0) | (F.pmod(F.xxhash64(F.get(hashes, n - 1), F.get(hashes, n - 2)), F.lit(MEAN_LINES)) == 0)
+        return _let(F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), cut), lambda starts: F.transform(starts, lambda start, n: _run(start, F.coalesce(F.get(starts, n + 1), F.size(hashes)) - 1)))
+
+    return F.filter(_let(F.transform(lines, lambda line: F.xxhash64(line)), between), lambda run: _first(run) < _last(run))
+
+
+def _words(line: Column) -> Column:
+    """Number of a line's words, or some number from ``RUN_WORDS`` on if it has so many."""
+    # the last piece is the unsplit rest, and the first is empty if the line begins with a gap
+    return F.size(F.array_remove(F.split(line, GAP_PATTERN, RUN_WORDS + 2), ""))
+
+
+def _lines_for_a_run(words: Column) -> Column:
+    """How many of these lines it takes to hold ``RUN_WORDS`` words; null if all are too few."""
+    more = lambda held, n: F.when(held["words"] >= RUN_WORDS, held).otherwise(F.struct((held["words"] + n).alias("words"), (held["lines"] + 1).alias("lines")))
+    return F.aggregate(words, F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines")), more, lambda held: F.when(held["words"] >= RUN_WORDS, held["lines"]))
+
+
+def _wordy_runs(lines: Column) -> Column:
+    """The shortest runs of ``RUN_WORDS`` words or more from each line on and up to each line."""
+    def among(counts: Column) -> Column:
+        # lines without words are left out, so that a run takes RUN_WORDS of the others at most
+        full = F.filter(F.sequence(F.lit(0), F.size(counts) - 1), lambda n: F.get(counts, n) > 0)
+        return _let(full, lambda full: _let(F.array_remove(counts, 0), lambda words: runs(full, words)))
+
+    def runs(full: Column, words: Column) -> Column:
+        # mostly a few lines are enough
+        onward = lambda n: F.coalesce(*[_lines_for_a_run(F.slice(words, n + 1, F.lit(most))) for most in (2, RUN_WORDS)])
+        back = lambda n: F.coalesce(*[_lines_for_a_run(F.reverse(F.slice(words, F.greatest(n + 2 - most, F.lit(1)), F.least(n + 1, F.lit(most))))) for most in (2, RUN_WORDS)])
+        # each run also with the empty lines before it, which may repeat as well
+        wide = lambda first, last: F.array(_run(F.get(full, first), F.get(full, last)), _run(F.coalesce(F.get(full, first - 1), F.lit(-1)) + 1, F.get(full, last)))
+        found = lambda count, first, last: F.when(count.isNotNull(), wide(first, last))
+        either = lambda line, n: F.array(_let(onward(n), lambda count: found(count, n, n + count - 1)), _let(back(n), lambda count: found(count, n - count + 1, n)))
+        return F.flatten(F.array_compact(F.flatten(F.transform(full, either))))
+
+    return _let(F.transform(lines, _words), among)
 
 
-def _with_chunks(rows: DataFrame, text: Column) -> DataFrame:
-    """``rows`` with column ``chunks``: the text's chunks, which joined by newlines give it back."""
-    split = rows.withColumn("lines", F.split(text, "\n", -1))
-    hashed = split.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line))).withColumn("count", F.size("lines"))
-    cut = lambda n: (n == 0) | (F.pmod(F.xxhash64(F.get("hashes", n - 1), F.get("hashes", n - 2)), F.lit(MEAN_LINES)) == 0)
-    starts = hashed.withColumn("starts", F.filter(F.sequence(F.lit(0), F.col("count") - 1), cut))
-    chunk = lambda start, n: F.array_join(F.slice("lines", start + 1, F.coalesce(F.get("starts", n + 1), F.col("count")) - start), "\n")
-    return starts.withColumn("chunks", F.transform("starts", chunk)).drop("lines", "hashes", "count", "starts")
+def _named_runs(text: Column) -> Column:
+    """``run`` and ``name`` of all runs of a text that may go."""
+    def named(lines: Column) -> Column:
+        runs = F.sort_array(F.array_distinct(F.concat(_chunks(lines), _wordy_runs(lines))))
+        content = lambda run: F.array_join(F.slice(lines, _first(run) + 1, _last(run) - _first(run) + 1), "\n")
+        return F.transform(runs, lambda run: F.struct(run.alias("run"), F.unhex(F.sha2(content(run), 256)).alias("name")))
 
+    return _let(F.split(text, "\n", -1), named)
 
-def _slot(chunk: Column, line: Column | int) -> Column:
-    """Number of a chunk's line; the chunk itself counts as line -1."""
-    return chunk.cast("long") * (1 << 31) + line + 1
 
+def _without(text: Column, runs: Column) -> Column:
+    """The text without the lines of these runs."""
+    def left(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.flatten(F.transform(runs, lambda run: F.sequence(_first(run), _last(run)))))
+        return F.array_join(F.transform(kept, lambda n: F.get(lines, n)), "\n")
 
-def _passages(chunk: Column, n: Column) -> Column:
-    """What may go from a text: the chunk if it has several lines, and each of its long lines."""
-    lines = F.transform(F.split(chunk, "\n", -1), lambda line, m: F.struct(_slot(n, m).alias("slot"), line.alias("passage")))
-    # so many words take twice as many characters less one, which is quicker to see
-    long = lambda x: (F.length(x["passage"]) >= 2 * LONG_LINE_WORDS - 1) & (F.regexp_count(x["passage"], F.lit(WORD_PATTERN)) >= LONG_LINE_WORDS)
-    whole = F.array(F.struct(_slot(n, -1).alias("slot"), chunk.alias("passage")))
-    return F.concat(F.filter(whole, lambda x: F.contains(x["passage"], F.lit("\n"))), F.filter(lines, long))
+    return _let(F.split(text, "\n", -1), left)
 
 
 def without_repeated_chunks(docs: DataFrame, text: str = "text", removed: str = "removed_chunks") -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and their number in ``removed``.
 
-    A passage is a chunk of several lines, or one line of ``LONG_LINE_WORDS`` words or more. The
-    first occurrence is the one that comes first in the input. All rows stay; a text of
-    nothing but repeats becomes empty, and a null text stays null. Repeated rows are repeats
-    like any other. A column named as ``removed`` is replaced.
+    A passage is a chunk of several lines, or a run of lines with ``RUN_WORDS`` words or more;
+    those that overlap count as one. The first occurrence is the one that comes first in the
+    input. All rows stay; a text of nothing but repeats becomes empty, and a null text stays
+    null. Repeated rows are repeats like any other. A column named as ``removed`` is replaced.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("id"), whole_row(docs))
-    chunked = _with_chunks(rows, F.col("row")[text])
-    # the outer forms keep Spark from testing for empty arrays first, which splits each text again and again
-    exploded = chunked.select("id", F.posexplode_outer("chunks").alias("n", "chunk")).select("id", F.inline_outer(_passages(F.col("chunk"), F.col("n"))))
-    placed = exploded.withColumn("place", F.monotonically_increasing_id()).where("passage IS NOT NULL")
-    name = [F.xxhash64("passage").alias("a"), F.xxhash64(F.lit(1), "passage").alias("b")]
-    repeated = placed.groupBy("passage").agg(F.count("*").alias("times"), F.min("place").alias("first")).where("times > 1").select(*name, "first")
-    again = placed.select("id", "slot", "place", *name).join(repeated, ["a", "b"]).where(F.col("place") > F.col("first"))
-    gone = again.groupBy("id").agg(F.collect_set("slot").alias("gone"))
-    # texts are cut into chunks again here, so that they aren't shuffled twice over
-    joined = _with_chunks(rows.join(gone, "id", "left"), F.col("row")[text])
-    is_gone = lambda n, m: F.array_contains("gone", _slot(n, m))
-    left = lambda chunk, n: F.when(is_gone(n, -1), F.array().cast("array<string>")).otherwise(F.filter(F.split(chunk, "\n", -1), lambda line, m: ~is_gone(n, m)))
-    kept = F.array_join(F.flatten(F.transform("chunks", left)), "\n")
-    # a line that goes with its chunk doesn't count again
-    cuts = F.size(F.filter("gone", lambda slot: (F.pmod(slot, F.lit(1 << 31)) == 0) | ~F.array_contains("gone", slot - F.pmod(slot, F.lit(1 << 31)))))
-    new = {text: F.when(F.col("gone").isNull(), F.col("row")[text]).otherwise(kept), removed: F.when(F.col("gone").isNull(), 0).otherwise(cuts)}
+    # the outer form keeps Spark from testing for empty arrays first, which would name all runs twice
+    placed = rows.where(F.col("row")[text].isNotNull()).select("id", F.inline_outer(_named_runs(F.col("row")[text]))).withColumn("place", F.monotonically_increasing_id()).where("name IS NOT NULL")
+    repeated = placed.groupBy("name").agg(F.count("*").alias("times"), F.min("place").alias("first")).where("times > 1").select("name", "first")
+    gone = placed.join(repeated, "name").where(F.col("place") > F.col("first")).groupBy("id").agg(F.sort_array(F.collect_set("run")).alias("gone"))
+    joined = rows.join(gone, "id", "left").select("row", "gone")
+    # a run that starts after all before it have ended is another passage
+    count = lambda so_far, run: F.struct((so_far["cuts"] + (_first(run) > so_far["end"]).cast("int")).alias("cuts"), F.greatest(so_far["end"], _last(run)).alias("end"))
+    cuts = F.aggregate("gone", F.struct(F.lit(0).alias("cuts"), F.lit(-1).alias("end")), count)["cuts"]
+    new = {text: F.when(F.col("gone").isNull(), F.col("row")[text]).otherwise(_without(F.col("row")[text], F.col("gone"))), removed: F.coalesce(cuts, F.lit(0))}
     names = [*[c for c in docs.columns if c != removed], removed]
     return joined.select(*[new.get(c, F.col("row")[c] if c != removed else None).alias(c) for c in names])

@@ -153,7 +153,7 @@ def test_repeated_passages_go_once(spark, docs, none):
     made = spark.createDataFrame([(1, f"own start\n{passage}\nown end", "x"), (2, f"other\nstart\n{passage}\nother end", "y"), (3, None, "z"), (4, "single", "w"), (5, "single", "v")], "doc_id int, text string, removed_chunks string").coalesce(1)
     found = {r.doc_id: r for r in line_chunks.without_repeated_chunks(made).collect()}
     assert found[1].text.count("\n") == 31 and found[1].removed_chunks == 0
-    assert found[2].text.startswith("other") and found[2].text.endswith("other end") and found[2].text.count("passage") < 15
+    assert found[2].text == "other\nstart\nother end" and found[2].removed_chunks == 1
     assert found[3].text is None and found[4].text == found[5].text == "single"
     assert line_chunks.without_repeated_chunks(none).count() == 0
 
@@ -166,6 +166,24 @@ def test_repeated_long_line_goes_from_among_other_lines(spark):
     assert found == [(texts[0], 0), ("c\n\nd", 1), ("", 1), (f"{long} more", 2), (texts[4], 0), (texts[5], 0), ("", 0)]
 
 
+def test_repeated_passages_of_a_few_short_lines_go_whole(spark):
+    rng = random.Random(6)
+    own = lambda: " ".join(str(rng.random()) for _ in range(rng.randint(1, 12)))
+    texts, left = [], []
+    for lines in [2, 3, 4, 5, 6] * 8:
+        sizes = [50 // lines + 1 + rng.randint(0, 9) for _ in range(lines)]
+        passage = "\n".join(" ".join(str(rng.random()) for _ in range(size)) + "\n" * (n % 3 == 1 and n + 1 < lines) for n, size in enumerate(sizes))
+        for again in (False, True):
+            above, below = own(), own()
+            texts.append(f"{above}\n{passage}\n{below}")
+            left.append((f"{above}\n{below}", 1) if again else (texts[-1], 0))
+    short = " ".join(["few"] * 24)
+    texts += [f"{start}{short}\n\n{short} {n}{end}" for n, (start, end) in enumerate([("", ""), ("", "\nx"), ("a\n", ""), ("b\n", "\ny")])]  # too few words repeat
+    left += [(text, 0) for text in texts[-4:]]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
+    assert [(r.text, r.removed_chunks) for r in line_chunks.without_repeated_chunks(made).orderBy("doc_id").collect()] == left
+
+
 def test_toxicity_knows_unseen_misspellings(spark):
     rng = random.Random(2)  # "grubble" stands for an insult
     text = lambda bad: " ".join(rng.choices(["plain", "words", "of", "every", "day", "talk", "again"], k=40) + (["grubble" + rng.choice(["", "s", "r"])] * 2 if bad else []))
