@@ -29,8 +29,11 @@ SAMPLE = 20_000
 PARTS, CODES = 8, 64
 #: Vectors of a list that are compared with each other in one piece.
 BLOCK = 1024
-#: A vector also visits the lists whose border is no further away than this.
-BORDER = 0.12
+
+
+def reach(least: float) -> float:
+    """How far apart unit vectors with a cosine of ``least`` or more can be."""
+    return float(np.sqrt(max(0.0, 2 - 2 * least))) + 1e-6
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -71,12 +74,16 @@ class Quantiser:
         codes = np.stack([_nearest(rest[:, part], self.codes[part]) for part in range(PARTS)], 1)
         return codes, np.sqrt(((rest - self.codes[np.arange(PARTS), codes]) ** 2).sum((1, 2)))
 
-    def visits(self, points: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Vectors and the lists before their own whose border is within ``BORDER``."""
+    def visits(self, points: np.ndarray, own: np.ndarray, border: float) -> tuple[np.ndarray, np.ndarray]:
+        """Vectors and the lists before their own whose border is no further away than ``border``.
+
+        A vector on the other side of a border is at least as far away as the border, so two
+        vectors within ``border`` of each other always meet.
+        """
         squares = (self.centres**2).sum(1) - 2 * points @ self.centres.T
         apart = np.sqrt(((self.centres[:, None] - self.centres[None]) ** 2).sum(2))
         beyond = squares - squares[np.arange(len(points)), own][:, None]
-        near = (beyond <= 2 * BORDER * apart[own]) & (np.arange(len(self.centres)) < own[:, None])
+        near = (beyond <= 2 * border * apart[own]) & (np.arange(len(self.centres)) < own[:, None])
         return np.nonzero(near)
 
 
@@ -95,13 +102,13 @@ def similar_pairs(points: np.ndarray, codes: np.ndarray, error: np.ndarray, rest
 
     With two blocks (``side`` 0 and 1) only pairs across them count.
     """
-    radius, left, right = np.sqrt(max(0.0, 2 - 2 * least)), [], []
+    radius, left, right = reach(least), [], []
     target = np.flatnonzero(home)
     for start in range(0, len(points), 256):
         ask = np.arange(start, min(start + 256, len(points)))
         tables = ((rest[ask].reshape(len(ask), PARTS, 1, -1) - book) ** 2).sum(3)
         distance = sum(tables[:, part][:, codes[target, part]] for part in range(PARTS))
-        maybe = distance <= (radius + error[target] + 1e-6) ** 2
+        maybe = distance <= (radius + error[target]) ** 2
         # two at home meet twice: count them once
         maybe &= ~home[ask][:, None] | (ask[:, None] < target)
         if side.any() and not side.all():
@@ -158,7 +165,7 @@ def embedding_groups(vectors: DataFrame, least: float = 0.98, vec_id: str = "vec
                 part = batch.slice(at, 2048)
                 points = np.concatenate([_padded(x[None], width) for x in _stacked(part["v"])])
                 own = _nearest(points, q.centres)
-                who, where = q.visits(points, own)
+                who, where = q.visits(points, own, reach(least))
                 who, where = np.concatenate([np.arange(len(points)), who]), np.concatenate([own, where])
                 taken = part.take(pa.array(who))
                 yield pa.RecordBatch.from_arrays([taken["id"], taken["copies"], taken["key"], pa.array(where.astype(np.int32)), pa.array(own[who] == where), pa.array([points[n].tobytes() for n in who], pa.binary())], ["id", "copies", "key", "list", "home", "point"])

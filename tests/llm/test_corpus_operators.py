@@ -144,10 +144,19 @@ def test_embedding_groups_match_all_pairs(spark):
     near = (unit @ unit.T >= 0.98) & (label[:, None] == label)
     exact = near.sum(1) - 1
     links = np.array([found[n].n_links for n, *_ in sound])
-    assert len(found) == len(made + odd) and (links <= exact).all() and links.sum() >= 0.9 * exact.sum() > 0
+    assert len(found) == len(made + odd) and (links == exact).all() and exact.sum() > 0
     assert all((found[n].n_links, found[n].component_id) == (0, n) for n in range(301, 307))
 
 
+@pytest.mark.parametrize("least", [0.98, 0.95])
+def test_no_link_is_lost_in_a_dense_cone(spark, least):
+    unit = np.random.default_rng(2).normal(size=(1500, 8)) * 0.12 + np.eye(8)[0]
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    made = spark.createDataFrame([(n, v.tolist(), 0) for n, v in enumerate(unit)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in vectors.embedding_groups(made, least).collect()}
+    assert [found[n] for n in range(len(unit))] == ((unit @ unit.T >= least).sum(1) - 1).tolist()
+
+
 def test_repeated_passages_go_once(spark, docs, none):
     passage = "\n".join(f"line {n} of a passage" for n in range(30))
     made = spark.createDataFrame([(1, f"own start\n{passage}\nown end", "x"), (2, f"other\nstart\n{passage}\nother end", "y"), (3, None, "z"), (4, "single", "w"), (5, "single", "v")], "doc_id int, text string, removed_chunks string").coalesce(1)
