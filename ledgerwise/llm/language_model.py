@@ -8,7 +8,9 @@ missing. The filter has no false negatives; its false positives can only raise a
 The n-grams fall into ranges of their hash. Each range fills a slice of the filter, sized by
 what it holds, in a task of its own. Slices are sent to the workers in sections of at most
 ``MOST_BYTES``; with more than one section the texts are gone through once for each, and every
-word is scored where the slice of its pair is.
+word is scored where the slice of its pair is. If the slices of single words take up more than
+half a section, they are sent in sections of their own first, and what each text's words are
+found to count is kept with the text.
 """
 
 from __future__ import annotations
@@ -106,8 +108,8 @@ class CountFilter:
     def holds(self, keys: np.ndarray) -> np.ndarray:
         return self.sizes[_range(keys, len(self.sizes))] > 0
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Approximate count of each n-gram: 0 where the first mark is missing."""
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """Level of each n-gram: 0 where the first mark is missing."""
         distinct, back = np.unique(keys, return_inverse=True)
         levels, live = np.zeros(len(distinct), np.int64), np.flatnonzero(self.holds(distinct))
         part = _range(distinct, len(self.sizes))
@@ -117,7 +119,11 @@ class CountFilter:
             at, bits = _marks(distinct[live], level, self.sizes[part[live]])
             live = live[self.cells[self.starts[part[live]] + at] & bits == bits]
             levels[live] = level
-        return COUNT_OF[levels][back]
+        return levels[back]
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        """Approximate count of each n-gram."""
+        return COUNT_OF[self.levels(keys)]
 
 
 def _tokens(texts: list[bytes | None], known: WordHashes) -> tuple[np.ndarray, np.ndarray]:
@@ -180,28 +186,53 @@ def filter_slices(texts: DataFrame, ranges: int) -> DataFrame:
     return gathered.groupBy("part").applyInArrow(fill, "part int, cells binary")
 
 
-def _sections(slices: DataFrame, ranges: int) -> Iterator[tuple[CountFilter, CountFilter, int, int]]:
-    """The word filter, as many slices of the pair filter as fit beside it, and the ranges they cover."""
-    sizes = dict(slices.select("part", F.octet_length("cells")).collect())
-    words = sum(size for part, size in sizes.items() if part < ranges)
-    if words > MOST_BYTES // 2:
-        raise ValueError(f"the word counts take {words} bytes of filter; raise MOST_BYTES")
+def _sections(slices: DataFrame, sizes: np.ndarray, base: int, most: int) -> Iterator[tuple[CountFilter, int, int]]:
+    """The filter of the parts from ``base`` on, in sections of ``most`` bytes or one slice, and the ranges they cover.
 
-    def load(low: int, high: int, base: int) -> CountFilter:
+    ``sizes`` has the bytes of each range's slice.
+    """
+    low = 0
+    while low < len(sizes):
+        high = low + max(1, int(np.searchsorted(np.cumsum(sizes[low:]), most, side="right")))
         chosen = slices.where(F.col("part").between(base + low, base + high - 1))
-        cells = np.array([sizes.get(base + n, 0) // 8 if low <= n < high else 0 for n in range(ranges)])
-        return CountFilter.of(((part - base, cells) for part, cells in chosen.toLocalIterator()), cells)
-
-    single, low = load(0, ranges, 0), 0
-    while low < ranges:
-        high, room = low + 1, MOST_BYTES - words - sizes.get(ranges + low, 0)
-        while high < ranges and sizes.get(ranges + high, 0) <= room:
-            room -= sizes.get(ranges + high, 0)
-            high += 1
-        yield single, load(low, high, ranges), low, high
+        cells = np.where((np.arange(len(sizes)) >= low) & (np.arange(len(sizes)) < high), sizes // 8, 0)
+        yield CountFilter.of(((part - base, data) for part, data in chosen.toLocalIterator()), cells), low, high
         low = high
 
 
+def _by_range(tokens: np.ndarray, lengths: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of each text's words by range, text after text, and the ranges in that order."""
+    part = _range(word_key(tokens), ranges)
+    order = np.lexsort((part, np.repeat(np.arange(len(lengths)), lengths)))
+    return order, part[order]
+
+
+def _with_levels(rows: DataFrame, sections: Iterator[tuple[CountFilter, int, int]]) -> DataFrame:
+    """``row, text, levels``: the levels of each text's words by range, a byte each, in pieces."""
+
+    def look_up(section: tuple[CountFilter, int, int]) -> DataFrame:
+        sent = rows.sparkSession.sparkContext.broadcast(section)
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known, (single, low, high) = WordHashes(), sent.value
+            for batch in batches:
+                column = batch["text"].to_pylist()
+                for chunk in row_chunks(column):
+                    tokens, lengths = _tokens([column[n] for n in chunk], known)
+                    order, part = _by_range(tokens, lengths, len(single.sizes))
+                    here = (part >= low) & (part < high)
+                    levels = single.levels(word_key(tokens[order[here]])).astype(np.uint8)
+                    ends = np.concatenate([[0], np.cumsum(here)])[np.concatenate([[0], np.cumsum(lengths)])]
+                    yield pa.RecordBatch.from_arrays([batch["row"].slice(chunk.start, len(chunk)), pa.array(np.full(len(chunk), low)), pa.array([levels[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())], ["row", "low", "levels"])
+
+        written = cut_lineage(rows.select("row", "text").mapInArrow(find, "row long, low long, levels binary"))
+        sent.destroy()
+        return written
+
+    found = reduce(DataFrame.union, map(look_up, sections)).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("low", "levels")))["levels"].alias("levels"))
+    return cut_lineage(rows.select("row", "text").join(found, "row"))
+
+
 def _common_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, bool]:
     """Hashes and counts of the most frequent words, at most ``COMMON_WORDS``, and if these are all."""
     digits = F.length(F.bin("count"))
@@ -259,12 +290,13 @@ def _base_scores(rows: DataFrame, counts: DataFrame, floor: float) -> DataFrame:
     )
 
 
-def _model_scores(rows: DataFrame, section: tuple[CountFilter, CountFilter, int, int], floor: float) -> DataFrame:
+def _model_scores(rows: DataFrame, single: CountFilter | None, section: tuple[CountFilter, int, int], floor: float) -> DataFrame:
     """``row, part``: what the words whose pairs lie in this section add to each text's log10 probability.
 
-    The result is written at once, so that the workers hold one section at a time.
+    Without a filter of single words, ``rows`` has their ``levels``. The result is written at
+    once, so that the workers hold one section at a time.
     """
-    sent = rows.sparkSession.sparkContext.broadcast(section)
+    sent = rows.sparkSession.sparkContext.broadcast((single, *section))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, (single, pairs, low, high) = WordHashes(), sent.value
@@ -273,7 +305,12 @@ def _model_scores(rows: DataFrame, section: tuple[CountFilter, CountFilter, int,
             for chunk in row_chunks(column):
                 tokens, lengths = _tokens([column[n] for n in chunk], known)
                 starts, keys = np.cumsum(lengths) - lengths, pair_key(_before(tokens, lengths), tokens)
-                alone = single.counts(word_key(tokens))
+                if single:
+                    alone = single.counts(word_key(tokens))
+                else:
+                    alone = np.empty(len(tokens))
+                    found = b"".join(piece for n in chunk for piece in batch["levels"][n].as_py())
+                    alone[_by_range(tokens, lengths, len(pairs.sizes))[0]] = COUNT_OF[np.frombuffer(found, np.uint8)]
                 history = np.concatenate([alone[-1:], alone[:-1]])
                 history[starts] = alone[-1]  # as many texts start as end
                 where = _range(keys, len(pairs.sizes))
@@ -282,7 +319,7 @@ def _model_scores(rows: DataFrame, section: tuple[CountFilter, CountFilter, int,
                 share = np.where((where >= low) & (where < high), np.log10(np.minimum(chance, 1.0)), 0.0)
                 yield pa.RecordBatch.from_arrays([batch["row"].slice(chunk.start, len(chunk)), pa.array(np.add.reduceat(share, starts))], ["row", "part"])
 
-    written = cut_lineage(rows.select("row", "text").mapInArrow(score, "row long, part double"))
+    written = cut_lineage(rows.mapInArrow(score, "row long, part double"))
     sent.destroy()
     return written
 
@@ -305,6 +342,14 @@ def score_texts(docs: DataFrame, learn: DataFrame, doc_id: str = "doc_id", text:
     slices = cut_lineage(filter_slices(learn, ranges))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").cast("binary").alias("text"))
     base = _base_scores(rows, counts, floor)
-    parts = [_model_scores(rows, section, floor) for section in _sections(slices, ranges)]
+    held = dict(slices.select("part", F.octet_length("cells")).collect())
+    words, pairs = np.array([held.get(part, 0) for part in range(2 * ranges)], np.int64).reshape(2, ranges)
+    texts, single, room = rows.select("row", "text"), None, MOST_BYTES
+    if words.sum() <= MOST_BYTES // 2:
+        single, *_ = next(_sections(slices, words, 0, MOST_BYTES))
+        room -= int(words.sum())
+    else:
+        texts = _with_levels(texts, _sections(slices, words, 0, MOST_BYTES))
+    parts = [_model_scores(texts, single, section, floor) for section in _sections(slices, pairs, ranges, room)]
     model = reduce(DataFrame.union, parts).groupBy("row").agg(F.sum("part").alias("score"))
     return base.join(model, "row").select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

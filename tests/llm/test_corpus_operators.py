@@ -100,6 +100,14 @@ def test_exact_scores_and_a_model_that_beats_them(docs, none, rows):
     assert language_model.score_texts(docs, none).count() == len(rows)
 
 
+def test_scores_do_not_depend_on_how_much_of_the_filter_is_sent_at_once(docs, monkeypatch):
+    scores = lambda: {r.doc_id: r.score for r in language_model.score_texts(docs, docs.where("doc_id % 5 != 0")).collect()}
+    monkeypatch.setattr(language_model, "RANGE_NGRAMS", 2000)
+    whole = scores()
+    monkeypatch.setattr(language_model, "MOST_BYTES", 40)
+    assert scores() == pytest.approx(whole)
+
+
 def test_filter_counts_are_never_too_low():
     keys, counts = language_model.mix(np.arange(1, 5001, dtype=np.uint64)), np.arange(1, 5001)
     cells = language_model.fill_slice(keys, counts)
