@@ -126,7 +126,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without those that a document of smaller id stands for."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits, doc_id, text)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
-    return docs.select(whole_row(docs)).join(kept, F.col("row")[doc_id].eqNullSafe(F.col("kept")), "left_semi").select("row.*")
+    """One row of each group: that of the smallest id, null ids last, and the first of those that share it."""
+    rows = docs.select(F.monotonically_increasing_id().alias("number"), whole_row(docs))
+    place = F.struct(F.col("row")[doc_id].isNull().alias("unnamed"), F.col("row")[doc_id].alias("id"), "number")
+    groups = near_duplicate_groups(rows.select(place.alias("place"), F.col("row")[text].alias("text")), shingle_words, max_bits, "place", "text")
+    kept = groups.select(F.col("component_id")["number"].alias("number")).distinct()
+    return rows.join(kept, "number", "left_semi").select("row.*")

@@ -58,6 +58,12 @@ def test_fingerprints_and_groups_match_all_pairs(docs, none, rows):
     assert simhash.near_duplicate_groups(none).count() == 0
 
 
+def test_one_row_of_each_group_stays_with_repeated_and_null_ids(spark):
+    texts = [(7, "one two three four"), (7, "one two three four"), (None, "one two three four"), (None, "quite another text here"), (None, "quite another text here"), (7, "a third one that differs")]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([texts[0], texts[3], texts[5]], key=str)
+
+
 def test_near_prints_loses_no_pair(spark):
     rng = np.random.default_rng(0)
     base = rng.integers(0, 1 << 63, 40)
