@@ -75,6 +75,8 @@ def blocks(html: str) -> list[Block]:
                 if stack[depth][0] == name:
                     del stack[depth:]
                     break
+        elif name == "svg" and tag[3].endswith("/>"):
+            continue  # closes itself, which the other unseen tags can't
         elif name in UNSEEN and name != "head":
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
             at = end.end() if end else size

@@ -225,6 +225,7 @@ def test_main_text_of_unseen_pages():
     assert model.main_text(None) == model.main_text("") == ""
     page = "<nav><a href=/>Home</a></nav><article><h1>A &amp; B</h1><p>One <b>two\n three<p>Four.</article><div class=comments><p>Nice!</div><script>x('</p>')</script>"
     assert model.main_text(page) == "A & B\n\nOne two three\n\nFour."
+    assert model.main_text(page.replace("<article>", '<svg class="icon" /><article>')) == model.main_text(page)
 
 
 def test_edited_counts_equal_a_full_count(spark, docs, none, rows):
