@@ -58,6 +58,14 @@ def decimal_text(c: Column, dtype: str = MONEY) -> Column:
     return F.when(t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"), t.try_cast(dtype))
 
 
+def fit_money(c: Column) -> Column:
+    """An amount as money; one too large for the type stays at the largest that fits.
+
+    A mistyped cell then inflates its own store's figures only, and a debt never turns NULL."""
+    most = F.lit("9999999999999999.99").cast(MONEY)
+    return F.when(c > most, most).when(c < -most, -most).otherwise(c.try_cast(MONEY))
+
+
 def parse_date_text(c: Column, formats: Sequence[str] = CHEQUE_DATE_FORMATS) -> Column:
     """First format that reads the whole cell, as a date; NULL when none does.
 

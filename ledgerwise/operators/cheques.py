@@ -19,6 +19,7 @@ from ledgerwise.functions.cells import (
     blank_to_empty,
     decimal_text,
     digits_number,
+    fit_money,
     money_text,
     parse_date_text,
 )
@@ -108,7 +109,7 @@ def prepare_cheque_ledger(raw: DataFrame) -> DataFrame:
 
 
 def _money_sum(c: Column) -> Column:
-    return F.sum(c).cast(MONEY)
+    return fit_money(F.sum(c))
 
 
 def _fault() -> Column:

@@ -19,6 +19,7 @@ from ledgerwise.functions.cells import (
     decimal_text,
     digits_number,
     digits_overflow,
+    fit_money,
     parse_date_text,
 )
 
@@ -297,6 +298,6 @@ def recent_credit_collection(typed: DataFrame, stores: DataFrame, since: date) -
         .groupBy("bid")
         .agg(
             F.count("net_collection_amount").alias("net_collection_amount_count"),
-            F.sum("net_collection_amount").cast(MONEY).alias("net_collection_amount_sum"),
+            fit_money(F.sum("net_collection_amount")).alias("net_collection_amount_sum"),
         )
     )

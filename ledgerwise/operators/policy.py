@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerwise.config import MONEY, Policy
+from ledgerwise.functions.cells import fit_money
 from ledgerwise.operators.cheques import CHEQUE_FEATURES, zero_fill_cheque_features
 from ledgerwise.operators.credit import CREDIT_FEATURES
 
@@ -181,7 +182,7 @@ def cheque_limit(df: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Largest cheque accepted today: 0, a grandfathered legacy amount, or a tier."""
     p = policy
     step = p.cheque_limit_step
-    rounded = (F.ceil(F.col("grandpaMax") / F.lit(step)) * F.lit(step)).cast(MONEY)
+    rounded = fit_money(F.ceil(F.col("grandpaMax") / F.lit(step)) * F.lit(step))
     limit = (
         F.when(F.col("takeCheque") == "no", F.lit(0).cast(MONEY))
         .when(F.col("grandpaMax") > F.lit(p.grandfather_threshold), rounded)

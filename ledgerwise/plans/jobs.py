@@ -42,7 +42,7 @@ PAST_DATES = (date(2017, 6, 30), date(2017, 8, 31))
 DAILY_POLICY = Policy(excluded_bids=("ST-1000000007",), excluded_buyers=("CU-2000000011",))
 # Layout of the streaming jobs' state; a new value starts fresh checkpoints, since a stream
 # cannot resume from state written by a different aggregation.
-STREAM_STATE_LAYOUT = 3
+STREAM_STATE_LAYOUT = 4
 
 
 def _inputs(spark: SparkSession, root: str) -> Inputs:

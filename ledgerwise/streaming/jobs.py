@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise.config import MONEY, Policy
+from ledgerwise.functions.cells import fit_money
 from ledgerwise.operators import cheques, customers
 from ledgerwise.plans import pipeline
 from ledgerwise.sources.sinks import write_table
@@ -109,7 +110,7 @@ def streaming_cheque_features(
     running = ledger.groupBy("bid").agg(
         F.count("date").alias("totalChequesEver"),
         F.sum(amount).alias("value"),
-        F.sum("repldays").alias("repl_sum"),
+        F.sum(F.col("repldays").cast("double")).alias("repl_sum"),
         F.count("repldays").alias("repl_rows"),
         F.count_if(collected).alias("currOutsCount"),
         F.sum(F.when(collected, amount)).alias("outs_value"),
@@ -128,14 +129,14 @@ def streaming_cheque_features(
     features = current.select(
         "bid",
         "totalChequesEver",
-        F.col("value").cast(MONEY).alias("totalChequesValue"),
+        fit_money(F.col("value")).alias("totalChequesValue"),
         F.try_divide("repl_sum", "repl_rows").alias("avgRepayTime"),
         "currOutsCount",
-        F.col("outs_value").cast(MONEY).alias("currOutsValue"),
+        fit_money(F.col("outs_value")).alias("currOutsValue"),
         "currBouncedCount",
-        F.col("bounced_value").cast(MONEY).alias("currBouncedValue"),
+        fit_money(F.col("bounced_value")).alias("currBouncedValue"),
         "everBouncedCount",
-        F.col("ever_value").cast(MONEY).alias("everBouncedValue"),
+        fit_money(F.col("ever_value")).alias("everBouncedValue"),
         F.col("legacy_max").cast(MONEY).alias("grandpaMax"),
     )
     spine = pipeline.spine(inputs, policy)
