@@ -5,10 +5,14 @@ Every function takes ``(spark, folder)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwise.llm import decontamination, extraction, language_model, line_chunks, mixing, sharding, simhash, toxicity, vectors
+from ledgerwise.llm import decontamination, extraction, language_model, line_chunks, mixing, sharding, simhash, token_files, toxicity, vectors
+from ledgerwise.llm.common import shared_folder
 
 #: Sources in code-point order weigh this much, in turn.
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -84,3 +88,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page."""
     pages = table(spark, folder, "pages")
     return pages.select("page_id", "url", extraction.main_text(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def tokenized_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Place and checksum of each document in files of token sequences, which are written first.
+
+    ``vocabulary`` is a file of the tokenizers library, by default the one for lower-case words
+    in ``TOKENIZER_DIR``.
+    """
+    with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as tokenizer:
+        files = token_files.write_sequences(table(spark, folder, "documents"), f"{shared_folder(spark)}/tokens-{uuid.uuid4().hex}", tokenizer.read(), end_id=2)
+    return token_files.read_documents(files)

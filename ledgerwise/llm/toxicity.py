@@ -57,10 +57,13 @@ def bag(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ToxicityModel:
-    """``weights``: what each subword's embedding adds to the log-odds of a text made of it alone."""
+    """``weights``: what each subword's embedding adds to the log-odds of a text made of it alone.
+
+    ``informed`` is false if the labels lacked one of the classes; such a model rejects nothing."""
 
     weights: np.ndarray
     offset: float
+    informed: bool = True
 
     def score(self, text: bytes | None) -> float:
         """Probability that a text is toxic; without words, what the offset says."""
@@ -76,7 +79,7 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, size: int
     """
     weights = np.zeros(1 << BITS)
     if toxic.all() or not toxic.any():
-        return ToxicityModel(weights, float(np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 0.5))))
+        return ToxicityModel(weights, float(np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 0.5))), informed=False)
     balance = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
     texts, square, lean = (np.zeros(1 << BITS) for _ in range(3))
     for (used, share), weight in zip(bags, np.where(toxic, balance, -balance)):
@@ -152,6 +155,11 @@ def toxicity(model: ToxicityModel, text: Column) -> Column:
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", most: float = 0.5) -> DataFrame:
-    """``docs`` without the rows whose text scores ``most`` or more."""
+    """``docs`` without the rows whose text scores ``most`` or more.
+
+    All rows stay if the model has not seen both toxic and clean texts.
+    """
+    if not model.informed:
+        return docs
     rows = docs.select(whole_row(docs)).withColumn("score", toxicity(model, F.col("row")[text]))
     return rows.where(F.col("score") < most).select("row.*")

@@ -215,6 +215,8 @@ def test_toxicity_knows_unseen_misspellings(spark):
     assert model.score(b"talk of every day you grubblez again") > 0.5 > model.score(text(0).encode())
     assert 0 <= model.score(None) == model.score(b"") < 0.5
     assert toxicity.without_toxic(docs, model).count() == 100
+    for labels in (none_marked := docs.select("doc_id", F.lit(0).alias("toxic")), none_marked.withColumn("toxic", F.lit(1)), none_marked.limit(0)):
+        assert toxicity.without_toxic(docs, toxicity.train(docs, labels)).count() == docs.count()
 
 
 def test_main_text_of_unseen_pages():
