@@ -29,19 +29,45 @@ from tokenizers import Tokenizer
 #: Sequences in a batch.
 BATCH = 1024
 
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
 
 class WordIds(dict):
-    """Token ids, as bytes, of each word seen; up to ``most`` short words at a time are remembered."""
+    """Token ids, as bytes, of each word seen; up to ``most`` short words at a time are remembered.
+
+    Words of Latin letters need only the tokenizer's merges, which takes a third of the time.
+    Other forms of one, as ``Word.``, are put together from it if the tokenizer sees them so.
+    """
 
-    most = 500_000
+    most = 1_500_000
+    marks = b".,;:!?"
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        sign = lambda letter: "".join(piece for piece, _ in split.pre_tokenize_str(normal.normalize_str(letter)))
+        self.signs = {ord(letter): sign(letter) for letter in map(chr, range(256)) if letter.isalpha()} if normal and split else {}
+        probe = "".join(map(chr, self.signs))
+        self.plain = self.signs and all(self.encode(f"{probe}{mark}X") == self.merge(probe) + self.encode(mark) + self.merge("X") for mark in self.marks.decode())
+
+    def encode(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
+
+    def merge(self, letters: str) -> bytes:
+        """The ids of a word of one piece, whose letters the merges know by signs of their own."""
+        return np.array([token.id for token in self.tokenizer.model.tokenize(letters.translate(self.signs))], self.kind).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.kind).tobytes()
+        text = word.decode()
+        stem = text.rstrip(self.marks.decode())
+        if not self.plain or not LATIN.fullmatch(stem):
+            ids = self.encode(text)
+        elif text.islower() and stem == text:
+            ids = self.merge(text)
+        else:
+            ids = self[stem.lower().encode()] + (self[text[len(stem) :].encode()] if len(stem) < len(text) else b"")
         if len(word) <= 64:
             if len(self) >= self.most:
                 self.clear()
