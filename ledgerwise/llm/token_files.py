@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -29,7 +30,8 @@ from tokenizers import Tokenizer
 #: Sequences in a batch.
 BATCH = 1024
 
-LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: A word of Latin letters and the marks after it.
+MARKED_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 
 class WordIds(dict):
@@ -39,35 +41,35 @@ class WordIds(dict):
     Other forms of one, as ``Word.``, are put together from it if the tokenizer sees them so.
     """
 
-    most = 1_500_000
-    marks = b".,;:!?"
+    most = 1_000_000
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.kind = np.dtype("u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "u4")
+        self.code, self.merges = self.kind.char, self.tokenizer.model
         normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         sign = lambda letter: "".join(piece for piece, _ in split.pre_tokenize_str(normal.normalize_str(letter)))
         self.signs = {ord(letter): sign(letter) for letter in map(chr, range(256)) if letter.isalpha()} if normal and split else {}
         probe = "".join(map(chr, self.signs))
-        self.plain = self.signs and all(self.encode(f"{probe}{mark}X") == self.merge(probe) + self.encode(mark) + self.merge("X") for mark in self.marks.decode())
+        self.plain = self.signs and all(self.encode(f"{probe}{mark}X") == self.merge(probe) + self.encode(mark) + self.merge("X") for mark in ".,;:!?")
 
     def encode(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
+        return array(self.code, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def merge(self, letters: str) -> bytes:
         """The ids of a word of one piece, whose letters the merges know by signs of their own."""
-        return np.array([token.id for token in self.tokenizer.model.tokenize(letters.translate(self.signs))], self.kind).tobytes()
+        return array(self.code, [token.id for token in self.merges.tokenize(letters.translate(self.signs))]).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        stem = text.rstrip(self.marks.decode())
-        if not self.plain or not LATIN.fullmatch(stem):
+        known = self.plain and MARKED_WORD.fullmatch(text)
+        if not known:
             ids = self.encode(text)
-        elif text.islower() and stem == text:
-            ids = self.merge(text)
+        elif known[2] or not text.islower():
+            ids = self[known[1].lower().encode()] + (self[known[2].encode()] if known[2] else b"")
         else:
-            ids = self[stem.lower().encode()] + (self[text[len(stem) :].encode()] if len(stem) < len(text) else b"")
+            ids = self.merge(text)
         if len(word) <= 64:
             if len(self) >= self.most:
                 self.clear()
