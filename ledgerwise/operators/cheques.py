@@ -40,9 +40,11 @@ CHEQUE_FEATURES = (
 )
 
 
-def type_cheque_ledger(raw: DataFrame) -> DataFrame:
+def type_cheque_ledger(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every tracker row with its typed columns, an ``outcome`` and a ``reject_reason``.
 
+    ``keep`` names further columns of ``raw`` to carry along.
+
     Blank amounts are dropped first; then a non-number amount or a non-blank date in
     no known format rejects the row.
     """
@@ -63,7 +65,7 @@ def type_cheque_ledger(raw: DataFrame) -> DataFrame:
         .otherwise(F.lit(KEPT))
     )
     return raw.select(
-        *[F.col(c) for c in RAW_COLUMNS],
+        *[F.col(c) for c in (*RAW_COLUMNS, *keep)],
         parsed_date.alias("date"),
         F.col("businessid").alias("bid"),
         amount.alias("amount_value"),
@@ -75,16 +77,16 @@ def type_cheque_ledger(raw: DataFrame) -> DataFrame:
     )
 
 
-def _kept(typed: DataFrame) -> DataFrame:
+def _kept(typed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return typed.where(F.col("outcome") == KEPT).select(
         "date", "bid", F.col("amount_value").alias("amount"), "finalstatus",
-        "bouncereason", "repldays",
+        "bouncereason", "repldays", *keep,
     )
 
 
-def clean_cheque_ledger(raw: DataFrame) -> DataFrame:
-    """Typed cheque rows: date, bid, amount, finalstatus, bouncereason (raw), repldays."""
-    return _kept(type_cheque_ledger(raw))
+def clean_cheque_ledger(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed cheque rows: date, bid, amount, finalstatus, bouncereason (raw), repldays and ``keep``."""
+    return _kept(type_cheque_ledger(raw, keep), keep)
 
 
 def cheque_rejects(raw: DataFrame) -> DataFrame:
@@ -103,9 +105,9 @@ def flag_customer_fault(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("custBounce", customer_fault(F.col("bouncereason")))
 
 
-def prepare_cheque_ledger(raw: DataFrame) -> DataFrame:
+def prepare_cheque_ledger(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean, classify and flag in one projection."""
-    return flag_customer_fault(classify_bounce_reasons(clean_cheque_ledger(raw)))
+    return flag_customer_fault(classify_bounce_reasons(clean_cheque_ledger(raw, keep)))
 
 
 def _money_sum(c: Column) -> Column:

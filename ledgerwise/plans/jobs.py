@@ -23,6 +23,7 @@ from ledgerwise.operators import (
     compare,
     credit,
     customers,
+    linkage,
     policy as rules,
     reports,
 )
@@ -439,6 +440,19 @@ def call_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return outcomes
 
 
+# ---- stores that belong together --------------------------------------------------------
+
+def linked_stores(spark: SparkSession, root: str) -> DataFrame:
+    i = _inputs(spark, root)
+    work_root(spark)
+    return linkage.linked_stores(pipeline.limits(i, DAILY_POLICY), customers.real_buyers(i.buyers))
+
+
+def payment_store_by_name(spark: SparkSession, root: str) -> DataFrame:
+    i = _inputs(spark, root)
+    return linkage.payment_store_by_name(i.businesses, cheques.prepare_cheque_ledger(i.cheque_ledger, keep=("store_name",)))
+
+
 # ---- streaming ------------------------------------------------------------------------
 
 def streaming_deliveries_due(spark: SparkSession, root: str) -> DataFrame:
