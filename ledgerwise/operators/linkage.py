@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import combinations, product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,13 +80,19 @@ def plain_name(name: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(name), " +", " "))
 
 
-def _two_parts(name: Column, length: Column, first: Column, second: Column, first_at: Column | int = 0, second_at: Column | int = 0) -> Column:
+def _two_parts(name: Column, length: Column, first_at: Column, second_at: Column) -> Column:
     """Parts ``first`` and ``second`` of a name of ``length`` characters, found so many places further on in ``name``."""
     cut = lambda part: F.floor(part * length / PARTS).cast("int")
     piece = lambda part, moved: F.substr(name, F.greatest(cut(part) + moved, F.lit(0)) + 1, cut(part + 1) - cut(part))
+    first, second = F.col("first"), F.col("second")
     return F.xxhash64(length, first, second, piece(first, first_at), piece(second, second_at))
 
 
+def _each_two_parts(names: DataFrame) -> DataFrame:
+    part = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    return names.withColumn("first", part).withColumn("second", part).where("first < second")
+
+
 def similar_names(names: DataFrame, wanted: DataFrame) -> DataFrame:
     """``name, wanted, edits``: all pairs of ``names`` and ``wanted`` at most two edits apart.
 
@@ -97,15 +101,15 @@ def similar_names(names: DataFrame, wanted: DataFrame) -> DataFrame:
     them, so names meet on two equal parts and their length. Half of a name is rare even where
     single words of it are common. The edits are then counted for those that meet.
     """
-    pairs = list(combinations(range(PARTS), 2))
-    numbers = lambda rows, *fields: F.explode(F.array(*[F.struct(*[F.lit(value).alias(field) for value, field in zip(row, fields)]) for row in rows]))
-    offered = names.toDF("name").withColumn("part", numbers(pairs, "first", "second"))
-    offered = offered.select("name", _two_parts(F.col("name"), F.length("name"), F.col("part.first"), F.col("part.second")).alias("key"))
+    offered = _each_two_parts(names.toDF("name")).select("name", _two_parts(F.col("name"), F.length("name"), F.lit(0), F.lit(0)).alias("key"))
     # what is inserted (or removed, if negative) before the first part, between both and after them
-    changes = [c for c in product(range(-MOST_EDITS, MOST_EDITS + 1), repeat=3) if sum(map(abs, c)) <= MOST_EDITS]
-    tried = wanted.toDF("wanted").withColumn("try", numbers([(*p, a, a + b, a + b + c) for p in pairs for a, b, c in changes], "first", "second", "first_at", "second_at", "longer"))
-    length = F.length("wanted") - F.col("try.longer")
-    tried = tried.where(length > 0).select("wanted", _two_parts(F.col("wanted"), length, *[F.col(f"try.{c}") for c in ("first", "second", "first_at", "second_at")]).alias("key"))
+    change, tried = F.explode(F.sequence(F.lit(-MOST_EDITS), F.lit(MOST_EDITS))), _each_two_parts(wanted.toDF("wanted"))
+    for gap in ("before", "between", "after"):
+        tried = tried.withColumn(gap, change)
+    tried = tried.where(F.abs("before") + F.abs("between") + F.abs("after") <= MOST_EDITS)
+    moved = F.col("before") + F.col("between")
+    length = F.length("wanted") - moved - F.col("after")
+    tried = tried.where(length > 0).select("wanted", _two_parts(F.col("wanted"), length, F.col("before"), moved).alias("key"))
     edits = F.levenshtein("name", "wanted", MOST_EDITS)
     return tried.distinct().join(offered, "key").select("name", "wanted", edits.alias("edits")).where("edits >= 0").distinct()
 
