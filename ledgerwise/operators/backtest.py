@@ -58,6 +58,33 @@ def backtest_totals(days: DataFrame) -> DataFrame:
     )
 
 
+def cheque_threshold_sweep(days: DataFrame, most: int = 10, policy: Policy = Policy()) -> DataFrame:
+    """What the cheque rule would accept and refuse of the replayed ``days`` under other bounce thresholds.
+
+    One row per ``cheque_threshold`` and ``total_threshold`` from 1 to ``most``. The days are
+    summed up once by their bounces before, counted as ``most`` + 1 beyond that, which leaves a
+    table of a few cells. Each cell then adds to all pairs of thresholds that accept it.
+    """
+    values = ("cheques", "bounced_value", "good_value")
+    top = lambda bounces: F.least(bounces, F.lit(most + 1)).cast("int")
+    listed = F.when(F.col("exceptions").isin(policy.whitelist, policy.blacklist), F.col("exceptions"))
+    own, both = F.col("prior_cheque_bounces"), F.col("prior_cheque_bounces") + F.col("prior_credit_bounces")
+    cells = days.withColumn("good_value", F.col("cheque_value") - F.col("bounced_value")).groupBy(listed.alias("listed"), top(own).alias("own"), top(both).alias("both")).agg(
+        *[F.sum(c).alias(c) for c in values]
+    )
+    every = F.explode(F.sequence(F.lit(1), F.lit(most)))
+    pairs = cells.withColumn("cheque_threshold", every).withColumn("total_threshold", every)
+    bounced_out = (F.col("own") >= F.col("cheque_threshold")) | (F.col("both") > F.col("total_threshold"))
+    refused = F.when(F.col("listed") == policy.whitelist, False).when(F.col("listed") == policy.blacklist, True).otherwise(bounced_out)
+    # thresholds appear even if there are no days at all
+    grid = days.sparkSession.range(1).select(every.alias("cheque_threshold")).withColumn("total_threshold", every)
+    total = lambda c, when: F.coalesce(F.sum(F.when(when, F.col(c))), F.lit(0))
+    return grid.join(pairs, ["cheque_threshold", "total_threshold"], "left").groupBy("cheque_threshold", "total_threshold").agg(
+        total("cheques", refused).cast("bigint").alias("refused_cheques"),
+        *[total(f"{kind}_value", when).cast(TOTAL).alias(f"{side}_{kind}_value") for side, when in (("refused", refused), ("accepted", ~refused)) for kind in ("bounced", "good")],
+    )
+
+
 def _loose(store_id: str) -> Column:
     """A store id without outer spaces and in lower case (A to Z only)."""
     return F.translate(F.trim(F.col(store_id)), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

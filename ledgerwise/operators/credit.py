@@ -189,6 +189,13 @@ def credit_ledger_typed(raw: DataFrame, amounts: str = "digits") -> DataFrame:
     )
 
 
+def credit_durations(raw: DataFrame) -> DataFrame:
+    """Kept rows with what tells how long they ran; ``has_days``: the tracker gives a number of days."""
+    return type_credit_ledger(raw).where(F.col("outcome") == KEPT).select(
+        "bid", "status", "repayDays", "collected_date", blank_to_empty(F.col("days_to_repay")).rlike("[0-9]").alias("has_days")
+    )
+
+
 def credit_rejects(raw: DataFrame, amounts: str = "digits") -> DataFrame:
     """Rejected tracker rows with their raw cells and the reason."""
     typed = type_credit_ledger(raw, amounts)

@@ -90,6 +90,11 @@ def _per_unit_value(units: Column) -> Column:
     return F.try_divide((units * F.col("order_item_amount")).cast("double"), F.col("quantity"))
 
 
+def net_line_value() -> Column:
+    """Value of an order line after cancellations and returns."""
+    return _per_unit_value(_net_units())
+
+
 def qualifying_lines(
     order_items: DataFrame, buyers: DataFrame, businesses: DataFrame, listings: DataFrame
 ) -> DataFrame:
@@ -357,6 +362,12 @@ def _promised_before(order_items: DataFrame, before: date) -> DataFrame:
     return order_items.where(time < F.lit(before.isoformat()).cast("timestamp_ntz")).withColumn("as_of", F.to_date(time))
 
 
+def deliveries_until(order_items: DataFrame, buyers: DataFrame, businesses: DataFrame, last: date, excluded_buyers: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`deliveries_due` for every promised date up to ``last`` at once, with the date as ``as_of``."""
+    per_buyer = value_per_buyer(_promised_before(order_items, last + timedelta(days=1)), excluded_buyers, ("as_of", "buyer_id"))
+    return per_buyer.join(buyer_stores(buyers, businesses), "buyer_id").groupBy("as_of", "bid", "storename", "phonenumber").agg(F.sum("order_value").alias("order_value"))
+
+
 def delivered_orders(order_items: DataFrame, buyers: DataFrame, before: date, excluded_buyers: tuple[str, ...] = ()) -> DataFrame:
     """``as_of, order_id, bid, phonenumber`` of the orders in :func:`past_deliveries`."""
     lines = _promised_before(order_items, before).where(~F.col("buyer_id").isin(*excluded_buyers))

@@ -246,16 +246,17 @@ def refresh_limits(
 
 
 def delivery_exposure(
-    limits: DataFrame, deliveries: DataFrame, policy: Policy = Policy(), keep: tuple[str, ...] = ()
+    limits: DataFrame, deliveries: DataFrame, policy: Policy = Policy(), keep: tuple[str, ...] = (), on: tuple[str, ...] = ("bid",)
 ) -> DataFrame:
     """Today's deliveries with the store's limits and which limits the value reaches.
 
     A delivery without a limits row keeps NULL limits and all flags false. ``keep`` names
-    further columns of ``deliveries`` to carry along.
+    further columns of ``deliveries`` to carry along; ``on`` says which columns, ``bid`` among
+    them, lead to the limits row.
     """
     p = policy
-    lim = limits.select("bid", *[c for c in EXPOSURE_FROM_LIMITS])
-    joined = deliveries.select(*DELIVERY_COLUMNS, *keep).join(lim, "bid", "left")
+    lim = limits.select(*on, *[c for c in EXPOSURE_FROM_LIMITS])
+    joined = deliveries.select(*DELIVERY_COLUMNS, *keep).join(lim, [*on], "left")
     value = F.col("order_value")
     if p.combined_limit == "credit_twice":
         combined = F.lit(2) * F.col("credit_limit_today")

@@ -26,6 +26,7 @@ from ledgerwise.operators import (
     linkage,
     policy as rules,
     reports,
+    settlement,
 )
 from ledgerwise.plans import daily, history, ingest, pipeline, review
 from ledgerwise.sources.sinks import read_snapshot, write_table
@@ -422,6 +423,20 @@ def cheque_rule_backtest(spark: SparkSession, root: str) -> DataFrame:
     return days
 
 
+def cheque_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    return backtest.cheque_threshold_sweep(cheque_rule_backtest(spark, root), policy=DAILY_POLICY)
+
+
+def limits_at_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Past deliveries with the limits then in force; writes the totals per reason beside them."""
+    i, out = _inputs(spark, root), _history(spark, root, "limits_at_delivery")
+    deliveries = customers.deliveries_until(i.order_items, i.buyers, i.businesses, RUN_DATE, DAILY_POLICY.excluded_buyers)
+    write_table(history.limits_at_delivery(deliveries, spark.read.parquet(f"{out}/limits"), RUN_DATE, DAILY_POLICY), f"{out}/audit")
+    audited = spark.read.parquet(f"{out}/audit")
+    write_table(history.delivery_audit_totals(audited), f"{out}/totals")
+    return audited
+
+
 def unlinked_payments(spark: SparkSession, root: str) -> DataFrame:
     i = _inputs(spark, root)
     return backtest.unlinked_payments(
@@ -440,6 +455,28 @@ def call_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return outcomes
 
 
+# ---- how debts run their course ----------------------------------------------------------
+
+def hold_history(spark: SparkSession, root: str) -> DataFrame:
+    i = _inputs(spark, root)
+    return settlement.hold_history(i.businesses, pipeline.cheque_ledger(i), RUN_DATE)
+
+
+def order_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """Every order with what payments cover of it; writes the open totals per store beside them."""
+    i, out = _inputs(spark, root), job_folder(spark, "order_settlement", root)
+    payments = settlement.cleared_payments(pipeline.cheque_ledger(i), credit.credit_ledger_typed(i.credit_ledger, DAILY_POLICY.credit_amounts))
+    write_table(settlement.order_settlement(settlement.order_values(i.order_items, i.buyers, i.businesses), payments, RUN_DATE), f"{out}/orders")
+    settled = spark.read.parquet(f"{out}/orders")
+    write_table(settlement.open_order_totals(settled), f"{out}/stores")
+    return settled
+
+
+def credit_repayment_curve(spark: SparkSession, root: str) -> DataFrame:
+    i = _inputs(spark, root)
+    return settlement.credit_repayment_curve(credit.credit_durations(i.credit_ledger), credit.credit_terms(i.credit_accounts), RUN_DATE)
+
+
 # ---- stores that belong together --------------------------------------------------------
 
 def linked_stores(spark: SparkSession, root: str) -> DataFrame:
