@@ -25,6 +25,7 @@ from ledgerwise.operators import (
     customers,
     linkage,
     policy as rules,
+    reconcile,
     reports,
     settlement,
 )
@@ -477,6 +478,25 @@ def credit_repayment_curve(spark: SparkSession, root: str) -> DataFrame:
     return settlement.credit_repayment_curve(credit.credit_durations(i.credit_ledger), credit.credit_terms(i.credit_accounts), RUN_DATE)
 
 
+# ---- trackers checked against themselves and the visits ----------------------------------
+
+def repeated_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Stores with repeated tracker rows; both runs of the limits share one store profile."""
+    i = _inputs(spark, root)
+    work_root(spark)
+    stores = pipeline.store_profile(i, DAILY_POLICY).checkpoint()
+    once = i.replace(cheque_ledger=i.cheque_ledger.distinct(), credit_ledger=i.credit_ledger.distinct())
+    repeats = reconcile.repeats_per_store(i.cheque_ledger, "businessid", "extra_cheques").join(
+        reconcile.repeats_per_store(i.credit_ledger, "cust_id", "extra_credits"), "bid", "full"
+    )
+    return reconcile.repeated_payments(repeats, pipeline.limits(i, DAILY_POLICY, stores), pipeline.limits(once, DAILY_POLICY, stores))
+
+
+def unrecorded_cheques(spark: SparkSession, root: str) -> DataFrame:
+    i = _inputs(spark, root)
+    return reconcile.unrecorded_cheques(i.store_visits, i.cheque_ledger)
+
+
 # ---- stores that belong together --------------------------------------------------------
 
 def linked_stores(spark: SparkSession, root: str) -> DataFrame:
