@@ -4,7 +4,8 @@ A window is ``window`` consecutive words of a benchmark item, or the whole item
 shorter. Every batch of documents is a shard with an FM-index of its own, in which all
 windows are searched. The index covers the words that benchmarks use: any other word breaks
 the text, as no window can span it, and pieces too short for a window are left out.
-Benchmarks are sent to the executors in blocks of bounded size, one after the other.
+Benchmarks are sent to the executors in blocks of bounded size. Each block is searched for in
+a job of its own, so that workers hold one at a time however large the benchmark is.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.llm.common import LOWER_ASCII, row_chunks
+from ledgerwise.llm.common import LOWER_ASCII, cut_lineage, row_chunks
 from ledgerwise.llm.phrases import PhraseIndex
 
 #: ASCII letters in lower case, digits and all bytes beyond ASCII make words; the rest parts them.
@@ -26,13 +27,11 @@ WORD_BYTES = bytes(b if b in b"0123456789abcdefghijklmnopqrstuvwxyz" or b > 127
 #: Words of benchmark text in a block: its windows take about 40 bytes each.
 BLOCK_WORDS = 400_000
 
-ROW = "id long, text binary, n_words long, hits array<long>, items array<long>"
-
 
 class Windows:
     """The distinct windows of some benchmark items, as rows of word numbers."""
 
-    def __init__(self, items: list[tuple[int | None, list[bytes]]], window: int):
+    def __init__(self, items: list[tuple[int | str | None, list[bytes]]], window: int):
         self.number: dict[bytes, int] = {}
         found: dict[tuple[int, ...], set] = {}
         for item, words in items:
@@ -103,6 +102,10 @@ def _blocks(benchmark: DataFrame, item_id: str, text: str, window: int) -> Itera
         yield Windows(block, window)
 
 
+def _no_items(benchmark: DataFrame, item_id: str) -> Column:
+    return F.array().cast(f"array<{benchmark.schema[item_id].dataType.simpleString()}>")
+
+
 def _marked(rows: DataFrame, windows: Windows, cut: bool) -> DataFrame:
     """``rows`` with the hits of one block of windows added, or with them cut out of the texts."""
     sent = rows.sparkSession.sparkContext.broadcast(windows)
@@ -145,10 +148,10 @@ def benchmark_overlap(
     repeat stay separate.
     """
     rows = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").cast("binary").alias("text"))
-    rows = rows.withColumns({"n_words": F.lit(0).cast("long"), "hits": F.array().cast("array<long>"), "items": F.array().cast("array<long>")})
+    rows = rows.withColumns({"n_words": F.lit(0).cast("long"), "hits": F.array().cast("array<long>"), "items": _no_items(benchmark, item_id)})
     found = False
     for windows in _blocks(benchmark, item_id, item_text, window):
-        rows, found = _marked(rows, windows, cut=False), True
+        rows, found = _marked(cut_lineage(rows) if found else rows, windows, cut=False), True
     if not found:
         rows = rows.withColumn("n_words", F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")), F.lit(0)).cast("long"))
     return rows.select(F.col("id").alias("doc_id"), "n_words", "hits", "items")
@@ -162,9 +165,10 @@ def without_benchmark(
     ``length`` names a column that holds the text's number of characters and follows the cut.
     """
     rest = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("rest")
-    rows = docs.select(rest, docs[f"`{text}`"].cast("binary").alias("text"), F.lit(0).cast("long").alias("n_words"), F.array().cast("array<long>").alias("hits"), F.array().cast("array<long>").alias("items"))
+    rows = docs.select(rest, docs[f"`{text}`"].cast("binary").alias("text"), F.lit(0).cast("long").alias("n_words"), F.array().cast("array<long>").alias("hits"), _no_items(benchmark, item_id).alias("items"))
+    found = False
     for windows in _blocks(benchmark, item_id, item_text, window):
-        rows = _marked(rows, windows, cut=True)
+        rows, found = _marked(cut_lineage(rows) if found else rows, windows, cut=True), True
     cut = F.col("text").cast("string")
     new = {text: cut} | ({length: F.when(F.size("items") > 0, F.length(cut)).otherwise(F.col("rest")[length]).cast(docs.schema[length].dataType)} if length else {})
     return rows.select(*[new.get(c, F.col("rest")[c]).alias(c) for c in docs.columns])

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from ledgerwise.llm.labelled_pages import labelled_pages
 
 MARKUP = re.compile(
-    r"<!--(?:.*?--\s*>|.*)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*>)|<[!?][^>]*>", re.S
+    r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*>)|<!--|<[!?][^>]*>", re.S
 )
+COMMENT_END = re.compile(r"--\s*+>")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 #: Tags whose content is no text of the page.
 UNSEEN = frozenset("script style template noscript title head svg textarea select iframe object".split())
@@ -44,6 +45,7 @@ def blocks(html: str) -> list[Block]:
     stack: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
     linked, at, size = 0, 0, len(html)
+    last = html.rfind(">") + 1  # no tag ends later, so none is looked for
 
     def close() -> None:
         nonlocal linked
@@ -54,8 +56,8 @@ def blocks(html: str) -> list[Block]:
         linked = 0
 
     while at < size:
-        tag = MARKUP.search(html, at)
-        piece = html[at : tag.start() if tag else size]
+        tag = MARKUP.search(html, at, last)
+        piece = html[at : tag.start()] if tag else html[at:].partition("<!--")[0]
         if piece:
             parts.append(piece)
             if any(name == "a" for name, _ in stack):
@@ -63,6 +65,9 @@ def blocks(html: str) -> list[Block]:
         if not tag:
             break
         at = tag.end()
+        if tag[0] == "<!--":
+            end = COMMENT_END.search(html, at)
+            at = end.end() if end else size
         name = (tag[2] or "").lower()
         if not name:
             continue

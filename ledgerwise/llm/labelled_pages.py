@@ -10,6 +10,7 @@ from __future__ import annotations
 import random
 
 #: Ways to mark up the article, and each kind of block that isn't part of it: tag and attributes.
+#: One article in eight stands directly in the page's body.
 ARTICLE = ["article", "main", "div class=article-body", "div class=post-content", "div id=content", "section class=story", "div class=entry-content", "div class=text", "div"]
 FURNITURE = {
     "menu": ["nav", "div class=menu", "ul class=navigation", "div id=nav", "div class=breadcrumb"],
@@ -28,7 +29,7 @@ def _words(rng: random.Random, least: int, most: int) -> str:
     return " ".join("".join(rng.choices(SYLLABLES, k=rng.randint(1, 4))) for _ in range(rng.randint(least, most)))
 
 
-def _part(rng: random.Random, kind: str) -> list[tuple[str, bool | None]]:
+def _part(rng: random.Random, kind: str, bare: bool = False) -> list[tuple[str, bool | None]]:
     """Markup of a part with a mark (None: markup only) for each piece."""
     where = rng.choice(ARTICLE if kind == "article" else FURNITURE[kind])
     inside: list[tuple[str, bool | None]] = []
@@ -38,6 +39,9 @@ def _part(rng: random.Random, kind: str) -> list[tuple[str, bool | None]]:
             text = _words(rng, 1, 90) + rng.choice([".", ".", "?", ""])
             inside += [(f"<{tag}>", None), (text, True), (f"</{tag}>", None)]
         inside = [("<h1>", None), (_words(rng, 1, 12), True), ("</h1>", None), *inside]
+        if bare:  # no element around it, perhaps not even paragraphs
+            text = _words(rng, 8, 90) + "."
+            inside = rng.choice([[(text, True), ("<hr>", None)], [(text, True), ("<hr>", None), *inside], inside])
         if rng.random() < 0.2:  # furniture in the middle of the article
             inside += _part(rng, rng.choice(["advert", "form", "sidebar", "comments"]))
     elif kind == "menu" or rng.random() < 0.3:
@@ -48,7 +52,7 @@ def _part(rng: random.Random, kind: str) -> list[tuple[str, bool | None]]:
             tag = rng.choice(["", "p", "div", "h3"])
             text = rng.choice(["", "", "© "] if kind == "footer" else [""]) + _words(rng, 1, 60 if kind == "comments" else 25) + rng.choice([".", ""])
             inside += [(f"<{tag}>" if tag else "<div>", None), (text, False), (f"</{tag}>" if tag else "</div>", None)]
-    return [(f"<{where}>", None), *inside, (f"</{where.split()[0]}>", None)]
+    return inside if bare else [(f"<{where}>", None), *inside, (f"</{where.split()[0]}>", None)]
 
 
 def labelled_pages(count: int = 600, seed: int = 11) -> list[tuple[str, list[bool]]]:
@@ -58,6 +62,6 @@ def labelled_pages(count: int = 600, seed: int = 11) -> list[tuple[str, list[boo
         rng = random.Random(seed * 100_003 + n)
         before = rng.sample(["menu", "header", "notice", "advert", "form", "sidebar"], rng.randint(0, 4))
         after = rng.sample(["comments", "sidebar", "advert", "notice", "form", "footer"], rng.randint(0, 4))
-        pieces = [piece for kind in (*before, "article", *after) for piece in _part(rng, kind)]
+        pieces = [piece for kind in (*before, "article", *after) for piece in _part(rng, kind, bare=kind == "article" and n % 8 == 0)]
         pages.append(("<html><body>" + "".join(piece for piece, _ in pieces) + "</body></html>", [mark for _, mark in pieces if mark is not None]))
     return pages

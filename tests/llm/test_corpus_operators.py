@@ -92,6 +92,20 @@ def test_benchmark_passages_are_found_and_cut(spark, docs, none, rows):
     assert decontamination.benchmark_overlap(docs, bench.limit(0)).where("size(hits) > 0").count() == 0
 
 
+@pytest.mark.parametrize("block_words", [3, 400_000])
+def test_items_with_text_ids_in_one_or_many_blocks(spark, docs, rows, monkeypatch, block_words):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)
+    items = {"b": " ".join((rows[2][1] or "").split()[:6]), "a": "alpha BETA", "10": "gamma delta école the", "9": "no such passage here"}
+    bench = spark.createDataFrame(list(items.items()), "item_id string, text string")
+    split = lambda text: "".join(c.lower() if c.isalnum() else " " for c in text or "").split()
+    found = decontamination.benchmark_overlap(docs, bench, window=4)
+    for row in found.collect():
+        text = f" {' '.join(split(rows[row.doc_id][1]))} "
+        within = lambda words: any(f" {' '.join(words[n : n + 4])} " in text for n in range(max(1, len(words) - 3)))
+        assert row["items"] == sorted(name for name, item in items.items() if within(split(item)))
+    assert decontamination.benchmark_overlap(decontamination.without_benchmark(docs, bench, window=4), bench, window=4).where("size(hits) > 0").count() == 0
+
+
 def test_exact_scores_and_a_model_that_beats_them(docs, none, rows):
     learn = [words_of(r[1]) + [None] for r in rows if r[0] % 5]
     counts = Counter(word for text in learn for word in text)
@@ -228,6 +242,15 @@ def test_main_text_of_unseen_pages():
     page = "<nav><a href=/>Home</a></nav><article><h1>A &amp; B</h1><p>One <b>two\n three<p>Four.</article><div class=comments><p>Nice!</div><script>x('</p>')</script>"
     assert model.main_text(page) == "A & B\n\nOne two three\n\nFour."
     assert model.main_text(page.replace("<article>", '<svg class="icon" /><article>')) == model.main_text(page)
+    bare = "<body><div class=menu><a href=x>Home</a></div>The article stands in the body itself.<p>It has more to say.</p><div class=footer>© us</div></body>"
+    assert extraction.train(labelled_pages()).main_text(bare) == "The article stands in the body itself.\n\nIt has more to say."
+
+
+def test_broken_markup_is_read_in_one_pass():
+    text = lambda page: [block.text for block in extraction.blocks(page)]
+    for part in ("<a", "x<", '<a "', "<a b ", "<!-- ", "<a 'b\">"):  # takes hours if the time grows with the square
+        text(part * 300_000)
+    assert text("<p>One<!-- a > b") == ["One"] and text("a > b <!-- c") == ["a > b"] and text("a<!-- > -->b<!---->c < d") == ["abc < d"]
 
 
 def test_edited_counts_equal_a_full_count(spark, docs, none, rows):
