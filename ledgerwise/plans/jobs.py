@@ -29,7 +29,7 @@ from ledgerwise.operators import (
     reports,
     settlement,
 )
-from ledgerwise.plans import daily, history, ingest, pipeline, review
+from ledgerwise.plans import daily, history, ingest, order_sizes, pipeline, review
 from ledgerwise.sources.sinks import read_snapshot, write_table
 from ledgerwise.sources.tables import Inputs, load_inputs, read_tracker, table_path
 from ledgerwise.streaming import jobs as streams
@@ -209,6 +209,13 @@ def order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return analytics.order_value_quantiles(exclude_test_accounts(spark, root))
 
 
+def order_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Order values since the earlier run date, from sketches of all days, which are written first."""
+    i, out = _inputs(spark, root), job_folder(spark, "order_size_quantiles", root)
+    order_sizes.publish_order_sizes(settlement.order_values(i.order_items, i.buyers, i.businesses), i.businesses, out)
+    return order_sizes.order_sizes(spark, out, EARLIER_RUN_DATE, RUN_DATE)
+
+
 # ---- limit policy ---------------------------------------------------------------------
 
 def assemble_exposure(spark: SparkSession, root: str) -> DataFrame:
