@@ -81,7 +81,7 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the passages of several lines that an earlier one has."""
-    return line_chunks.without_repeated_chunks(table(spark, folder, "documents")).select("doc_id", "text", "removed_chunks")
+    return line_chunks.without_repeated_chunks(table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -221,6 +221,22 @@ def test_repeated_passages_of_a_few_short_lines_go_whole(spark):
     assert [(r.text, r.removed_chunks) for r in line_chunks.without_repeated_chunks(made).orderBy("doc_id").collect()] == left
 
 
+def test_runs_with_equal_names_are_compared(spark, monkeypatch):
+    texts = ["\n".join(f"{letter}{n} " * 30 for n in range(10, 13)) for letter in "abca"]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
+    left = lambda: [r.text for r in line_chunks.without_repeated_chunks(made).orderBy("doc_id").collect()]
+    assert left() == [*texts[:3], ""]
+    monkeypatch.setattr(line_chunks, "_name", lambda content: F.length(content).cast("string").cast("binary"))
+    assert left()[:3] == texts[:3]  # nothing goes that isn't repeated
+
+
+def test_few_words_over_several_lines_are_no_passage(spark):
+    form = "Name:\nDate:\nSigned:"
+    texts = [f"{n} first\n{form}\n{n} last" for n in range(30)] + [form] * 3
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r.text for r in line_chunks.without_repeated_chunks(made).orderBy("doc_id").collect()] == texts
+
+
 def test_toxicity_knows_unseen_misspellings(spark):
     rng = random.Random(2)  # "grubble" stands for an insult
     text = lambda bad: " ".join(rng.choices(["plain", "words", "of", "every", "day", "talk", "again"], k=40) + (["grubble" + rng.choice(["", "s", "r"])] * 2 if bad else []))
