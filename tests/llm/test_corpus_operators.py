@@ -281,3 +281,32 @@ def test_edited_counts_equal_a_full_count(spark, docs, none, rows):
             text = text[: row.doc_id] + " new 's\n\n words" + text[row.doc_id + 7 :]
         assert row.edited_tokens == len(encode(text)) and sum(row.leaf_chars) == len(text)
     assert token_counts.count_tokens(none, ranks).count() == 0
+
+
+def test_later_edits_start_from_stored_leaves(spark, docs, rows):
+    ranks = token_counts.load_ranks(spark)
+    encode = token_counts.PieceCounts(ranks.value).encode
+    edit = lambda start, length, text: F.struct(start.alias("start"), F.lit(length).alias("length"), F.lit(text).alias("text"))
+    first = docs.withColumn("edits", F.array(edit(F.col("key") * 3, 5, "put in " * 400), edit(F.lit(None).cast("int"), 1, "x"), edit(F.lit(-4), 2, None)))
+    counted = token_counts.count_tokens(first, ranks, "edits").select("doc_id", "edited_tokens", "leaf_chars", "leaf_tokens")
+    later = first.withColumn("text", token_counts.edited_text(F.col("text"), F.col("edits"))).join(counted, "doc_id")
+    later = later.withColumn("edits", F.array(edit(F.col("key") * 40, 9, "'s  new")))
+    texts = {r.doc_id: (r.text, r.after, r.edited_tokens) for r in later.withColumn("after", token_counts.edited_text(F.col("text"), F.col("edits"))).collect()}
+    for n, text, *_ in rows:
+        text = (text or "")[: n * 3] + "put in " * 400 + (text or "")[n * 3 + 5 :]
+        assert texts[n][0] == text[2:] and texts[n][1] == text[2:][: n * 40] + "'s  new" + text[2:][n * 40 + 9 :]
+    for row in token_counts.count_tokens(later, ranks, "edits", leaves=("leaf_chars", "leaf_tokens")).collect():
+        before, after, tokens = texts[row.doc_id]
+        assert row.n_tokens == tokens == len(encode(before)) and row.edited_tokens == len(encode(after))
+        assert row.encoded_chars < 4 * token_counts.LEAF and max(row.leaf_chars) < 3 * token_counts.LEAF
+
+
+def test_edits_of_a_tree_keep_its_sums():
+    rng = random.Random(8)
+    counted = type("Lengths", (dict,), {"__missing__": lambda self, piece: len(piece) // 3 + 1})()
+    text = ""
+    tree = token_counts.CountTree.of(text, counted)
+    for _ in range(1500):
+        new = "".join(rng.choices(["a", " ", "'s", "word ", "  \n", "12", "."], k=rng.choice([0, 3, 40, 600])))
+        text, _ = tree.edit(text, rng.randint(0, len(text) + 3), rng.choice([0, 5, 900, 3000]), new, counted)
+        assert (tree.chars[1], tree.tokens[1]) == (len(text), token_counts.CountTree.of(text, counted).tokens[1])
