@@ -5,36 +5,31 @@ levels half a power of two apart, and an n-gram of level q puts q marks in the f
 and Osborne, 2007). To read a count back, a worker probes for marks 1, 2, 3 ... until one is
 missing. The filter has no false negatives; its false positives can only raise a count.
 
-The n-grams fall into ranges of their hash. Each range fills a slice of the filter, sized by
-what it holds, in a task of its own. Slices are sent to the workers in sections of at most
-``MOST_BYTES``; with more than one section the texts are gone through once for each, and every
-word is scored where the slice of its pair is. If the slices of single words take up more than
-half a section, they are sent in sections of their own first, and what each text's words are
-found to count is kept with the text.
+The n-grams fall into ranges of their hash, and each range has a slice of the filter, sized by
+what it holds. The slices stay where they are filled: texts are read once, in chunks, and every
+chunk sends its different n-grams to the tasks that hold their slices, which send the levels
+back. So the work grows with the texts, however large the filter gets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.common import WordHashes, cut_lineage, row_chunks, words_of
 
 #: Filter bits for each mark, and bits that a mark sets; all lie in one 64-bit cell.
 BITS_A_MARK, BITS_SET = 10, 4
-#: Largest part of the filter that workers hold at a time.
-MOST_BYTES = 64 << 20
+#: Bytes of text whose n-grams are sent to the filter at a time.
+MOST_BYTES = 16 << 20
 #: N-grams that a range holds on average.
 RANGE_NGRAMS = 2_000_000
-#: Most words whose exact counts are broadcast; the counts of the others are joined.
-COMMON_WORDS = 1 << 18
 #: How many occurrences of a word it takes before its pairs weigh as much as the word alone.
 PRIOR = 50.0
 
@@ -139,217 +134,158 @@ def _before(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return before
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word`` (hash as a signed long) and ``count`` over column ``text``, ends of text included."""
+def _planes(numbers: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones and so on: high bytes are mostly zero and compress."""
+    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for batch in batches:
-            column = batch["text"].to_pylist()
-            found = [np.unique(_tokens([column[n] for n in rows], known)[0], return_counts=True) for rows in row_chunks(column)]
-            for words, counts in found:
-                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "count"])
 
-    return texts.select("text").mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
-def filter_slices(texts: DataFrame, ranges: int) -> DataFrame:
-    """``part`` and ``cells``: the slice of each range, words and pairs in ranges of their own.
+def _chunks(rows: DataFrame) -> DataFrame:
+    """Runs of texts with their words as numbers.
 
-    Words have parts 0 to ``ranges`` - 1, pairs those from ``ranges`` on. Each task first adds up
-    the n-grams of many texts, and sends them on as packed arrays.
+    Per chunk: ``chunk``, lists ``doc_id, learned, scored, lengths`` with an entry for each text,
+    ``words`` (different hashes, ascending, as packed differences) and ``tokens`` (places in ``words``).
     """
+    most = MOST_BYTES
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, chunk = WordHashes(), TaskContext.get().partitionId() << 32
         for batch in batches:
             column = batch["text"].to_pylist()
-            for rows in row_chunks(column, 12 << 20):
-                tokens, lengths = _tokens([column[n] for n in rows], known)
-                out: list[tuple[int, bytes, bytes]] = []
-                for base, keys in ((0, word_key(tokens)), (ranges, pair_key(_before(tokens, lengths), tokens))):
-                    keys, counts = np.unique(keys, return_counts=True)
-                    edges = np.searchsorted(_range(keys, ranges), np.arange(ranges + 1))
-                    out += [(base + n, keys[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes()) for n, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), (pa.int32(), pa.binary(), pa.binary()))], ["part", "keys", "counts"])
-
-    def fill(table: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]])
-        counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["counts"]])
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order]
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        cells = fill_slice(keys[first], np.add.reduceat(counts, first, dtype=np.int64))
-        return pa.table({"part": table["part"][:1], "cells": pa.array([cells.tobytes()], pa.binary())})
-
-    gathered = texts.select("text").mapInArrow(gather, "part int, keys binary, counts binary")
-    return gathered.groupBy("part").applyInArrow(fill, "part int, cells binary")
-
-
-def _sections(slices: DataFrame, sizes: np.ndarray, base: int, most: int) -> Iterator[tuple[CountFilter, int, int]]:
-    """The filter of the parts from ``base`` on, in sections of ``most`` bytes or one slice, and the ranges they cover.
-
-    ``sizes`` has the bytes of each range's slice.
-    """
-    low = 0
-    while low < len(sizes):
-        high = low + max(1, int(np.searchsorted(np.cumsum(sizes[low:]), most, side="right")))
-        chosen = slices.where(F.col("part").between(base + low, base + high - 1))
-        cells = np.where((np.arange(len(sizes)) >= low) & (np.arange(len(sizes)) < high), sizes // 8, 0)
-        yield CountFilter.of(((part - base, data) for part, data in chosen.toLocalIterator()), cells), low, high
-        low = high
-
-
-def _by_range(tokens: np.ndarray, lengths: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order of each text's words by range, text after text, and the ranges in that order."""
-    part = _range(word_key(tokens), ranges)
-    order = np.lexsort((part, np.repeat(np.arange(len(lengths)), lengths)))
-    return order, part[order]
-
-
-def _with_levels(rows: DataFrame, sections: Iterator[tuple[CountFilter, int, int]]) -> DataFrame:
-    """``row, text, levels``: the levels of each text's words by range, a byte each, in pieces."""
-
-    def look_up(section: tuple[CountFilter, int, int]) -> DataFrame:
-        sent = rows.sparkSession.sparkContext.broadcast(section)
-
-        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known, (single, low, high) = WordHashes(), sent.value
-            for batch in batches:
-                column = batch["text"].to_pylist()
-                for chunk in row_chunks(column):
-                    tokens, lengths = _tokens([column[n] for n in chunk], known)
-                    order, part = _by_range(tokens, lengths, len(single.sizes))
-                    here = (part >= low) & (part < high)
-                    levels = single.levels(word_key(tokens[order[here]])).astype(np.uint8)
-                    ends = np.concatenate([[0], np.cumsum(here)])[np.concatenate([[0], np.cumsum(lengths)])]
-                    yield pa.RecordBatch.from_arrays([batch["row"].slice(chunk.start, len(chunk)), pa.array(np.full(len(chunk), low)), pa.array([levels[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())], ["row", "low", "levels"])
-
-        written = cut_lineage(rows.select("row", "text").mapInArrow(find, "row long, low long, levels binary"))
-        sent.destroy()
-        return written
-
-    found = reduce(DataFrame.union, map(look_up, sections)).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("low", "levels")))["levels"].alias("levels"))
-    return cut_lineage(rows.select("row", "text").join(found, "row"))
-
-
-def _common_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Hashes and counts of the most frequent words, at most ``COMMON_WORDS``, and if these are all."""
-    digits = F.length(F.bin("count"))
-    held, least = 0, 65
-    for bits, words in counts.groupBy(digits.alias("bits")).count().orderBy(F.desc("bits")).collect():
-        held += words
-        if held <= COMMON_WORDS:
-            least = bits
-    found = counts.where(digits >= least).toPandas().sort_values("word", kind="stable")
-    return found["word"].to_numpy(np.int64), found["count"].to_numpy(np.int64), held <= COMMON_WORDS
-
-
-def _rare_by_text(words: np.ndarray, text: np.ndarray, texts: int) -> tuple[pa.Array, pa.Array]:
-    """The different words of each text and how often each occurs, as two list columns."""
-    order = np.lexsort((words, text))
-    words, text = words[order], text[order]
-    first = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (text[1:] != text[:-1])])[: len(words)])
-    ends = pa.array(np.searchsorted(text[first], np.arange(texts + 1)).astype(np.int32))
-    times = np.diff(np.concatenate([first, [len(words)]]))
-    return pa.ListArray.from_arrays(ends, pa.array(words[first])), pa.ListArray.from_arrays(ends, pa.array(times))
-
-
-def _base_scores(rows: DataFrame, counts: DataFrame, floor: float) -> DataFrame:
-    """``row, doc_id, n_tokens, n_known, base_score`` from exact counts."""
-    words, times, everything = _common_words(counts)
-    table = rows.sparkSession.sparkContext.broadcast((np.append(words, np.iinfo(np.int64).max), np.append(times, 0)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, (words, times) = WordHashes(), table.value
-        for batch in batches:
-            column = batch["text"].to_pylist()
-            for chunk in row_chunks(column):
-                tokens, lengths = _tokens([column[n] for n in chunk], known)
-                tokens, starts = tokens.view(np.int64), np.cumsum(lengths) - lengths
-                at = np.searchsorted(words, tokens)
-                count = np.where(words[at] == tokens, times[at], 0)
-                open_ = (count == 0) & (not everything)
-                base = np.add.reduceat(np.where(open_, 0.0, np.log10((count + 0.5) / floor)), starts)
-                rare = _rare_by_text(tokens[open_], np.repeat(np.arange(len(lengths)), lengths)[open_], len(lengths))
-                part = batch.slice(chunk.start, len(chunk))
-                yield pa.RecordBatch.from_arrays([part["row"], part["doc_id"], pa.array(lengths), pa.array(np.add.reduceat((count > 0).astype(np.int64), starts)), pa.array(base), *rare], ["row", "doc_id", "n_tokens", "n_known", "base_score", "words", "times"])
+            for texts in row_chunks(column, most):
+                tokens, lengths = _tokens([column[n] for n in texts], known)
+                words, tokens = np.unique(tokens, return_inverse=True)
+                lists = [*(batch[name].slice(texts.start, len(texts)) for name in ("doc_id", "learned", "scored")), pa.array(lengths)]
+                packed = [pa.compress(_planes(x), codec="zstd", asbytes=True) for x in (np.diff(words, prepend=np.uint64(0)), tokens.astype(np.uint32))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([chunk]), *(pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), x) for x in lists), *(pa.array([x], pa.binary()) for x in packed)],
+                    ["chunk", "doc_id", "learned", "scored", "lengths", "words", "tokens"],
+                )
+                chunk += 1
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    scored = rows.mapInArrow(score, f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, words array<long>, times array<long>")
-    if everything:
-        return scored.drop("words", "times")
-    scored = cut_lineage(scored)
-    rare = scored.select("row", F.explode(F.arrays_zip("words", "times")).alias("x")).select("row", F.col("x.words").alias("word"), "x.times")
-    count = F.coalesce(F.col("count"), F.lit(0))
-    more = rare.join(counts, "word", "left").groupBy("row").agg(
-        F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("known"), F.sum(F.col("times") * F.log10((count + 0.5) / floor)).alias("more")
-    )
-    return scored.join(more, "row", "left").select(
-        "row", "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"), (F.col("base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score")
-    )
-
-
-def _model_scores(rows: DataFrame, single: CountFilter | None, section: tuple[CountFilter, int, int], floor: float) -> DataFrame:
-    """``row, part``: what the words whose pairs lie in this section add to each text's log10 probability.
-
-    Without a filter of single words, ``rows`` has their ``levels``. The result is written at
-    once, so that the workers hold one section at a time.
+    return rows.mapInArrow(number, f"chunk long, doc_id array<{kind}>, learned array<boolean>, scored array<boolean>, lengths array<long>, words binary, tokens binary")
+
+
+@dataclass
+class Chunk:
+    """The texts of a row of ``_chunks``."""
+
+    words: np.ndarray
+    tokens: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, lengths: list[int], words: bytes, tokens: bytes) -> Chunk:
+        unpack = lambda data, size, kind: _from_planes(pa.decompress(data, size * np.dtype(kind).itemsize, codec="zstd", asbytes=True), kind)
+        places = unpack(tokens, sum(lengths), np.uint32)
+        return cls(np.cumsum(unpack(words, int(places.max()) + 1, np.uint64), dtype=np.uint64), places, np.array(lengths))
+
+    def single(self) -> tuple[np.ndarray, np.ndarray]:
+        """Ascending keys of the different words, and the place of each token's key among them."""
+        keys, back = np.unique(word_key(self.words), return_inverse=True)
+        return keys, back[self.tokens]
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The same for each token with the one before it."""
+        tokens = self.words[self.tokens]
+        return np.unique(pair_key(_before(tokens, self.lengths), tokens), return_inverse=True)
+
+
+def _any_scored() -> Column:
+    return F.exists("scored", lambda x: x)
+
+
+def _ngrams(chunks: DataFrame, ranges: int, pairs: bool) -> DataFrame:
+    """``chunk, part, keys, counts``: each chunk's different words or pairs by range, and how often texts to learn from have them.
+
+    Words have parts 0 to ``ranges`` - 1, pairs those from ``ranges`` on. Chunks without a text to score have no number.
     """
-    sent = rows.sparkSession.sparkContext.broadcast((single, *section))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, (single, pairs, low, high) = WordHashes(), sent.value
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch["text"].to_pylist()
-            for chunk in row_chunks(column):
-                tokens, lengths = _tokens([column[n] for n in chunk], known)
-                starts, keys = np.cumsum(lengths) - lengths, pair_key(_before(tokens, lengths), tokens)
-                if single:
-                    alone = single.counts(word_key(tokens))
-                else:
-                    alone = np.empty(len(tokens))
-                    found = b"".join(piece for n in chunk for piece in batch["levels"][n].as_py())
-                    alone[_by_range(tokens, lengths, len(pairs.sizes))[0]] = COUNT_OF[np.frombuffer(found, np.uint8)]
-                history = np.concatenate([alone[-1:], alone[:-1]])
-                history[starts] = alone[-1]  # as many texts start as end
-                where = _range(keys, len(pairs.sizes))
-                chance = (pairs.counts(keys) + PRIOR * (alone + 0.5) / floor) / (history + PRIOR)
-                # a false positive may count a pair more often than the word before it
-                share = np.where((where >= low) & (where < high), np.log10(np.minimum(chance, 1.0)), 0.0)
-                yield pa.RecordBatch.from_arrays([batch["row"].slice(chunk.start, len(chunk)), pa.array(np.add.reduceat(share, starts))], ["row", "part"])
-
-    written = cut_lineage(rows.mapInArrow(score, "row long, part double"))
-    sent.destroy()
-    return written
-
-
-def score_texts(docs: DataFrame, learn: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+            for row in range(batch.num_rows):
+                number, learned, lengths, words, tokens = (column[row].as_py() for column in batch.columns)
+                chunk = Chunk.of(lengths, words, tokens)
+                keys, back = chunk.pairs() if pairs else chunk.single()
+                counts = np.bincount(back, np.repeat(learned, lengths), len(keys)).astype(np.uint32)
+                edges = np.searchsorted(_range(keys, ranges), np.arange(ranges + 1))
+                out = [(number, pairs * ranges + n, _planes(np.diff(keys[a:b], prepend=np.uint64(0))), _planes(counts[a:b])) for n, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.binary(), pa.binary()))], ["chunk", "part", "keys", "counts"])
+
+    return chunks.select(F.when(_any_scored(), F.col("chunk")), "learned", "lengths", "words", "tokens").mapInArrow(gather, "chunk long, part int, keys binary, counts binary")
+
+
+def _looked_up(ngrams: DataFrame, exact: bool) -> DataFrame:
+    """``chunk, part, levels, counts, learned``: what the filter holds of each chunk's n-grams, in the order of their keys.
+
+    The task of a range fills its slice of the filter and reads the levels from it. ``counts`` has
+    the ``exact`` counts if wanted; ``learned``, on one row of each part, is how many n-grams the slice holds.
+    """
+
+    def answer(table: pa.Table) -> pa.Table:
+        sent = [np.cumsum(_from_planes(x.as_py(), np.uint64), dtype=np.uint64) for x in table["keys"]]
+        keys, back = np.unique(np.concatenate(sent), return_inverse=True)
+        counts = np.bincount(back, np.concatenate([_from_planes(x.as_py(), np.uint32) for x in table["counts"]])).astype(np.int64)
+        cells = fill_slice(keys[counts > 0], counts[counts > 0])
+        levels = CountFilter.of([(0, cells.tobytes())], np.array([len(cells)])).levels(keys).astype(np.uint8)
+        places = np.split(back, np.cumsum([len(x) for x in sent])[:-1])
+        return pa.table({
+            "chunk": table["chunk"], "part": table["part"], "levels": pa.array([levels[x].tobytes() for x in places], pa.binary()),
+            "counts": pa.array([_planes(counts[x]) if exact else None for x in places], pa.binary()), "learned": pa.array([int((counts > 0).sum()), *[0] * (len(sent) - 1)]),
+        })
+
+    return ngrams.groupBy("part").applyInArrow(answer, "chunk long, part int, levels binary, counts binary, learned long")
+
+
+def _scores(chunks: DataFrame, found: DataFrame, total: int, floor: float) -> DataFrame:
+    """The scores of each text from what the filter holds of its chunk's words and pairs."""
+
+    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
+        chunk = Chunk.of(*(texts[name][0].as_py() for name in ("lengths", "words", "tokens")))
+        found, starts = found.sort_by("part"), np.cumsum(chunk.lengths) - chunk.lengths
+        levels = np.frombuffer(b"".join(found["levels"].to_pylist()), np.uint8)
+        exact = np.concatenate([_from_planes(x, np.int64) for x in found["counts"].to_pylist() if x])
+        word, pair = chunk.single()[1], chunk.pairs()[1]
+        alone, both, base = COUNT_OF[levels[: len(exact)]][word], COUNT_OF[levels[len(exact) :]][pair], np.log10((exact + 0.5) / floor)[word]
+        history = np.concatenate([alone[-1:], alone[:-1]])
+        history[starts] = alone[-1]  # as many texts start as end
+        # a false positive may count a pair more often than the word before it
+        model = np.log10(np.minimum((both + PRIOR * (alone + 0.5) / floor) / (history + PRIOR), 1.0))
+        scored = pa.table({
+            "doc_id": texts["doc_id"].combine_chunks().flatten(), "n_tokens": chunk.lengths, "n_known": np.add.reduceat((exact > 0)[word].astype(np.int64), starts),
+            "train_tokens": np.full(len(starts), total), "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(model, starts),
+        })
+        return scored.filter(texts["scored"].combine_chunks().flatten())
+
+    kind = chunks.schema["doc_id"].dataType.elementType.simpleString()
+    texts = chunks.where(_any_scored()).select("chunk", "doc_id", "scored", "lengths", "words", "tokens")
+    return texts.groupBy("chunk").cogroup(found.where("chunk IS NOT NULL").groupBy("chunk")).applyInArrow(score, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+
+
+def score_texts(docs: DataFrame, learn: DataFrame | Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score the texts of ``docs`` by a model of those in ``learn``.
 
-    Per row: ``doc_id, n_tokens, n_known, train_tokens, base_score, score``. Tokens are the
-    lower-cased words and one end of text. ``base_score`` comes from exact word counts, with
-    half a count added to each word; ``score`` is the bigram model's log10 probability, smoothed
-    towards the single words. A null text is empty and scores its end alone. Without anything
-    to learn from, every word is new and both scores follow from the added half counts. Rows
-    that repeat stay separate.
+    ``learn`` is a table with column ``text``, or a condition on the rows of ``docs``, which are
+    then gone through only once. Per row: ``doc_id, n_tokens, n_known, train_tokens, base_score,
+    score``. Tokens are the lower-cased words and one end of text. ``base_score`` comes from exact
+    word counts, with half a count added to each word; ``score`` is the bigram model's log10
+    probability, smoothed towards the single words. A null text is empty and scores its end alone.
+    Without anything to learn from, every word is new and both scores follow from the added half
+    counts. Rows that repeat stay separate.
     """
-    learn = learn.select(F.col(f"`{text}`").cast("binary").alias("text"))
-    counts = cut_lineage(word_counts(learn))
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    floor = total + 0.5 * (distinct + 1)
-    ranges = 1 + total // RANGE_NGRAMS
-    slices = cut_lineage(filter_slices(learn, ranges))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").cast("binary").alias("text"))
-    base = _base_scores(rows, counts, floor)
-    held = dict(slices.select("part", F.octet_length("cells")).collect())
-    words, pairs = np.array([held.get(part, 0) for part in range(2 * ranges)], np.int64).reshape(2, ranges)
-    texts, single, room = rows.select("row", "text"), None, MOST_BYTES
-    if words.sum() <= MOST_BYTES // 2:
-        single, *_ = next(_sections(slices, words, 0, MOST_BYTES))
-        room -= int(words.sum())
-    else:
-        texts = _with_levels(texts, _sections(slices, words, 0, MOST_BYTES))
-    parts = [_model_scores(texts, single, section, floor) for section in _sections(slices, pairs, ranges, room)]
-    model = reduce(DataFrame.union, parts).groupBy("row").agg(F.sum("part").alias("score"))
-    return base.join(model, "row").select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    texts, some = F.col(f"`{text}`").cast("binary").alias("text"), isinstance(learn, Column)
+    rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), texts, (F.coalesce(learn, F.lit(False)) if some else F.lit(False)).alias("learned"), F.lit(True).alias("scored"))
+    if not some:
+        rows = rows.union(learn.select(F.lit(None).cast(rows.schema["doc_id"].dataType), texts, F.lit(True), F.lit(False)))
+    chunks = cut_lineage(_chunks(rows))
+    tokens = lambda lengths: F.coalesce(F.sum(F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0))
+    size, total = chunks.agg(tokens("lengths"), tokens(F.zip_with("lengths", "learned", lambda n, yes: F.when(yes, n).otherwise(0)))).first()
+    ranges = 1 + size // RANGE_NGRAMS
+    words = cut_lineage(_looked_up(_ngrams(chunks, ranges, pairs=False), exact=True))
+    distinct = words.agg(F.coalesce(F.sum("learned"), F.lit(0))).first()[0]
+    pairs = _looked_up(_ngrams(chunks, ranges, pairs=True), exact=False)
+    return _scores(chunks, words.union(pairs), total, total + 0.5 * (distinct + 1))

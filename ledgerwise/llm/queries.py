@@ -47,7 +47,7 @@ def fold(doc_id: str = "doc_id", folds: int = 5) -> Column:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of each document under a bigram model of four fifths of them."""
     docs = table(spark, folder, "documents")
-    scored = language_model.score_texts(docs, docs.where(fold() != 1))
+    scored = language_model.score_texts(docs, fold() != 1)
     return scored.select("doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -128,6 +128,28 @@ def test_scores_do_not_depend_on_how_much_of_the_filter_is_sent_at_once(docs, mo
     assert scores() == pytest.approx(whole)
 
 
+def test_a_larger_filter_takes_no_more_passes_over_the_texts(spark, docs, monkeypatch):
+    def jobs(group):
+        spark.sparkContext.setJobGroup(group, group)
+        scores = {r.doc_id: r.score for r in language_model.score_texts(docs, docs.where("doc_id % 5 != 0")).collect()}
+        spark.sparkContext.setJobGroup("other", "other")
+        return scores, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    monkeypatch.setattr(language_model, "RANGE_NGRAMS", 200)
+    monkeypatch.setattr(language_model, "MOST_BYTES", 1 << 20)
+    few, expected = jobs("large parts")
+    monkeypatch.setattr(language_model, "MOST_BYTES", 400)
+    many, found = jobs("small parts")
+    assert found == expected and many == pytest.approx(few)
+
+
+def test_rows_to_learn_from_can_be_a_condition(docs):
+    some = F.col("doc_id") % 5 != 0
+    scores = lambda learn: {r.doc_id: r[1:] for r in language_model.score_texts(docs, learn).collect()}
+    expected = scores(docs.where(some))
+    assert {n: pytest.approx(x) for n, x in expected.items()} == scores(some)
+
+
 def test_filter_counts_are_never_too_low():
     keys, counts = language_model.mix(np.arange(1, 5001, dtype=np.uint64)), np.arange(1, 5001)
     cells = language_model.fill_slice(keys, counts)
