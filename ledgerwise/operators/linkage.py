@@ -70,8 +70,8 @@ def linked_stores(limits: DataFrame, buyers: DataFrame) -> DataFrame:
 
 # ---- stores by name -----------------------------------------------------------------------
 
-#: A name is cut into so many parts. Two edits touch two of them at most, so two others survive.
-PARTS = 4
+#: A name is cut into so many parts. Two edits touch two of them at most, so all others survive.
+PARTS = 10
 MOST_EDITS = 2
 
 
@@ -80,38 +80,43 @@ def plain_name(name: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(name), " +", " "))
 
 
-def _two_parts(name: Column, length: Column, first_at: Column, second_at: Column) -> Column:
-    """Parts ``first`` and ``second`` of a name of ``length`` characters, found so many places further on in ``name``."""
+def _without_two_parts(name: Column, length: Column, in_first: Column, in_second: Column) -> Column:
+    """What surrounds parts ``first`` and ``second`` of a name of ``length`` characters.
+
+    In ``name`` these two parts are longer by ``in_first`` and ``in_second`` characters.
+    """
     cut = lambda part: F.floor(part * length / PARTS).cast("int")
-    piece = lambda part, moved: F.substr(name, F.greatest(cut(part) + moved, F.lit(0)) + 1, cut(part + 1) - cut(part))
+    piece = lambda start, end, moved: F.substr(name, F.greatest(start + moved, F.lit(0)) + 1, end - start)
     first, second = F.col("first"), F.col("second")
-    return F.xxhash64(length, first, second, piece(first, first_at), piece(second, second_at))
+    pieces = piece(F.lit(0), cut(first), F.lit(0)), piece(cut(first + 1), cut(second), in_first), piece(cut(second + 1), length, in_first + in_second)
+    return F.xxhash64(length, first, second, *pieces)
 
 
 def _each_two_parts(names: DataFrame) -> DataFrame:
     part = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    # a number keeps Spark from joining small partitions, which would put the many rows made here into one task
+    names = names.repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return names.withColumn("first", part).withColumn("second", part).where("first < second")
 
 
 def similar_names(names: DataFrame, wanted: DataFrame) -> DataFrame:
     """``name, wanted, edits``: all pairs of ``names`` and ``wanted`` at most two edits apart.
 
-    Both tables hold distinct names in their only column. Two of a name's four parts are also
-    in any name two edits away, moved by as many places as were inserted or removed before
-    them, so names meet on two equal parts and their length. Half of a name is rare even where
-    single words of it are common. The edits are then counted for those that meet.
+    Both tables hold distinct names in their only column. All but two of a name's parts are also
+    in any name two edits away, moved by as many places as were inserted or removed before them,
+    so names meet on their length and all that surrounds two parts. Few names differ in two short
+    places only, even where many end in the same words. The edits are then counted for those that
+    meet.
     """
-    offered = _each_two_parts(names.toDF("name")).select("name", _two_parts(F.col("name"), F.length("name"), F.lit(0), F.lit(0)).alias("key"))
-    # what is inserted (or removed, if negative) before the first part, between both and after them
+    offered = _each_two_parts(names.toDF("name")).select("name", _without_two_parts(F.col("name"), F.length("name"), F.lit(0), F.lit(0)).alias("key"))
+    # what is inserted into each of the two parts (or removed, if negative)
     change, tried = F.explode(F.sequence(F.lit(-MOST_EDITS), F.lit(MOST_EDITS))), _each_two_parts(wanted.toDF("wanted"))
-    for gap in ("before", "between", "after"):
-        tried = tried.withColumn(gap, change)
-    tried = tried.where(F.abs("before") + F.abs("between") + F.abs("after") <= MOST_EDITS)
-    moved = F.col("before") + F.col("between")
-    length = F.length("wanted") - moved - F.col("after")
-    tried = tried.where(length > 0).select("wanted", _two_parts(F.col("wanted"), length, F.col("before"), moved).alias("key"))
+    tried = tried.withColumn("in_first", change).withColumn("in_second", change).where(F.abs("in_first") + F.abs("in_second") <= MOST_EDITS)
+    length = F.length("wanted") - F.col("in_first") - F.col("in_second")
+    tried = tried.where(length > 0).select("wanted", _without_two_parts(F.col("wanted"), length, F.col("in_first"), F.col("in_second")).alias("key"))
     edits = F.levenshtein("name", "wanted", MOST_EDITS)
-    return tried.distinct().join(offered, "key").select("name", "wanted", edits.alias("edits")).where("edits >= 0").distinct()
+    # Spark takes the keys for as small as the names that they come from, and would broadcast them
+    return tried.distinct().join(offered.hint("merge"), "key").select("name", "wanted", edits.alias("edits")).where("edits >= 0").distinct()
 
 
 def payment_store_by_name(businesses: DataFrame, cheques: DataFrame) -> DataFrame:

@@ -93,6 +93,14 @@ def test_similar_names_equal_all_pairs(spark):
     assert found == {(n, w, d) for n in names for w in wanted if abs(len(n) - len(w)) <= 2 and (d := distance(n, w)) <= 2}
 
 
+def test_names_that_only_end_alike_are_not_compared(spark, monkeypatch):
+    rng = random.Random(3)
+    names = ["".join(rng.choices("abcdefghijklmnop", k=9)) + " enterprises" for _ in range(400)]
+    monkeypatch.setattr(F, "levenshtein", lambda *_: F.lit(0))  # every two names that would be compared stay
+    offered, wanted = (spark.createDataFrame([(n,) for n in part], "n string") for part in (names[:300], names[200:]))
+    assert {(r["name"], r["wanted"]) for r in linkage.similar_names(offered, wanted).collect()} == {(n, n) for n in names[200:300]}
+
+
 def test_payments_find_their_store(spark):
     stores = table(spark, "businesses", *[{"businessid": b, "displayname": n} for b, n in [("S1", "Sri  Ganesh Stores"), ("S1", "Sri  Ganesh Stores"), ("S2", "sri ganesh store"), ("S3", None), ("S4", " "), ("S5", "Other")]])
     rows = [("lost", " SRI GANESH STORES", 5, "Bounced", 1), ("lost", " SRI GANESH STORES", 6, "Cleared", 0), ("", "Othr", 1, "Bounced", 0), ("S5", "Other", 9, "Cleared", 0), ("lost", "", 1, "Cleared", 0), ("lost", None, 1, "Cleared", 0)]
